@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,7 +46,19 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def run_sql(folder: str, sql: str) -> pd.DataFrame:
+class Expected:
+    """Rows of a reference query, fetched as Python values (None for NULL,
+    so NULL and NaN stay apart)."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = rows
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def run_sql(folder: str, sql: str) -> Expected:
     """Run reference SQL; dates come back as ISO text (they may lie beyond
     the years Python can represent)."""
     con = duck(folder)
@@ -56,7 +67,8 @@ def run_sql(folder: str, sql: str) -> pd.DataFrame:
     for name, typ in zip(rel.columns, rel.types):
         quoted = '"' + name.replace('"', '""') + '"'
         cols.append(f"CAST({quoted} AS VARCHAR) AS {quoted}" if str(typ) == "DATE" else quoted)
-    return con.sql(f"SELECT {', '.join(cols)} FROM ({sql})").df()
+    out = con.sql(f"SELECT {', '.join(cols)} FROM ({sql})")
+    return Expected(out.columns, out.fetchall())
 
 
 def _norm(v):
@@ -66,32 +78,28 @@ def _norm(v):
         if math.isnan(v):
             return "NaN"
         return round(v, 9)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return v.item()
+    if isinstance(v, bytearray):
+        return bytes(v)
     return v
 
 
-def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in frame[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
+def normalized(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame):
+def assert_same_rows(spark_df, expected: Expected):
     from pyspark.sql import functions as F
     columns = list(spark_df.columns)
     spark_df = spark_df.select([F.regexp_replace(F.col(f.name).cast("string"), r"^\+", "").alias(f.name)
-                                if f.dataType.typeName() == "date"
-                                else F.col(f.name) for f in spark_df.schema.fields])
-    got = spark_df.toPandas()
-    assert list(expected.columns) == columns, (list(expected.columns), columns)
-    g, e = rows_of(got, columns), rows_of(expected, columns)
+                                if f.dataType.typeName() == "date" else F.col(f.name)
+                                for f in spark_df.schema.fields])
+    assert expected.columns == columns, (expected.columns, columns)
+    g = normalized(tuple(r) for r in spark_df.collect())
+    e = normalized(expected.rows)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
         assert a == b, (a, b)
