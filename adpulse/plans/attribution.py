@@ -194,3 +194,42 @@ SELECT coalesce(p.ad_id, a.ad_id) AS ad_id, coalesce(passed_clicks, 0) AS passed
        coalesce(activations, 0) AS activations,
        CASE WHEN coalesce(passed_clicks, 0) > 0 THEN coalesce(activations, 0) / passed_clicks END AS rate
 FROM p FULL OUTER JOIN a ON p.ad_id = a.ad_id"""
+
+
+def device_id_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Identity clusters of device ids appearing together on clicks or logins."""
+    from adpulse.operators.devices import DEVICE_KINDS
+    from adpulse.operators.identity import connected_components
+    from adpulse.plans.clicks import parse_ad_clicks
+    cols = [c for _, c in DEVICE_KINDS]
+    rows = parse_ad_clicks(spark, folder).select(*cols).unionByName(parse_logins(spark, folder).select(*cols))
+    return connected_components(rows)
+
+
+def _device_nodes_sql() -> str:
+    parts = []
+    for kind, column in [("ios", "ios_device_id"), ("imei", "imei"), ("oaid", "oaid"), ("android", "android_id")]:
+        parts.append(f"CASE WHEN NOT {_blank(column)} THEN '{kind}:' || {column} END")
+    return ", ".join(parts)
+
+
+# Components by repeated min-label propagation over the row links (naive but
+# independent of the star contraction).
+DEVICE_ID_CLUSTERS_SQL = f"""WITH RECURSIVE {PARSED_CLICKS_CTE}, {PARSED_LOGINS_CTE},
+rows AS (
+  SELECT [{_device_nodes_sql()}] AS ns FROM clicks
+  UNION ALL SELECT [{_device_nodes_sql()}] FROM logins
+),
+pairs AS (SELECT DISTINCT a.n AS u, b.n AS v
+          FROM (SELECT ns, unnest(ns) AS n FROM rows) a, unnest(a.ns) AS b(n)
+          WHERE a.n IS NOT NULL AND b.n IS NOT NULL),
+nodes AS (SELECT DISTINCT u AS node FROM pairs),
+walk(node, label) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT p.v, w.label FROM walk w JOIN pairs p ON p.u = w.node
+),
+labels AS (SELECT node, min(label COLLATE "C") AS cluster FROM walk GROUP BY node)
+SELECT split_part(node, ':', 1) AS kind, substr(node, strpos(node, ':') + 1) AS value, cluster,
+       count(*) OVER (PARTITION BY cluster) AS size
+FROM labels"""
