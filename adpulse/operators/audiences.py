@@ -110,11 +110,12 @@ def unpack_store(store: DataFrame) -> DataFrame:
 # --- Bloom filters ----------------------------------------------------------
 
 def _bloom_positions(user_id: Column, bits: Column, hashes: int) -> Column:
-    """``hashes`` bit positions of a user id (double hashing of two 64-bit hashes)."""
-    h1 = F.xxhash64(user_id)
-    h2 = F.xxhash64(user_id, F.lit("bloom")).bitwiseOR(F.lit(1))
-    return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)),
-                       lambda i: F.pmod(h1 + i.cast("long") * h2, bits.cast("long")))
+    """``hashes`` bit positions of a user id: double hashing of two 64-bit
+    hashes, done modulo the filter size so nothing overflows."""
+    m = bits.cast("long")
+    h1 = F.pmod(F.xxhash64(user_id), m)
+    h2 = F.pmod(F.xxhash64(user_id, F.lit("bloom")), m - 1) + 1
+    return F.transform(F.sequence(F.lit(0), F.lit(hashes - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, m))
 
 
 def build_bloom_filters(members: DataFrame, false_positive_rate: float = 0.005, hashes: int = 7) -> DataFrame:

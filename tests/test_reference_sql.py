@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import pytest
 
-from adpulse.plans import attribution, audiences, clicks, rules, sensors, trending
+from adpulse.plans import attribution, audiences, clicks, messages, rules, sensors, trending
 from tests.conftest import assert_same_rows, data_folder, run_sql
 
 JOBS = {
+    messages: ["message_record_ids", "read_multi_topic", "archive_raw_by_topic"],
     trending: ["read_behavior_events", "behavior_bad_lines", "page_views", "replay_behavior_file",
                "item_window_counts", "hot_items_top5_10s", "hot_items_top5_30s", "hot_items_top5_hourly",
                "hot_categories_top5_hourly", "hot_items_report", "hot_items_banner_report",
