@@ -44,6 +44,13 @@ def _parsed_messages(msgs: DataFrame) -> DataFrame:
     return parse_behavior_lines(lines)
 
 
+def parsed_envelopes(msgs: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Every record (repeats not dropped) with its parsed fields and reason."""
+    carry = [c for c in (carry or []) if c not in RECORD_KEY]
+    lines = msgs.select(*RECORD_KEY, *carry, decode_utf8("value").alias("line"))
+    return parse_behavior_lines(lines)
+
+
 def behavior_events(msgs: DataFrame) -> DataFrame:
     """Typed events, one per distinct good record, keyed by ``record_id``.
 

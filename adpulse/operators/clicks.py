@@ -18,14 +18,15 @@ DOCUMENT_COLUMNS = ["id", "platform", "click_id", "click_time", "click_time_date
                     "ad_id", "ad_name"]
 
 
-def parse_clicks(msgs: DataFrame) -> DataFrame:
+def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None = None) -> DataFrame:
     """Typed clicks, one per distinct good record.
 
     The message's own id is replaced by ``record_id _ platform _ clickId``
     (a null part written ``null``), so a click re-sent under a new offset
     gets a new id and replays of one record keep theirs.
     """
-    objs = parse_objects(msgs, CLICK_WIRE_FIELDS)
+    carry = carry or []
+    objs = parse_objects(msgs, CLICK_WIRE_FIELDS, dedup=dedup, carry=carry)
     j = F.col("j")
     platform = json_int(j["platform"])
     return objs.select(
@@ -39,6 +40,7 @@ def parse_clicks(msgs: DataFrame) -> DataFrame:
         j["androidId"].alias("android_id"),
         j["adId"].alias("ad_id"),
         j["adName"].alias("ad_name"),
+        *carry,
     )
 
 

@@ -27,18 +27,28 @@ def json_problem(payload: Column) -> Column:
             .when(F.json_object_keys(payload).isNull(), "not_json"))
 
 
-def decoded_records(msgs: DataFrame) -> DataFrame:
-    """Distinct records with ``record_id``, ``topic``, ``payload`` and ``problem``."""
-    recs = distinct_records(msgs.select(*RECORD_KEY, "value"))
+def decoded_records(msgs: DataFrame, dedup: bool = True) -> DataFrame:
+    """Distinct records with ``record_id``, ``topic``, ``payload`` and ``problem``.
+
+    ``dedup=False`` is for streams whose repeats were already dropped."""
+    recs = msgs.select(*RECORD_KEY, "value")
+    if dedup:
+        recs = distinct_records(recs)
     payload = decode_utf8("value")
     return recs.select(record_id().alias("record_id"), "topic", payload.alias("payload")) \
         .withColumn("problem", json_problem(F.col("payload")))
 
 
-def parse_objects(msgs: DataFrame, fields: list[str]) -> DataFrame:
-    """Good records with each wire field as a text column ``j.<field>``."""
-    recs = decoded_records(msgs).where(F.col("problem").isNull())
-    return recs.select("record_id", F.from_json("payload", text_schema(fields)).alias("j"))
+def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry: list[str] | None = None) -> DataFrame:
+    """Good records with each wire field as a text column ``j.<field>``;
+    ``carry`` names envelope columns to keep (for ordering in streams)."""
+    carry = carry or []
+    recs = msgs.select(*RECORD_KEY, "value", *[c for c in carry if c not in RECORD_KEY])
+    if dedup:
+        recs = distinct_records(recs)
+    recs = recs.select(record_id().alias("record_id"), decode_utf8("value").alias("payload"), *carry)
+    recs = recs.where(json_problem(F.col("payload")).isNull())
+    return recs.select("record_id", *carry, F.from_json("payload", text_schema(fields)).alias("j"))
 
 
 def bad_messages(*tables: DataFrame) -> DataFrame:
