@@ -28,12 +28,14 @@ def decode_utf8(value) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def split_fields(line) -> Column:
+def split_fields(line, max_fields: int = -1) -> Column:
     """Split a line at commas and drop trailing empty fields.
 
-    ``"a,b,,"`` gives ``[a, b]``; interior empty fields are kept.
+    ``"a,b,,"`` gives ``[a, b]``; interior empty fields are kept. With
+    ``max_fields`` the last element holds the unsplit rest of the line, so a
+    long tail beyond the fields a job reads is not cut up.
     """
-    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
+    return F.split(F.rtrim(_col(line), F.lit(",")), ",", max_fields)
 
 
 def strict_long(text) -> Column:

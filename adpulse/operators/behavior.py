@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import decode_utf8, split_fields, strict_int, strict_long
+from adpulse.operators.rows import rows_where
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
@@ -21,7 +22,7 @@ PAGE_VIEW = "pv"
 def parse_behavior_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the five typed fields and ``reason`` (null for a good line,
     else ``null_payload``, ``too_few_fields`` or ``bad_number``)."""
-    parts = split_fields(line_col)
+    parts = split_fields(line_col, max_fields=6)
     df = lines.withColumn("_parts", parts)
     p = F.col("_parts")
     df = df.select(
@@ -57,13 +58,13 @@ def behavior_events(msgs: DataFrame) -> DataFrame:
     Lines are parsed before repeats are dropped, so the shuffle that removes
     redelivered copies carries the narrow typed row, not the raw payload.
     """
-    good = _parsed_messages(msgs).where(F.col("reason").isNull()).select(*RECORD_KEY, *EVENT_COLUMNS)
+    good = rows_where(_parsed_messages(msgs), F.col("reason").isNull(), [*RECORD_KEY, *EVENT_COLUMNS])
     return distinct_records(good).select(record_id().alias("record_id"), *EVENT_COLUMNS)
 
 
 def behavior_bad_lines(msgs: DataFrame) -> DataFrame:
     """One row per distinct record that cannot be parsed: id, line, reason."""
-    bad = _parsed_messages(msgs).where(F.col("reason").isNotNull()).select(*RECORD_KEY, "line", "reason")
+    bad = rows_where(_parsed_messages(msgs), F.col("reason").isNotNull(), [*RECORD_KEY, "line", "reason"])
     return distinct_records(bad).select(record_id().alias("record_id"), "line", "reason")
 
 
@@ -74,4 +75,4 @@ def page_views(events: DataFrame, behavior_col: str = "behavior") -> DataFrame:
 
 def parse_behavior_text(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed events from plain text lines (a file replay); bad lines dropped."""
-    return parse_behavior_lines(lines, line_col).where(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return rows_where(parse_behavior_lines(lines, line_col), F.col("reason").isNull(), EVENT_COLUMNS)

@@ -35,10 +35,15 @@ def record_id() -> Column:
 def distinct_records(msgs: DataFrame) -> DataFrame:
     """One row per broker record; redelivered copies collapse.
 
-    Copies are whole-row repeats, so any copy may be kept. Call this after
-    projecting the columns a job needs, so the shuffle carries narrow rows.
+    Copies are whole-row repeats, and every column a job projects is a
+    function of the row, so copies stay equal after projection and a plain
+    ``distinct`` over the record key and the projected columns removes them.
+    That runs as a hash aggregation with map-side combining (a ``first``
+    per key over string columns would fall back to a sort aggregation). Call
+    it after projecting the columns a job needs, so the shuffle carries
+    narrow rows.
     """
-    return msgs.dropDuplicates(RECORD_KEY)
+    return msgs.distinct()
 
 
 def with_payload(msgs: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import behavior as B
+from adpulse.operators.rows import rows_where
 from adpulse.operators.windows import window_ends
 from adpulse.sources.messages import RECORD_KEY, record_id
 from adpulse.streaming import keyed_store
@@ -40,10 +41,10 @@ DEFAULT_MAX_AHEAD = "1 day"
 
 def behavior_events_with_time(stream: DataFrame, max_ahead: str | None = DEFAULT_MAX_AHEAD) -> DataFrame:
     """Good behaviour events of a stream with ``event_time`` as a timestamp."""
-    parsed = B.parsed_envelopes(stream, carry=["timestamp"]).where(F.col("reason").isNull())
+    parsed = rows_where(B.parsed_envelopes(stream, carry=["timestamp"]), F.col("reason").isNull(),
+                        [*RECORD_KEY, "timestamp", "item_id", "category_id", "behavior", "ts_s"])
     ts = F.col("ts_s")
-    events = parsed.select(*RECORD_KEY, "timestamp", "item_id", "category_id", "behavior", "ts_s",
-                           F.when(F.abs(ts) < MAX_ABS_SECONDS, F.timestamp_seconds(ts)).alias("event_time")) \
+    events = parsed.select("*", F.when(F.abs(ts) < MAX_ABS_SECONDS, F.timestamp_seconds(ts)).alias("event_time")) \
         .where(F.col("event_time").isNotNull())
     if max_ahead:
         events = events.where(F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_ahead}"))
