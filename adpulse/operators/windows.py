@@ -8,6 +8,8 @@ windows give no row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,3 +81,32 @@ def banner_report(ranked: DataFrame, key: str = "item_id", count_col: str = "vie
                                           "yyyy-MM-dd HH:mm:ss.SSS", with_offset=False),
                       F.lit("\n"))
     return body.select("window_end", F.concat(header, F.col("body"), F.lit("=" * 31 + "\n"), F.lit("\n")).alias("report"))
+
+
+def approx_top_n_per_window(events: DataFrame, key: str, ts_ms: Column, size_ms: int, slide_ms: int,
+                            n: int = 5, max_items: int = 100_000, candidates: int = 50) -> DataFrame:
+    """Approximate top ``n`` keys per sliding window from bounded-memory
+    frequent-item sketches: ``(window_end, rank, key, estimated_count)``.
+
+    Events are not expanded into their windows. Time is cut into panes of
+    ``gcd(size, slide)``, one sketch (tracking at most ``max_items`` keys) is
+    built per pane, and each window merges the sketches of its panes, so a
+    catalogue of any size costs at most ``max_items`` counters per pane and
+    per window. Estimates are re-ranked by count descending, then key
+    ascending, so ties resolve as in the exact ranking.
+    """
+    pane = math.gcd(size_ms, slide_ms)
+    sketches = events.select(F.col(key), floor_div(ts_ms, pane).alias("pane")) \
+        .groupBy("pane").agg(F.expr(f"approx_top_k_accumulate({key}, {max_items})").alias("sketch"))
+    pane_end = (F.col("pane") + F.lit(1)) * F.lit(pane)
+    first = floor_div(pane_end + F.lit(slide_ms - 1), slide_ms) * F.lit(slide_ms)
+    last = floor_div(pane_end - F.lit(pane) + F.lit(size_ms), slide_ms) * F.lit(slide_ms)
+    per_window = sketches.select(F.explode(F.sequence(first, last, F.lit(slide_ms).cast("long"))).alias("window_end"),
+                                 "sketch")
+    merged = per_window.groupBy("window_end").agg(F.expr(f"approx_top_k_combine(sketch, {max_items})").alias("sketch"))
+    top = merged.select("window_end", F.expr(f"approx_top_k_estimate(sketch, {candidates})").alias("top"))
+    ordered = top.select("window_end", F.sort_array(F.transform(
+        "top", lambda x: F.struct((-x["count"]).alias("neg"), x["item"].alias("k")))).alias("top"))
+    return ordered.select("window_end", F.posexplode(F.slice("top", 1, n)).alias("pos", "t")).select(
+        "window_end", (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.k").alias(key),
+        (-F.col("t.neg")).cast("long").alias("estimated_count"))

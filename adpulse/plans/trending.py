@@ -94,6 +94,12 @@ def hot_items_banner_report(spark: SparkSession, folder: str) -> DataFrame:
     return W.banner_report(hot_items_top5_30s(spark, folder))
 
 
+def hot_items_approx_top5_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate top five items per one-hour window sliding by five minutes,
+    from per-pane frequent-item sketches of bounded size."""
+    return W.approx_top_n_per_window(_page_view_events(spark, folder), "item_id", F.col("ts_ms"), HOUR, 5 * MINUTE)
+
+
 def behavior_counts_by_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per exact behaviour and local day (UTC+08:00)."""
     events = read_behavior_events(spark, folder)
