@@ -6,7 +6,9 @@ clicks are taken in broker order (timestamp, partition, offset); only the
 first ``limit - count`` of them can pass, so a hot key is reduced chunk by
 chunk and never held whole in memory. A key's state is freed once the
 broker-time watermark passes both the end of its local day and its latest
-click by a grace period.
+click by a grace period (default seven days). Clicks of a day arriving later
+than that would start a fresh count, so the grace should cover the longest
+delivery delay expected.
 """
 
 from __future__ import annotations
@@ -82,7 +84,7 @@ def cap_state_function(limit: int, offset_minutes: int, grace_ms: int):
 
 
 def capped_clicks(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
-                  offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "1 day",
+                  offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
                   horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
     """The stream of clicks passing the cap, counted in broker order."""
     grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
@@ -94,7 +96,7 @@ def capped_clicks(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
 
 
 def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, limit: int = capping.DEFAULT_LIMIT,
-                        offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "1 day",
+                        offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
                         horizon: str = DEFAULT_REDELIVERY_HORIZON, trigger: dict | None = None) -> StreamingQuery:
     """Cap the click stream and upsert the passing, writable clicks into the store."""
     passing = capped_clicks(stream, limit, offset_minutes, grace, horizon).select(*C.CLICK_COLUMNS)
