@@ -25,12 +25,21 @@ def _edges_from_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Nodes, and edges linking every node of a row to the row's smallest node."""
     node_cols = [F.when(~is_blank(column), F.concat(F.lit(kind + ":"), F.col(column))) for kind, column in DEVICE_KINDS]
     per_row = rows.select(F.array(*node_cols).alias("ns"), F.least(*node_cols).alias("m"))
-    pairs = per_row.select(F.explode("ns").alias("u"), "m").where(F.col("u").isNotNull())
+    pairs = _materialize(per_row.select(F.explode("ns").alias("u"), "m").where(F.col("u").isNotNull()).distinct())
     nodes = pairs.select(F.col("u").alias("node")).distinct()
-    edges = pairs.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v")).distinct()
+    edges = pairs.where(F.col("u") != F.col("m")).select("u", F.col("m").alias("v"))
     return nodes, edges
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a round's table to the shared checkpoint folder. It is
+    persisted first, so writing the checkpoint does not compute it again."""
+    df = df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
@@ -57,10 +66,9 @@ def connected_components(rows: DataFrame, max_rounds: int = 64) -> DataFrame:
     """One row per node: kind, value, ``cluster`` (the smallest ``kind:value``
     of its component, by code point order) and the component's ``size``."""
     nodes, edges = _edges_from_rows(rows)
-    edges = edges.checkpoint()
     signature = _signature(edges)
     for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
+        edges = _materialize(_small_star(_large_star(edges)))
         new_signature = _signature(edges)
         if new_signature == signature:
             break
