@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.text import decode_utf8, split_fields, strict_int, strict_long
-from adpulse.operators.rows import rows_where
+from adpulse.operators.rows import check_on_error, fail_if, rows_where
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 
 EVENT_COLUMNS = ["user_id", "item_id", "category_id", "behavior", "ts_s"]
@@ -52,13 +52,19 @@ def parsed_envelopes(msgs: DataFrame, carry: list[str] | None = None) -> DataFra
     return parse_behavior_lines(lines)
 
 
-def behavior_events(msgs: DataFrame) -> DataFrame:
+def behavior_events(msgs: DataFrame, on_error: str = "reject") -> DataFrame:
     """Typed events, one per distinct good record, keyed by ``record_id``.
 
     Lines are parsed before repeats are dropped, so the shuffle that removes
     redelivered copies carries the narrow typed row, not the raw payload.
+    ``on_error="reject"`` leaves bad lines to ``behavior_bad_lines``;
+    ``"fail"`` stops the job at the first bad line.
     """
-    good = rows_where(_parsed_messages(msgs), F.col("reason").isNull(), [*RECORD_KEY, *EVENT_COLUMNS])
+    check_on_error(on_error)
+    parsed = _parsed_messages(msgs)
+    if on_error == "fail":
+        parsed = fail_if(parsed, F.col("reason"), record_id())
+    good = rows_where(parsed, F.col("reason").isNull(), [*RECORD_KEY, *EVENT_COLUMNS])
     return distinct_records(good).select(record_id().alias("record_id"), *EVENT_COLUMNS)
 
 

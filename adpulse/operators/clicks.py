@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import json_int, json_long, text_or_null_word
 from adpulse.functions.time import DEFAULT_OFFSET_MINUTES, format_local_millis
 from adpulse.operators.json_messages import parse_objects
+from adpulse.operators.rows import check_on_error, fail_if
 
 # Wire names of the click JSON, in their documented order.
 CLICK_WIRE_FIELDS = ["id", "platform", "clickId", "clickTime", "iosDeviceid", "imei", "oaid",
@@ -18,7 +19,8 @@ DOCUMENT_COLUMNS = ["id", "platform", "click_id", "click_time", "click_time_date
                     "ad_id", "ad_name"]
 
 
-def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None = None) -> DataFrame:
+def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None = None,
+                 on_error: str = "reject") -> DataFrame:
     """Typed clicks, one per distinct good record.
 
     The message's own id is replaced by ``record_id _ platform _ clickId``
@@ -26,7 +28,7 @@ def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None =
     gets a new id and replays of one record keep theirs.
     """
     carry = carry or []
-    objs = parse_objects(msgs, CLICK_WIRE_FIELDS, dedup=dedup, carry=carry)
+    objs = parse_objects(msgs, CLICK_WIRE_FIELDS, dedup=dedup, carry=carry, on_error=on_error)
     j = F.col("j")
     platform = json_int(j["platform"])
     return objs.select(
@@ -50,8 +52,15 @@ def document_problem() -> F.Column:
             .when(F.col("click_time").isNull(), "null_click_time"))
 
 
-def click_documents(clicks: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
-    """Writable clicks as stored documents, with the formatted local click time."""
+def click_documents(clicks: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES,
+                    on_error: str = "reject") -> DataFrame:
+    """Writable clicks as stored documents, with the formatted local click time.
+
+    ``on_error="reject"`` skips unwritable clicks (see ``click_rejects``);
+    ``"fail"`` stops the job at the first one."""
+    check_on_error(on_error)
+    if on_error == "fail":
+        clicks = fail_if(clicks, document_problem(), F.col("id"))
     ok = clicks.where(document_problem().isNull())
     return ok.select(*[F.col(c) for c in CLICK_COLUMNS[:4]],
                      format_local_millis("click_time", offset_minutes).alias("click_time_date"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.text import decode_utf8
+from adpulse.operators.rows import check_on_error, fail_if
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 
 
@@ -39,14 +40,20 @@ def decoded_records(msgs: DataFrame, dedup: bool = True) -> DataFrame:
         .withColumn("problem", json_problem(F.col("payload")))
 
 
-def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry: list[str] | None = None) -> DataFrame:
+def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry: list[str] | None = None,
+                  on_error: str = "reject") -> DataFrame:
     """Good records with each wire field as a text column ``j.<field>``;
-    ``carry`` names envelope columns to keep (for ordering in streams)."""
+    ``carry`` names envelope columns to keep (for ordering in streams).
+    ``on_error="fail"`` stops the job at the first bad payload instead of
+    leaving it to ``bad_messages``."""
+    check_on_error(on_error)
     carry = carry or []
     recs = msgs.select(*RECORD_KEY, "value", *[c for c in carry if c not in RECORD_KEY])
     if dedup:
         recs = distinct_records(recs)
     recs = recs.select(record_id().alias("record_id"), decode_utf8("value").alias("payload"), *carry)
+    if on_error == "fail":
+        recs = fail_if(recs, json_problem(F.col("payload")), F.col("record_id"))
     recs = recs.where(json_problem(F.col("payload")).isNull())
     return recs.select("record_id", *carry, F.from_json("payload", text_schema(fields)).alias("j"))
 

@@ -16,14 +16,14 @@ LOGIN_COLUMNS = ["uid", "user_id", "platform", "login_time", "is_new", "ios_devi
                  "android_id", "ad_id", "ad_name"]
 
 
-def parse_logins(msgs: DataFrame, dedup: bool = True) -> DataFrame:
+def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject") -> DataFrame:
     """Typed logins, one per distinct good record.
 
     ``uid`` is ``record_id _ id`` (a null id written ``null``): stable across
     replays and unique per record. ``user_id`` is the message's id as text.
     """
     j = F.col("j")
-    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, dedup=dedup)
+    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, dedup=dedup, on_error=on_error)
     return objs.select(
         F.concat_ws("_", F.col("record_id"), text_or_null_word(j["id"])).alias("uid"),
         j["id"].alias("user_id"),

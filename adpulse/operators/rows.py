@@ -20,3 +20,20 @@ def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFram
     element = df.select(packed.alias("_row")).schema["_row"].dataType
     empty = F.array().cast(T.ArrayType(element))
     return df.select(F.inline(F.when(condition, F.array(packed)).otherwise(empty)))
+
+
+ON_ERROR_CHOICES = ("reject", "fail")
+
+
+def fail_if(df: DataFrame, problem: Column, what: Column) -> DataFrame:
+    """Fail the job at the first row with a non-null ``problem``; the message
+    names the row (``what``) and the problem. The check sits in a filter, so
+    it runs for every row and cannot be pruned away."""
+    message = F.concat(F.lit("unprocessable row "), F.coalesce(what.cast("string"), F.lit("null")),
+                       F.lit(": "), problem)
+    return df.where(F.when(problem.isNotNull(), F.raise_error(message)).otherwise(F.lit(True)))
+
+
+def check_on_error(on_error: str) -> None:
+    if on_error not in ON_ERROR_CHOICES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_CHOICES}, not {on_error!r}")

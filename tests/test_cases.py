@@ -226,3 +226,16 @@ def test_identity_clusters_against_union_find(spark):
             kind, value = n.split(":", 1)
             want[(kind, value)] = (min(members), len(members))
     assert got == want
+
+
+def test_fail_mode_stops_at_bad_rows(spark):
+    import pytest
+    bad = envelopes(spark, "b", ["1,2,3,pv,5", "1,2"])
+    good = envelopes(spark, "b", ["1,2,3,pv,5"])
+    assert B.behavior_events(good, on_error="fail").count() == 1
+    with pytest.raises(Exception, match="b_0_1"):
+        B.behavior_events(bad, on_error="fail").collect()
+    with pytest.raises(Exception, match="not_json"):
+        C.parse_clicks(envelopes(spark, "c", ['{"platform":1}', "<html>"]), on_error="fail").collect()
+    with pytest.raises(Exception, match="null_click_time"):
+        C.click_documents(C.parse_clicks(envelopes(spark, "c", ['{"platform":1}'])), on_error="fail").collect()
