@@ -27,7 +27,7 @@ def start_attribution(spark: SparkSession, login_stream: DataFrame, click_store_
         batch.persist()
         try:
             clicks = read_click_store(spark, click_store_root)
-            won = A.attribute_last_click(batch, clicks).persist()
+            won = A.attribute_last_click(batch, clicks, only_login_ids=True).persist()
             keyed_store.write_batch(A.activation_documents(won), activation_root, batch_id)
             if reject_root:
                 keyed_store.write_batch(A.activation_rejects(won), reject_root, batch_id)

@@ -46,3 +46,10 @@ def resolve(rows: DataFrame, key: str, prefer: list[Column]) -> DataFrame:
 def read_latest(spark: SparkSession, root: str, key: str) -> DataFrame:
     """One row per key: the most recently written one."""
     return resolve(read_rows(spark, root), key, [F.col("batch_id")])
+
+
+def compact(spark: SparkSession, root: str, new_root: str, key: str) -> None:
+    """Write the resolved store (one row per key) as the seed of a new store
+    folder. Readers of a long-running store then scan one table instead of
+    every batch written so far; the old folder is left for its owner to drop."""
+    seed(read_latest(spark, root, key), new_root)

@@ -110,6 +110,8 @@ def test_attribution_corner_cases(spark):
     ])
     won = {r.uid: r.click["id"] for r in A.attribute_last_click(logins, clicks).collect()}
     assert won == {"any": "B", "future": "F2"}
+    narrowed = {r.uid: r.click["id"] for r in A.attribute_last_click(logins, clicks, only_login_ids=True).collect()}
+    assert narrowed == won
     as_of = {r.uid: r.click["id"] for r in A.attribute_last_click_as_of(logins, clicks).collect()}
     assert as_of == {"any": "A", "future": "F1"}
 

@@ -67,3 +67,20 @@ def test_windows_close_when_watermark_passes(spark, tmp_path):
     run_to_end(ST.start_window_counts(stream_of(spark, stage), out, ckpt))
     rows = spark.read.parquet(out).where(F.col("item_id") == 7).collect()
     assert sorted((r.window_end - base * 1000, r.view_count) for r in rows) == [(33_000, 2), (36_000, 2), (39_000, 2)]
+
+
+def test_keyed_store_replay_and_compaction(spark, tmp_path):
+    from adpulse.streaming import keyed_store
+    root, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+
+    def rows(pairs):
+        return spark.createDataFrame(pairs, "id string, v long")
+
+    keyed_store.seed(rows([("a", 1), ("b", 1)]), root)
+    keyed_store.write_batch(rows([("a", 2)]), root, 0)
+    keyed_store.write_batch(rows([("a", 3), ("c", 3)]), root, 1)
+    keyed_store.write_batch(rows([("a", 3), ("c", 3)]), root, 1)  # a replayed batch overwrites itself
+    want = [("a", 3), ("b", 1), ("c", 3)]
+    assert sorted(tuple(r) for r in keyed_store.read_latest(spark, root, "id").collect()) == want
+    keyed_store.compact(spark, root, compacted, "id")
+    assert sorted(tuple(r) for r in keyed_store.read_latest(spark, compacted, "id").collect()) == want
