@@ -69,13 +69,18 @@ def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_m
     return timed.groupBy(w.alias("window"), key).agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id") -> DataFrame:
+def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: int = 64) -> DataFrame:
     """Rank each closed window's counts (count desc, key asc) and keep 1..n.
 
-    A second aggregation on the window, emitted when the window closes; each
-    window's items are reduced to its top ``n`` inside the aggregate."""
+    Two more aggregations, each emitted when the window closes: the top ``n``
+    per (window, hash bucket of the key), then the top ``n`` of those per
+    window. No state row ever holds more than ``1/buckets`` of a window's
+    keys, or ``buckets * n`` candidates, however large the catalogue."""
     packed = F.struct((-F.col("view_count")).alias("neg"), F.col(key).alias("k"))
-    ranked = counts.groupBy("window").agg(F.slice(F.sort_array(F.collect_list(packed)), 1, n).alias("top"))
+    per_bucket = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")) \
+        .agg(F.slice(F.sort_array(F.collect_list(packed)), 1, n).alias("top"))
+    candidates = per_bucket.select("window", F.explode("top").alias("t"))
+    ranked = candidates.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("t")), 1, n).alias("top"))
     return ranked.select(F.unix_millis(F.col("window.end")).alias("window_end"),
                          F.posexplode("top").alias("pos", "t")) \
         .select("window_end", (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.k").alias(key),
