@@ -10,7 +10,8 @@ from adpulse.functions.time import local_day_of_seconds
 from adpulse.operators import behavior as B
 from adpulse.operators import windows as W
 from adpulse.session import fresh_dir
-from adpulse.sources.messages import distinct_records, decode_utf8, read_text_lines
+from adpulse.functions.text import decode_utf8
+from adpulse.sources.messages import distinct_records, read_text_lines
 from adpulse.sources.tables import read_table
 
 SECOND = 1000

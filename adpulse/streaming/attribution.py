@@ -6,7 +6,6 @@ stays unattributed; it is not retried."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import attribution as A
