@@ -24,8 +24,9 @@ def window_ends(ts_ms, size_ms: int, slide_ms: int) -> Column:
     ends ``e`` with ``e - size <= t < e`` and ``e`` a multiple of the slide.
     """
     t = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    first = (floor_div(t, slide_ms) + F.lit(1)) * F.lit(slide_ms)
-    last = floor_div(t + F.lit(size_ms), slide_ms) * F.lit(slide_ms)
+    # try_ arithmetic: a time at the edge of the long range has no window.
+    first = F.try_multiply(floor_div(t, slide_ms) + F.lit(1), F.lit(slide_ms))
+    last = F.try_multiply(floor_div(F.try_add(t, F.lit(size_ms)), slide_ms), F.lit(slide_ms))
     return F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))
 
 

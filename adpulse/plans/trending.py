@@ -47,7 +47,9 @@ def replay_behavior_file(spark: SparkSession, folder: str) -> DataFrame:
 def _page_view_events(spark: SparkSession, folder: str) -> DataFrame:
     # Only the columns the ranking needs reach the dedup shuffle.
     events = read_behavior_events(spark, folder)
-    return B.page_views(events).select("item_id", "category_id", (F.col("ts_s") * F.lit(1000)).alias("ts_ms"))
+    # A time too large for epoch milliseconds has no window and is skipped.
+    ts_ms = F.try_multiply(F.col("ts_s"), F.lit(1000))
+    return B.page_views(events).select("item_id", "category_id", ts_ms.alias("ts_ms")).where(F.col("ts_ms").isNotNull())
 
 
 def window_counts(spark: SparkSession, folder: str, size_ms: int, slide_ms: int, key: str = "item_id") -> DataFrame:

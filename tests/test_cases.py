@@ -241,3 +241,15 @@ def test_fail_mode_stops_at_bad_rows(spark):
         C.parse_clicks(envelopes(spark, "c", ['{"platform":1}', "<html>"]), on_error="fail").collect()
     with pytest.raises(Exception, match="null_click_time"):
         C.click_documents(C.parse_clicks(envelopes(spark, "c", ['{"platform":1}'])), on_error="fail").collect()
+
+
+def test_extreme_times_do_not_fail(spark):
+    from adpulse.functions.time import local_day_of_millis, local_day_of_seconds
+    big = 9_000_000_000_000_000_000
+    df = spark.createDataFrame([(big,), (-big,), (0,)], "t long")
+    rows = df.select(format_local_millis("t").alias("f"), local_day_of_millis("t").alias("d"),
+                     local_day_of_seconds("t").alias("s")).collect()
+    assert rows[0].f is None and rows[0].d is None and rows[0].s is None
+    assert rows[2].f == "1970-01-01T08:00:00.000+0800"
+    events = spark.createDataFrame([(1, big), (1, 30_000)], "item_id long, ts_ms long")
+    assert sliding_window_counts(events.where("ts_ms < 1000000000"), "item_id", F.col("ts_ms"), 10_000, 3_000).count() == 3
