@@ -110,34 +110,37 @@ def start_late_page_views(stream: DataFrame, out_path: str, checkpoint: str, siz
                           slide_ms: int = 3_000, delay_ms: int = 2_000, trigger: dict | None = None) -> StreamingQuery:
     """Report page views arriving after some of their windows closed.
 
-    The job mirrors the ranking job's watermark: the largest event time seen
-    before the previous micro-batch, minus ``delay_ms``. The running maximum
-    is kept per batch in ``<out_path>/_max`` so a replayed batch gives the same
-    report. Output: ``record_id, item_id, ts_s, missed_window_ends``.
+    The job mirrors the ranking job's late-row rule: Spark checks a batch
+    against the watermark of the batch before it, which was computed from
+    the event times seen up to two batches back, minus ``delay_ms``. The
+    running maximum is kept per batch next to the output, so a replayed batch
+    gives the same report. Output: ``record_id, item_id, ts_s,
+    missed_window_ends``.
     """
     events = B.page_views(behavior_events_with_time(drop_redelivered(stream)))
     spark = stream.sparkSession
     state_root = out_path.rstrip("/") + "_max"
 
+    def cumulative_max(batch_id: int):
+        if batch_id < 0:
+            return None
+        return spark.read.parquet(keyed_store.batch_path(state_root, batch_id)).collect()[0][0]
+
     def report(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        try:
-            seen = spark.read.parquet(state_root).where(F.col("batch_id") < batch_id - 1)
-            prior = seen.agg(F.max("max_ts_s")).collect()[0][0]
-        except Exception:  # no earlier batches yet
-            prior = None
         batch = batch.persist()
         try:
-            keyed_store.write_batch(batch.agg(F.max("ts_s").alias("max_ts_s")), state_root, batch_id)
-            if prior is not None:
-                watermark_ms = prior * 1000 - delay_ms
-                ends = window_ends(F.col("ts_s") * 1000, size_ms, slide_ms)
-                late = batch.select(record_id().alias("record_id"), "item_id", "ts_s",
-                                    F.filter(ends, lambda e: e <= F.lit(watermark_ms)).alias("missed_window_ends"))
-                late = late.where(F.size("missed_window_ends") > 0)
-            else:
-                late = batch.select(record_id().alias("record_id"), "item_id", "ts_s",
-                                    F.array().cast("array<bigint>").alias("missed_window_ends")).where(F.lit(False))
+            # Largest event time up to this batch, kept per batch so a replay
+            # of batch N reads the same values as its first run.
+            own = batch.agg(F.max("ts_s")).collect()[0][0]
+            before = cumulative_max(batch_id - 1)
+            upto = max(v for v in (own, before) if v is not None) if own is not None or before is not None else None
+            keyed_store.write_batch(spark.createDataFrame([(upto,)], "max_ts_s long"), state_root, batch_id)
+            prior = cumulative_max(batch_id - 2)
+            ends = window_ends(F.col("ts_s") * 1000, size_ms, slide_ms)
+            watermark_ms = prior * 1000 - delay_ms if prior is not None else None
+            late = batch.select(record_id().alias("record_id"), "item_id", "ts_s",
+                                F.filter(ends, lambda e: e <= F.lit(watermark_ms)).alias("missed_window_ends"))
+            late = late.where(F.lit(watermark_ms is not None) & (F.size("missed_window_ends") > 0))
             keyed_store.write_batch(late, out_path, batch_id)
         finally:
             batch.unpersist()

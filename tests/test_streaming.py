@@ -84,3 +84,17 @@ def test_keyed_store_replay_and_compaction(spark, tmp_path):
     assert sorted(tuple(r) for r in keyed_store.read_latest(spark, root, "id").collect()) == want
     keyed_store.compact(spark, root, compacted, "id")
     assert sorted(tuple(r) for r in keyed_store.read_latest(spark, compacted, "id").collect()) == want
+
+
+def test_late_page_views_report_missed_windows(spark, tmp_path):
+    stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
+    base = 1748739600
+    write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base + 100}")])
+    write_trigger(spark, stage, 1, [("b", 0, 1, 1, f"1,8,1,pv,{base + 200}")])
+    write_trigger(spark, stage, 2, [("b", 0, 2, 2, f"1,9,1,pv,{base + 50}"), ("b", 0, 3, 3, f"1,9,1,cart,{base + 10}"),
+                                    ("b", 0, 4, 4, f"1,9,1,pv,{base + 97}")])
+    run_to_end(ST.start_late_page_views(stream_of(spark, stage), out, ckpt))
+    rows = {r.record_id: [e - base * 1000 for e in r.missed_window_ends] for r in ST.read_batches(spark, out).collect()}
+    # The third trigger is checked against 100 s - 2 s: the view at 50 s
+    # missed all its windows, the view at 97 s none (its first ends at 99 s).
+    assert rows == {"b_0_2": [51_000, 54_000, 57_000, 60_000]}
