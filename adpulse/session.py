@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,23 +35,21 @@ def build_session(app_name: str = "adpulse", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The cluster-wide folder for checkpoints and intermediate tables: the
+    session's checkpoint folder (``spark.checkpoint.dir``).
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). Only when
-    no folder is configured at all, as in a local test session, a fresh local
-    one is created and registered.
+    It must be on storage every executor and the driver can reach; jobs
+    refuse to run without one rather than fall back to a machine-local
+    folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if base:
-            sc.setCheckpointDir(base)
-            base = sc.getCheckpointDir() or base
-    if not base:
-        base = tempfile.mkdtemp(prefix="adpulse-checkpoints-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)")
+        sc.setCheckpointDir(configured)
+        base = sc.getCheckpointDir() or configured
     return base
 
 

@@ -114,6 +114,9 @@ def test_attribution_corner_cases(spark):
     assert narrowed == won
     as_of = {r.uid: r.click["id"] for r in A.attribute_last_click_as_of(logins, clicks).collect()}
     assert as_of == {"any": "A", "future": "F1"}
+    # Small time buckets: the best earlier click is carried in from an earlier bucket.
+    carried = {r.uid: r.click["id"] for r in A.attribute_last_click_as_of(logins, clicks, bucket_ms=40).collect()}
+    assert carried == as_of
 
 
 def test_shared_click_and_null_on_winner(spark):
@@ -253,3 +256,39 @@ def test_extreme_times_do_not_fail(spark):
     assert rows[2].f == "1970-01-01T08:00:00.000+0800"
     events = spark.createDataFrame([(1, big), (1, 30_000)], "item_id long, ts_ms long")
     assert sliding_window_counts(events.where("ts_ms < 1000000000"), "item_id", F.col("ts_ms"), 10_000, 3_000).count() == 3
+
+
+def test_attribution_matches_brute_force_on_random_rows(spark):
+    rng = random.Random(11)
+    values = ["", " ", None, "v1", "v2", "v3", "V1", "v1 "]
+
+    def ids():
+        return [rng.choice(values) for _ in range(4)]
+
+    clicks = [(f"c{i:03d}", rng.randint(1, 8), f"k{i}", rng.randint(0, 50), *ids(), "ad", "n") for i in range(120)]
+    logins = [(f"u{i:03d}", str(i), 1, rng.choice([None, rng.randint(0, 50)]), 1, *ids(), "", "") for i in range(80)]
+
+    def blank(v):
+        return v is None or not v.strip()
+
+    def brute(as_of):
+        out = {}
+        for lg in logins:
+            if as_of and lg[3] is None:
+                continue
+            best = None
+            for c in clicks:
+                if as_of and c[3] > lg[3]:
+                    continue
+                if any(not blank(lg[5 + k]) and lg[5 + k] == c[4 + k] for k in range(4)):
+                    if best is None or (c[3], c[0]) > (best[3], best[0]):
+                        best = c
+            if best is not None:
+                out[lg[0]] = best[0]
+        return out
+
+    cdf, ldf = _clicks(spark, clicks), _logins(spark, logins)
+    assert {r.uid: r.click["id"] for r in A.attribute_last_click(ldf, cdf).collect()} == brute(False)
+    for bucket in (7, 3_600_000):
+        got = {r.uid: r.click["id"] for r in A.attribute_last_click_as_of(ldf, cdf, bucket_ms=bucket).collect()}
+        assert got == brute(True)
