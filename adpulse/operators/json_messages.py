@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions.text import decode_utf8
-from adpulse.operators.rows import check_on_error, fail_if
+from adpulse.operators.rows import check_on_error, fail_if, rows_where
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 
 
@@ -54,8 +54,10 @@ def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry:
     recs = recs.select(record_id().alias("record_id"), decode_utf8("value").alias("payload"), *carry)
     if on_error == "fail":
         recs = fail_if(recs, json_problem(F.col("payload")), F.col("record_id"))
-    recs = recs.where(json_problem(F.col("payload")).isNull())
-    return recs.select("record_id", *carry, F.from_json("payload", text_schema(fields)).alias("j"))
+    # The JSON is parsed inside a generator, so filters on the parsed fields
+    # are not pushed below it and never parse a payload a second time.
+    parsed = recs.withColumn("j", F.from_json("payload", text_schema(fields)))
+    return rows_where(parsed, json_problem(F.col("payload")).isNull(), ["record_id", *carry, "j"])
 
 
 def bad_messages(*tables: DataFrame) -> DataFrame:
