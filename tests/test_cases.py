@@ -292,3 +292,11 @@ def test_attribution_matches_brute_force_on_random_rows(spark):
     for bucket in (7, 3_600_000):
         got = {r.uid: r.click["id"] for r in A.attribute_last_click_as_of(ldf, cdf, bucket_ms=bucket).collect()}
         assert got == brute(True)
+
+
+def test_command_line_lists_the_jobs():
+    from adpulse.__main__ import batch_jobs
+    jobs = batch_jobs()
+    assert {"hot_items_top5_hourly", "click_ingest_capped", "new_user_attribution", "audience_membership",
+            "apply_stored_rules", "device_id_clusters"} <= set(jobs)
+    assert "window_counts" not in jobs and "top_n" not in jobs
