@@ -19,7 +19,11 @@ def data_root() -> str:
 
 
 def data_folder(name: str) -> str:
-    return os.path.join(data_root(), name)
+    """A table folder under TEST_DATA_DIR; tests skip when it is absent."""
+    path = os.path.join(data_root(), name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no table folder {path}")
+    return path
 
 
 @pytest.fixture(scope="session")
