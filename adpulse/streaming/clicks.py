@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -53,55 +54,110 @@ def _day_end_ms(day: dt.date, offset_minutes: int) -> int:
     return days * 86_400_000 - offset_minutes * 60_000
 
 
+OUT_SCHEMA = T.StructType(CLICK_SCHEMA.fields + [
+    T.StructField("event", T.StringType()),
+    T.StructField("blacklisted_at", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+])
+STATE_SCHEMA = "clicks long, blacklisted_at long"
+
+
 def cap_state_function(limit: int, offset_minutes: int, grace_ms: int):
-    """The per-key state function: pass the first clicks until ``limit``."""
-    out_cols = [f.name for f in CLICK_SCHEMA.fields]
+    """The per-key state function. It emits the passing clicks (``event =
+    'pass'``) and, for a key over the limit, its blacklist entry so far
+    (``event = 'blacklist'``: the time of the click that crossed the limit
+    and the number rejected)."""
+    click_cols = [f.name for f in CLICK_SCHEMA.fields]
+    out_cols = [f.name for f in OUT_SCHEMA.fields]
 
     def cap(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        seen = state.get[0] if state.exists else 0
-        room = max(limit - seen, 0)
+        seen, blacklisted_at = state.get if state.exists else (0, None)
+        # The clicks that can still pass, plus the one that would cross the limit.
+        take = limit - seen + 1 if seen <= limit else 0
         kept, total = None, 0
         for chunk in chunks:
             total += len(chunk)
-            if room:
+            if take:
                 pool = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-                kept = pool.sort_values(ORDER, kind="mergesort").head(room)
-        state.update((seen + total,))
+                kept = pool.sort_values(ORDER, kind="mergesort").head(take)
+        if kept is not None and len(kept) == take and blacklisted_at is None:
+            blacklisted_at = int(kept["click_time"].iloc[-1])
+        clicks = seen + total
+        state.update((clicks, blacklisted_at))
         day = key[2]
         if day is not None:
             # Kept until the grace period has passed both the day's end and
             # the latest activity, so a late click never reopens a quota.
             deadline = max(_day_end_ms(day, offset_minutes), state.getCurrentWatermarkMs()) + grace_ms
             state.setTimeoutTimestamp(deadline)
-        if kept is not None and len(kept):
-            yield kept[out_cols]
+        if kept is not None:
+            passing = kept.head(max(limit - seen, 0))[click_cols].assign(event="pass", blacklisted_at=None, rejected=None)
+            if len(passing):
+                yield passing[out_cols]
+        if clicks > limit and total:
+            entry = {c: [None] for c in out_cols}
+            entry.update(ios_device_id=[key[0]], ad_name=[key[1]], local_day=[key[2]], event=["blacklist"],
+                         blacklisted_at=[blacklisted_at], rejected=[clicks - limit])
+            yield pd.DataFrame(entry)[out_cols]
 
     return cap
 
 
-def capped_clicks(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
-                  offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
-                  horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """The stream of clicks passing the cap, counted in broker order."""
+def cap_events(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
+               offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
+               horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+    """Passing clicks and blacklist entries of the capped stream (see
+    ``cap_state_function``), clicks counted in broker order."""
     grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
     clicks = C.parse_clicks(drop_redelivered(stream, horizon=horizon), dedup=False, carry=ORDER)
     dated = capping.with_local_day(clicks, offset_minutes)
     return dated.groupBy(*capping.CAP_KEY).applyInPandasWithState(
-        cap_state_function(limit, offset_minutes, grace_ms), CLICK_SCHEMA, "clicks long", "append",
+        cap_state_function(limit, offset_minutes, grace_ms), OUT_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
+def capped_clicks(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
+                  offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
+                  horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+    """The stream of clicks passing the cap, counted in broker order."""
+    events = cap_events(stream, limit, offset_minutes, grace, horizon)
+    return events.where(F.col("event") == "pass").select(*[f.name for f in CLICK_SCHEMA.fields])
+
+
 def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, limit: int = capping.DEFAULT_LIMIT,
                         offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
-                        horizon: str = DEFAULT_REDELIVERY_HORIZON, trigger: dict | None = None) -> StreamingQuery:
-    """Cap the click stream and upsert the passing, writable clicks into the store."""
-    passing = capped_clicks(stream, limit, offset_minutes, grace, horizon).select(*C.CLICK_COLUMNS)
-    docs = C.click_documents(passing, offset_minutes)
-    return start(docs.writeStream.foreachBatch(lambda b, i: keyed_store.write_batch(b, store_root, i)),
-                 checkpoint, trigger)
+                        horizon: str = DEFAULT_REDELIVERY_HORIZON, blacklist_root: str | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Cap the click stream and upsert the passing, writable clicks into the
+    store; with ``blacklist_root``, also keep each trigger's blacklist entries."""
+    events = cap_events(stream, limit, offset_minutes, grace, horizon)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            passing = batch.where(F.col("event") == "pass").select(*C.CLICK_COLUMNS)
+            keyed_store.write_batch(C.click_documents(passing, offset_minutes), store_root, batch_id)
+            if blacklist_root:
+                entries = batch.where(F.col("event") == "blacklist").select(*BLACKLIST_COLUMNS)
+                keyed_store.write_batch(entries, blacklist_root, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start(events.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+BLACKLIST_COLUMNS = ["ios_device_id", "ad_name", "local_day", "blacklisted_at", "rejected"]
+
+
+def read_blacklist(spark: SparkSession, blacklist_root: str) -> DataFrame:
+    """Blacklisted cap keys per local day, with the latest rejected count."""
+    rows = keyed_store.read_rows(spark, blacklist_root)
+    best = rows.groupBy(*capping.CAP_KEY).agg(F.max_by(F.struct("blacklisted_at", "rejected"), "batch_id").alias("b"))
+    return best.select(*capping.CAP_KEY, F.col("b.blacklisted_at").alias("blacklisted_at"),
+                       F.col("b.rejected").alias("rejected"))
 
 
 def seed_click_store(store: DataFrame, store_root: str) -> None:
