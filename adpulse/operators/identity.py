@@ -8,8 +8,9 @@ aggregations over the edge table, and the number of rounds grows with the
 logarithm of the component size, not with its diameter. At the fixed point
 every edge points from a node to its component's smallest node.
 
-Rounds are cut from their lineage with ``checkpoint()`` into the session's
-checkpoint folder, so a lost executor never replays the whole iteration.
+Every round is written as a parquet table into the session's shared
+checkpoint folder and read back, which cuts its lineage, so a lost executor
+never replays the whole iteration.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import is_blank
 from adpulse.operators.devices import DEVICE_KINDS
+from adpulse.session import fresh_dir
 
 
 def _edges_from_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -32,22 +34,23 @@ def _edges_from_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a round's table to the shared checkpoint folder. It is
-    persisted first, so writing the checkpoint does not compute it again."""
-    df = df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
+    """Write a round's table to the shared folder and read it back, cutting
+    the lineage: a lost executor never replays earlier rounds."""
+    path = fresh_dir(df.sparkSession, "identity-round")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     return both.where(F.col("v") > F.col("u")).join(smallest, "u") \
-        .select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v")).distinct()
+        .select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    # Repeated edges from the large star are harmless here; the distinct at
+    # the end removes them.
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
     smallest = oriented.groupBy("u").agg(F.min("v").alias("m"))
     joined = oriented.join(smallest, "u")
