@@ -20,8 +20,8 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_audience_store(store: DataFrame, path: str) -> None:
-    """Append stored id sets (rule name, bucket, bitmap, id extremes) to a table."""
-    append_table(store.select("rule_name", "bucket", "bitmap", "min_user_id", "max_user_id"), path)
+    """Append stored id sets (rule name, bucket, bitmap or id list, id extremes) to a table."""
+    append_table(store.select(*AU.STORE_COLUMNS), path)
 
 
 def read_audience_store(spark: SparkSession, path: str, rule_names: DataFrame | None = None) -> DataFrame:

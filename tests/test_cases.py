@@ -300,3 +300,21 @@ def test_command_line_lists_the_jobs():
     assert {"hot_items_top5_hourly", "click_ingest_capped", "new_user_attribution", "audience_membership",
             "apply_stored_rules", "device_id_clusters"} <= set(jobs)
     assert "window_counts" not in jobs and "top_n" not in jobs
+
+
+def test_audience_store_mixes_bitmaps_and_id_lists(spark):
+    dense = [("r", u) for u in range(1, 2001)]
+    sparse = [("r", u * 10_000_019) for u in range(1, 50)] + [("s", 5), ("s", 5)]
+    members = spark.createDataFrame(dense + sparse, "rule_name string, user_id long")
+    store = AU.build_store(members)
+    kinds = {(r.rule_name, r.bucket): (r.bitmap is not None, r.ids is not None) for r in store.collect()}
+    assert kinds[("r", 1)] == (True, False) and kinds[("s", 1)] == (False, True)
+    doubled = store.unionByName(store)
+    want = sorted(set(dense + sparse))
+    assert sorted((r.rule_name, r.user_id) for r in AU.unpack_store(doubled).collect()) == want
+    sizes = {r.rule_name: r.members for r in AU.audience_sizes(doubled).collect()}
+    assert sizes == {"r": 2049, "s": 1}
+    probes = spark.createDataFrame([(1, "r", 1500), (2, "r", 2001), (3, "r", 10_000_019), (4, "r", 10_000_020),
+                                    (5, "s", 5)], "probe_id long, rule_name string, user_id long")
+    got = {r.probe_id: r.is_member for r in AU.membership(probes, doubled).collect()}
+    assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
