@@ -13,6 +13,8 @@ every Android click) sends at most ``k`` rows per task, not all its clicks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from adpulse.functions.time import DEFAULT_OFFSET_MINUTES, local_day_of_millis
 
 CAP_KEY = ["ios_device_id", "ad_name", "local_day"]
 DEFAULT_LIMIT = 5
+BY_CLICK_TIME = ("click_time", "id")
 
 
 def with_local_day(clicks: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
@@ -29,8 +32,9 @@ def with_local_day(clicks: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUT
         .withColumn("local_day", local_day_of_millis("click_time", offset_minutes))
 
 
-def _first_k(clicks: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy(*CAP_KEY).orderBy(F.col("click_time").asc(), F.col("id").asc())
+def first_k(clicks: DataFrame, k: int, order: Sequence[str] = BY_CLICK_TIME) -> DataFrame:
+    """The first ``k`` clicks of each key and day, numbered ``_ordinal``."""
+    w = Window.partitionBy(*CAP_KEY).orderBy(*order)
     return clicks.withColumn("_ordinal", F.row_number().over(w)).where(F.col("_ordinal") <= k)
 
 
@@ -43,19 +47,19 @@ def cap_clicks(clicks: DataFrame, limit: int = DEFAULT_LIMIT, exempt_blank: bool
     """
     dated = with_local_day(clicks, offset_minutes)
     if not exempt_blank:
-        return _first_k(dated, limit).drop("_ordinal")
+        return first_k(dated, limit).drop("_ordinal")
     blank = is_blank("ios_device_id")
-    capped = _first_k(dated.where(~blank), limit).drop("_ordinal")
+    capped = first_k(dated.where(~blank), limit).drop("_ordinal")
     return capped.unionByName(dated.where(blank))
 
 
 def blacklist(clicks: DataFrame, limit: int = DEFAULT_LIMIT,
-              offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+              offset_minutes: int = DEFAULT_OFFSET_MINUTES, order: Sequence[str] = BY_CLICK_TIME) -> DataFrame:
     """Cap keys over the limit per day: when they were blacklisted (the click
     time of click ``limit + 1``) and how many clicks were rejected."""
     dated = with_local_day(clicks, offset_minutes)
     counts = dated.groupBy(*CAP_KEY).agg(F.count(F.lit(1)).alias("_clicks")).where(F.col("_clicks") > limit)
-    nth = _first_k(dated, limit + 1).where(F.col("_ordinal") == limit + 1) \
+    nth = first_k(dated, limit + 1, order).where(F.col("_ordinal") == limit + 1) \
         .select(*CAP_KEY, F.col("click_time").alias("blacklisted_at"))
     cond = [nth[c].eqNullSafe(counts[c]) for c in CAP_KEY]
     joined = nth.join(counts, cond, "inner")

@@ -23,9 +23,21 @@ def text_schema(fields: list[str]) -> T.StructType:
 
 
 def json_problem(payload: Column) -> Column:
-    """``null_payload``, ``not_json`` or null for a JSON object."""
-    return (F.when(payload.isNull(), "null_payload")
-            .when(F.json_object_keys(payload).isNull(), "not_json"))
+    """``null_payload``, ``not_json`` or null for a JSON object.
+
+    Spark's parsers stop at the end of the first value, so the payload is read
+    as the first of two fields: anything after the object breaks the second."""
+    wrapped = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}'))
+    strict = F.from_json(wrapped, "end int", {"allowSingleQuotes": "false"})["end"]
+    whole = F.ltrim(payload).startswith("{") & (F.json_object_keys(wrapped) == F.array(F.lit("payload"), F.lit("end"))) & (strict == 1)
+    return F.when(payload.isNull(), "null_payload").when(~F.coalesce(whole, F.lit(False)), "not_json")
+
+
+def _as_sent(payload: Column, field: str, text: Column) -> Column:
+    """A number's own JSON text: the parser would write ``1.50`` as ``1.5``."""
+    sent = F.regexp_extract(payload, f'"{field}"\\s*:\\s*(-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}}]', 1)
+    rewritten = text.rlike("^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$") & (sent != "") & (sent.try_cast("double") == text.try_cast("double"))
+    return F.when(rewritten, sent).otherwise(text)
 
 
 def decoded_records(msgs: DataFrame, dedup: bool = True) -> DataFrame:
@@ -56,7 +68,8 @@ def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry:
         recs = fail_if(recs, json_problem(F.col("payload")), F.col("record_id"))
     # The JSON is parsed inside a generator, so filters on the parsed fields
     # are not pushed below it and never parse a payload a second time.
-    parsed = recs.withColumn("j", F.from_json("payload", text_schema(fields)))
+    parsed = recs.withColumn("j", F.from_json("payload", text_schema(fields))) \
+        .withColumn("j", F.struct(*[_as_sent(F.col("payload"), f, F.col("j")[f]).alias(f) for f in fields]))
     return rows_where(parsed, json_problem(F.col("payload")).isNull(), ["record_id", *carry, "j"])
 
 

@@ -34,12 +34,14 @@ def sliding_window_counts(events: DataFrame, key: str, ts_ms: Column, size_ms: i
                           count_col: str = "view_count") -> DataFrame:
     """Count events per key and window: ``(key, window_end, count)``.
 
-    Each event is expanded to its windows and counted with a partial
-    (map-side) aggregation, so a hot key is pre-combined in every task
-    before the shuffle.
+    Events are counted per pane first, the longest stretch that no window
+    cuts, and the panes' counts are added up for each window. Both steps
+    combine within each task before the shuffle.
     """
-    expanded = events.select(F.col(key), F.explode(window_ends(ts_ms, size_ms, slide_ms)).alias("window_end"))
-    return expanded.groupBy(key, "window_end").agg(F.count(F.lit(1)).alias(count_col))
+    pane = math.gcd(size_ms, slide_ms)
+    panes = events.groupBy(key, floor_div(ts_ms, pane).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    ends = window_ends(F.try_multiply(F.col("pane"), F.lit(pane)), size_ms, slide_ms)
+    return panes.select(key, F.explode(ends).alias("window_end"), "n").groupBy(key, "window_end").agg(F.sum("n").alias(count_col))
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view_count",

@@ -1,163 +1,87 @@
 """Streaming click ingest: uncapped, and capped per device, ad and local day.
 
-The capped stream keeps one counter per cap key and local day in Spark's
-state store (``applyInPandasWithState``). Within a micro-batch a key's
-clicks are taken in broker order (timestamp, partition, offset); only the
-first ``limit - count`` of them can pass, so a hot key is reduced chunk by
-chunk and never held whole in memory. A key's state is freed once the
-broker-time watermark passes both the end of its local day and its latest
-click by a grace period (default seven days). Clicks of a day arriving later
-than that would start a fresh count, so the grace should cover the longest
-delivery delay expected.
+The capped ingest counts clicks in broker order (timestamp, partition,
+offset). Each trigger keeps a log of the clicks it saw, by local day, with
+whether they passed. A new trigger reads the log of its own days only: clicks
+in it are repeats and count no more, and the passed ones use up their key's
+quota. No key is gathered in one task: at most ``limit`` clicks per key and
+task reach the shuffle, and a trigger that runs again writes the same rows.
+A day's quota is never forgotten; days whose log has been dropped by its owner
+start afresh.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adpulse.functions.time import DEFAULT_OFFSET_MINUTES
 from adpulse.operators import capping
 from adpulse.operators import clicks as C
 from adpulse.streaming import keyed_store
-from adpulse.streaming.common import DEFAULT_REDELIVERY_HORIZON, drop_redelivered, start
+from adpulse.streaming.common import start
 
 ORDER = ["timestamp", "partition", "offset"]
-CLICK_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("platform", T.IntegerType()),
-    T.StructField("click_id", T.StringType()), T.StructField("click_time", T.LongType()),
-    T.StructField("ios_device_id", T.StringType()), T.StructField("imei", T.StringType()),
-    T.StructField("oaid", T.StringType()), T.StructField("android_id", T.StringType()),
-    T.StructField("ad_id", T.StringType()), T.StructField("ad_name", T.StringType()),
-    T.StructField("local_day", T.DateType()),
-])
-
-
-def start_uncapped_ingest(stream: DataFrame, store_root: str, checkpoint: str,
-                          horizon: str = DEFAULT_REDELIVERY_HORIZON, trigger: dict | None = None) -> StreamingQuery:
+LOG_SCHEMA = "id string, click_time long, ios_device_id string, ad_name string, timestamp timestamp, partition int, " \
+             "offset long, passed boolean, local_day date, batch_id long"
+
+
+def start_uncapped_ingest(stream: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert every writable click of each micro-batch into the click store."""
-    clicks = C.parse_clicks(drop_redelivered(stream, horizon=horizon), dedup=False)
-    docs = C.click_documents(clicks)
-    return start(docs.writeStream.foreachBatch(lambda b, i: keyed_store.write_batch(b, store_root, i)),
+    docs = C.click_documents(C.parse_clicks(stream, dedup=False))
+    return start(docs.writeStream.foreachBatch(lambda b, i: keyed_store.write_batch(b.distinct(), store_root, i)),
                  checkpoint, trigger)
 
 
-def _day_end_ms(day: dt.date, offset_minutes: int) -> int:
-    days = (day - dt.date(1970, 1, 1)).days + 1
-    return days * 86_400_000 - offset_minutes * 60_000
-
-
-OUT_SCHEMA = T.StructType(CLICK_SCHEMA.fields + [
-    T.StructField("event", T.StringType()),
-    T.StructField("blacklisted_at", T.LongType()),
-    T.StructField("rejected", T.LongType()),
-])
-STATE_SCHEMA = "clicks long, blacklisted_at long"
-
-
-def cap_state_function(limit: int, offset_minutes: int, grace_ms: int):
-    """The per-key state function. It emits the passing clicks (``event =
-    'pass'``) and, for a key over the limit, its blacklist entry so far
-    (``event = 'blacklist'``: the time of the click that crossed the limit
-    and the number rejected)."""
-    click_cols = [f.name for f in CLICK_SCHEMA.fields]
-    out_cols = [f.name for f in OUT_SCHEMA.fields]
-
-    def cap(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen, blacklisted_at = state.get if state.exists else (0, None)
-        # The clicks that can still pass, plus the one that would cross the limit.
-        take = limit - seen + 1 if seen <= limit else 0
-        kept, total = None, 0
-        for chunk in chunks:
-            total += len(chunk)
-            if take:
-                pool = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-                kept = pool.sort_values(ORDER, kind="mergesort").head(take)
-        if kept is not None and len(kept) == take and blacklisted_at is None:
-            blacklisted_at = int(kept["click_time"].iloc[-1])
-        clicks = seen + total
-        state.update((clicks, blacklisted_at))
-        day = key[2]
-        if day is not None:
-            # Kept until the grace period has passed both the day's end and
-            # the latest activity, so a late click never reopens a quota.
-            deadline = max(_day_end_ms(day, offset_minutes), state.getCurrentWatermarkMs()) + grace_ms
-            state.setTimeoutTimestamp(deadline)
-        if kept is not None:
-            passing = kept.head(max(limit - seen, 0))[click_cols].assign(event="pass", blacklisted_at=None, rejected=None)
-            if len(passing):
-                yield passing[out_cols]
-        if clicks > limit and total:
-            entry = {c: [None] for c in out_cols}
-            entry.update(ios_device_id=[key[0]], ad_name=[key[1]], local_day=[key[2]], event=["blacklist"],
-                         blacklisted_at=[blacklisted_at], rejected=[clicks - limit])
-            yield pd.DataFrame(entry)[out_cols]
-
-    return cap
-
-
-def cap_events(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
-               offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
-               horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """Passing clicks and blacklist entries of the capped stream (see
-    ``cap_state_function``), clicks counted in broker order."""
-    grace_ms = int(pd.Timedelta(grace).total_seconds() * 1000)
-    clicks = C.parse_clicks(drop_redelivered(stream, horizon=horizon), dedup=False, carry=ORDER)
-    dated = capping.with_local_day(clicks, offset_minutes)
-    return dated.groupBy(*capping.CAP_KEY).applyInPandasWithState(
-        cap_state_function(limit, offset_minutes, grace_ms), OUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-
-
-def capped_clicks(stream: DataFrame, limit: int = capping.DEFAULT_LIMIT,
-                  offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
-                  horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """The stream of clicks passing the cap, counted in broker order."""
-    events = cap_events(stream, limit, offset_minutes, grace, horizon)
-    return events.where(F.col("event") == "pass").select(*[f.name for f in CLICK_SCHEMA.fields])
+def _cap_log(store_root: str) -> str:
+    return store_root.rstrip("/") + "_cap"
 
 
-def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, limit: int = capping.DEFAULT_LIMIT,
-                        offset_minutes: int = DEFAULT_OFFSET_MINUTES, grace: str = "7 days",
-                        horizon: str = DEFAULT_REDELIVERY_HORIZON, blacklist_root: str | None = None,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Cap the click stream and upsert the passing, writable clicks into the
-    store; with ``blacklist_root``, also keep each trigger's blacklist entries."""
-    events = cap_events(stream, limit, offset_minutes, grace, horizon)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            passing = batch.where(F.col("event") == "pass").select(*C.CLICK_COLUMNS)
-            keyed_store.write_batch(C.click_documents(passing, offset_minutes), store_root, batch_id)
-            if blacklist_root:
-                entries = batch.where(F.col("event") == "blacklist").select(*BLACKLIST_COLUMNS)
-                keyed_store.write_batch(entries, blacklist_root, batch_id)
-        finally:
-            batch.unpersist()
+def _read_log(spark: SparkSession, store_root: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(_cap_log(store_root))
 
-    return start(events.writeStream.foreachBatch(write), checkpoint, trigger)
 
+def _write_log(rows: DataFrame, store_root: str) -> None:
+    """Write one trigger's rows, replacing those of an earlier attempt."""
+    rows.write.partitionBy("local_day", "batch_id").option("partitionOverwriteMode", "dynamic").mode("overwrite") \
+        .parquet(_cap_log(store_root))
 
-BLACKLIST_COLUMNS = ["ios_device_id", "ad_name", "local_day", "blacklisted_at", "rejected"]
 
+def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, limit: int = capping.DEFAULT_LIMIT,
+                        offset_minutes: int = DEFAULT_OFFSET_MINUTES, trigger: dict | None = None) -> StreamingQuery:
+    """Cap the click stream and upsert the passing, writable clicks into the
+    store. The log beside the store also gives the blacklist."""
+    spark = stream.sparkSession
+    clicks = capping.with_local_day(C.parse_clicks(stream, dedup=False, carry=ORDER), offset_minutes)
+    _write_log(spark.createDataFrame([], LOG_SCHEMA), store_root)
 
-def read_blacklist(spark: SparkSession, blacklist_root: str) -> DataFrame:
-    """Blacklisted cap keys per local day, with the latest rejected count."""
-    rows = keyed_store.read_rows(spark, blacklist_root)
-    best = rows.groupBy(*capping.CAP_KEY).agg(F.max_by(F.struct("blacklisted_at", "rejected"), "batch_id").alias("b"))
-    return best.select(*capping.CAP_KEY, F.col("b.blacklisted_at").alias("blacklisted_at"),
-                       F.col("b.rejected").alias("rejected"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        first_day, last_day = batch.agg(F.min("local_day"), F.max("local_day")).first()
+        log = _read_log(spark, store_root).where((F.col("batch_id") < batch_id) & F.col("local_day").between(first_day, last_day))
+        new = batch.dropDuplicates(["id"]).join(log.select("id"), "id", "left_anti")
+        used = log.where("passed").groupBy(*capping.CAP_KEY).agg(F.count(F.lit(1)).alias("used"))
+        first = capping.first_k(new, limit, ORDER)
+        same_key = [first[c].eqNullSafe(used[c]) for c in capping.CAP_KEY]
+        passing = first.join(used, same_key, "left").where(F.col("_ordinal") + F.coalesce("used", F.lit(0)) <= limit) \
+            .select(*[first[c] for c in C.CLICK_COLUMNS]).persist()
+        keyed_store.write_batch(C.click_documents(passing, offset_minutes), store_root, batch_id)
+        passed = passing.select("id", F.lit(True).alias("passed"))
+        _write_log(new.join(passed, "id", "left").select(
+            "id", "click_time", "ios_device_id", "ad_name", *ORDER, F.coalesce("passed", F.lit(False)).alias("passed"), "local_day",
+            F.lit(batch_id).cast("long").alias("batch_id")), store_root)
+        passing.unpersist()
+        batch.unpersist()
+
+    return start(clicks.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def read_blacklist(spark: SparkSession, store_root: str, limit: int = capping.DEFAULT_LIMIT,
+                   offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> DataFrame:
+    """Keys over the limit per local day: the time of the click that crossed
+    it and the number of clicks rejected."""
+    return capping.blacklist(_read_log(spark, store_root), limit, offset_minutes, ORDER)
 
 
 def seed_click_store(store: DataFrame, store_root: str) -> None:

@@ -2,24 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from adpulse.sources.messages import RECORD_KEY
-
-# How long a redelivered copy may trail its first delivery, in broker time.
-DEFAULT_REDELIVERY_HORIZON = "1 hour"
-
-
-def drop_redelivered(stream: DataFrame, time_col: str = "timestamp",
-                     horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """Drop repeated records (same topic, partition and offset).
-
-    Copies are whole-row repeats, so they share ``time_col``; state for a
-    record is kept until the watermark on ``time_col`` passes it by
-    ``horizon``, which bounds the state."""
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a query with a checkpoint; ``trigger`` as for ``writeStream.trigger``

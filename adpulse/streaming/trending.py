@@ -14,16 +14,15 @@ still-open ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import behavior as B
 from adpulse.operators.rows import rows_where
 from adpulse.operators.windows import window_ends
-from adpulse.sources.messages import RECORD_KEY, record_id
-from adpulse.streaming import keyed_store
-from adpulse.streaming.common import drop_redelivered, start
+from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
+from adpulse.streaming.common import start
 
 # Event times Spark's timestamps can hold (epoch seconds); others are skipped.
 MAX_ABS_SECONDS = 9_000_000_000_000
@@ -51,22 +50,28 @@ def behavior_events_with_time(stream: DataFrame, max_ahead: str | None = DEFAULT
     return events.drop("timestamp")
 
 
-def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_ms: int = 2000,
-                         key: str = "item_id", watermark_all_behaviour: bool = False) -> DataFrame:
-    """Page views per key and window, appended once per closed window:
-    ``(window, key, view_count)``. Repeated records are dropped within the
-    watermark (copies share their event time)."""
+def counted_views(stream: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, key: str = "item_id",
+                  watermark_all_behaviour: bool = False) -> DataFrame:
+    """One row per page view and window, once the window is closed. Grouping by
+    record counts a repeated record once and keeps a late one in every window
+    that is still open."""
     events = behavior_events_with_time(stream)
     if not watermark_all_behaviour:
         events = B.page_views(events)
-    timed = events.withWatermark("event_time", _interval(delay_ms)).dropDuplicatesWithinWatermark(RECORD_KEY)
+    timed = events.withWatermark("event_time", _interval(delay_ms))
     # Spark aligns window starts to the slide; shifting the start by
     # (-size mod slide) aligns the window ends instead, as batch windows are.
     w = F.window("event_time", _interval(size_ms), _interval(slide_ms), _interval((-size_ms) % slide_ms))
-    if watermark_all_behaviour:
-        counts = timed.groupBy(w.alias("window"), key).agg(F.count_if(F.col("behavior") == "pv").alias("view_count"))
-        return counts.where(F.col("view_count") > 0)
-    return timed.groupBy(w.alias("window"), key).agg(F.count(F.lit(1)).alias("view_count"))
+    views = timed.groupBy(w.alias("window"), key, *RECORD_KEY).agg(F.count_if(F.col("behavior") == "pv").alias("views"))
+    return views.where(F.col("views") > 0).drop("views")
+
+
+def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_ms: int = 2000,
+                         key: str = "item_id", watermark_all_behaviour: bool = False) -> DataFrame:
+    """Page views per key and window, appended once per closed window:
+    ``(window, key, view_count)``."""
+    views = counted_views(stream, size_ms, slide_ms, delay_ms, key, watermark_all_behaviour)
+    return views.groupBy("window", key).agg(F.count(F.lit(1)).alias("view_count"))
 
 
 def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: int = 64) -> DataFrame:
@@ -106,47 +111,23 @@ def start_hot_items(stream: DataFrame, out_path: str, checkpoint: str, size_ms:
                  checkpoint, trigger)
 
 
-def start_late_page_views(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000,
-                          slide_ms: int = 3_000, delay_ms: int = 2_000, trigger: dict | None = None) -> StreamingQuery:
-    """Report page views arriving after some of their windows closed.
-
-    The job mirrors the ranking job's late-row rule: Spark checks a batch
-    against the watermark of the batch before it, which was computed from
-    the event times seen up to two batches back, minus ``delay_ms``. The
-    running maximum is kept per batch next to the output, so a replayed batch
-    gives the same report. Output: ``record_id, item_id, ts_s,
-    missed_window_ends``.
-    """
-    events = B.page_views(behavior_events_with_time(drop_redelivered(stream)))
-    spark = stream.sparkSession
-    state_root = out_path.rstrip("/") + "_max"
-
-    def cumulative_max(batch_id: int):
-        if batch_id < 0:
-            return None
-        return spark.read.parquet(keyed_store.batch_path(state_root, batch_id)).collect()[0][0]
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            # Largest event time up to this batch, kept per batch so a replay
-            # of batch N reads the same values as its first run.
-            own = batch.agg(F.max("ts_s")).collect()[0][0]
-            before = cumulative_max(batch_id - 1)
-            upto = max(v for v in (own, before) if v is not None) if own is not None or before is not None else None
-            keyed_store.write_batch(spark.createDataFrame([(upto,)], "max_ts_s long"), state_root, batch_id)
-            prior = cumulative_max(batch_id - 2)
-            ends = window_ends(F.col("ts_s") * 1000, size_ms, slide_ms)
-            watermark_ms = prior * 1000 - delay_ms if prior is not None else None
-            late = batch.select(record_id().alias("record_id"), "item_id", "ts_s",
-                                F.filter(ends, lambda e: e <= F.lit(watermark_ms)).alias("missed_window_ends"))
-            late = late.where(F.lit(watermark_ms is not None) & (F.size("missed_window_ends") > 0))
-            keyed_store.write_batch(late, out_path, batch_id)
-        finally:
-            batch.unpersist()
-
-    return start(events.writeStream.foreachBatch(report), checkpoint, trigger)
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    return keyed_store.read_rows(spark, path).drop("batch_id")
+def start_counted_views(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000, slide_ms: int = 3_000,
+                        delay_ms: int = 2_000, trigger: dict | None = None) -> StreamingQuery:
+    """Append one row for each page view and closed window that counts it:
+    ``record_id, item_id, window_end``."""
+    counted = counted_views(stream, size_ms, slide_ms, delay_ms).select(
+        record_id().alias("record_id"), "item_id", F.unix_millis(F.col("window.end")).alias("window_end"))
+    return start(counted.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
+
+
+def late_page_views(msgs: DataFrame, counted: DataFrame, size_ms: int = 10_000, slide_ms: int = 3_000) -> DataFrame:
+    """Page views of a topic that closed windows did not count, because they
+    came after the window had closed: ``record_id, item_id, ts_s,
+    missed_window_ends``. ``counted`` is what ``start_counted_views`` wrote;
+    windows later than its last one may still be open and are left out."""
+    views = B.page_views(behavior_events_with_time(distinct_records(msgs.select(*RECORD_KEY, "timestamp", "value")))) \
+        .select(record_id().alias("record_id"), "item_id", "ts_s", F.explode(window_ends(F.col("ts_s") * 1000, size_ms, slide_ms)).alias("window_end"))
+    closed = counted.agg(F.max("window_end").alias("last_end"))
+    missed = views.join(counted.select("record_id", "window_end"), ["record_id", "window_end"], "left_anti") \
+        .join(F.broadcast(closed), F.col("window_end") <= F.col("last_end"))
+    return missed.groupBy("record_id", "item_id", "ts_s").agg(F.array_sort(F.collect_list("window_end")).alias("missed_window_ends"))

@@ -318,3 +318,22 @@ def test_audience_store_mixes_bitmaps_and_id_lists(spark):
                                     (5, "s", 5)], "probe_id long, rule_name string, user_id long")
     got = {r.probe_id: r.is_member for r in AU.membership(probes, doubled).collect()}
     assert got == {1: True, 2: False, 3: True, 4: False, 5: True}
+
+
+def test_json_payload_must_be_one_strict_object(spark):
+    """Made-up payloads: text after an object, single quotes and arrays are bad."""
+    from pyspark.sql import functions as F
+
+    from adpulse.operators.json_messages import json_problem
+    good = ['{"a":1}', ' {"a":{"b":[1]}} ', '{}', '{"a":1,"a":2}']
+    bad = ['{"a":1} junk', '{"a":1}{"a":2}', "{'a':1}", '{"a":1}]', '{"a":1},"b":2', '{"a":1},"end":1', '[1]', '"{"', '1', '', '{"a":']
+    rows = spark.createDataFrame([(x,) for x in good + bad], "p string").select("p", json_problem(F.col("p")).alias("r")).collect()
+    assert {r.p: r.r for r in rows} == {**{g: None for g in good}, **{b: "not_json" for b in bad}}
+
+
+def test_number_sent_for_text_keeps_its_json_text(spark):
+    from adpulse.operators.json_messages import parse_objects
+    payload = b'{"adId": 1.50, "adName":1e2, "clickId":"1.50", "imei":12}'
+    msgs = spark.createDataFrame([("t", 0, 0, payload)], "topic string, partition int, offset long, value binary")
+    row = parse_objects(msgs, ["adId", "adName", "clickId", "imei"]).first()["j"]
+    assert tuple(row) == ("1.50", "1e2", "1.50", "12")

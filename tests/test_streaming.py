@@ -34,7 +34,7 @@ def test_redelivered_sensor_record_counts_once_across_triggers(spark, tmp_path):
     write_trigger(spark, stage, 0, [("s", 0, 1, 0, "a,1,31.0"), ("s", 0, 2, 1, "b,2,20.0")])
     write_trigger(spark, stage, 1, [("s", 0, 1, 0, "a,1,31.0"), ("s", 0, 3, 2, "c,3,bad")])
     run_to_end(SI.start_sensor_routing(stream_of(spark, stage), out, ckpt))
-    rows = sorted((r.record_id, r.route) for r in spark.read.parquet(out).collect())
+    rows = sorted((r.record_id, r.route) for r in SI.read_appended(spark, out).collect())
     assert rows == [("s_0_1", "all"), ("s_0_1", "high"), ("s_0_2", "all"), ("s_0_2", "low")]
 
 
@@ -91,10 +91,51 @@ def test_late_page_views_report_missed_windows(spark, tmp_path):
     base = 1748739600
     write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base + 100}")])
     write_trigger(spark, stage, 1, [("b", 0, 1, 1, f"1,8,1,pv,{base + 200}")])
-    write_trigger(spark, stage, 2, [("b", 0, 2, 2, f"1,9,1,pv,{base + 50}"), ("b", 0, 3, 3, f"1,9,1,cart,{base + 10}"),
-                                    ("b", 0, 4, 4, f"1,9,1,pv,{base + 97}")])
-    run_to_end(ST.start_late_page_views(stream_of(spark, stage), out, ckpt))
-    rows = {r.record_id: [e - base * 1000 for e in r.missed_window_ends] for r in ST.read_batches(spark, out).collect()}
-    # The third trigger is checked against 100 s - 2 s: the view at 50 s
-    # missed all its windows, the view at 97 s none (its first ends at 99 s).
+    write_trigger(spark, stage, 2, [("b", 0, 2, 2, f"1,9,1,pv,{base + 50}"), ("b", 0, 3, 3, f"1,9,1,cart,{base + 10}")])
+    write_trigger(spark, stage, 3, [("b", 0, 5, 5, f"1,9,1,pv,{base + 300}")])
+    run_to_end(ST.start_counted_views(stream_of(spark, stage), out, ckpt))
+    late = ST.late_page_views(spark.read.parquet(os.path.join(stage, "*")), spark.read.parquet(out))
+    rows = {r.record_id: [e - base * 1000 for e in r.missed_window_ends] for r in late.collect()}
     assert rows == {"b_0_2": [51_000, 54_000, 57_000, 60_000]}
+
+
+def test_late_view_counts_in_open_windows_and_its_repeat_does_not(spark, tmp_path):
+    stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
+    base = 1748739600
+    write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base + 50}")])
+    write_trigger(spark, stage, 1, [("b", 0, 1, 1, f"1,7,1,pv,{base + 35}"), ("b", 0, 0, 0, f"1,7,1,pv,{base + 50}")])
+    write_trigger(spark, stage, 2, [("b", 0, 2, 2, f"1,8,1,pv,{base + 500}")])
+    run_to_end(ST.start_window_counts(stream_of(spark, stage), out, ckpt, size_ms=60_000, slide_ms=60_000))
+    rows = {(r.item_id, r.window_end - base * 1000): r.view_count for r in spark.read.parquet(out).collect()}
+    assert rows == {(7, 60_000): 2}
+
+
+def test_lagging_partition_loses_nothing(spark, tmp_path):
+    stage, events, bad, ckpt = (str(tmp_path / n) for n in ("stage", "events", "bad", "ckpt"))
+    write_trigger(spark, stage, 0, [("b", 0, 0, 5 * 3600, "1,7,1,pv,1748739600")])
+    write_trigger(spark, stage, 1, [("b", 0, 1, 5 * 3600 + 1, "1,7,1,pv,1748739601")])
+    write_trigger(spark, stage, 2, [("b", 1, 0, 3600, "1,8,1,pv,1748739602"), ("b", 0, 0, 5 * 3600, "1,7,1,pv,1748739600")])
+    run_to_end(SI.start_behavior_table(stream_of(spark, stage), events, bad, ckpt))
+    assert sorted(r.record_id for r in SI.read_behavior_table(spark, events).collect()) == ["b_0_0", "b_0_1", "b_1_0"]
+
+
+def test_live_attribution_keeps_the_first_result(spark, tmp_path):
+    """The login of the first trigger finds no click; delivered again, after
+    its click was stored, it stays unattributed. All rows are made up."""
+    from adpulse.streaming import attribution as SA
+    stage, clicks, store, acts, ckpt, click_ckpt = (str(tmp_path / n) for n in ("stage", "clicks", "store", "acts", "ckpt", "click-ckpt"))
+    empty = "id string, platform int, click_id string, click_time long, click_time_date string, ios_device_id string, " \
+            "imei string, oaid string, android_id string, ad_id string, ad_name string"
+    SC.seed_click_store(spark.createDataFrame([], empty), store)
+
+    def login(user):
+        return json.dumps({"id": user, "platform": 1, "loginTime": 1748739700000, "isNew": 1, "iosDeviceid": "ios-1",
+                           "imei": "", "oaid": "", "androidId": "", "adId": "", "adName": ""})
+
+    write_trigger(spark, stage, 0, [("l", 0, 0, 0, login("early"))])
+    run_to_end(SA.start_attribution(spark, stream_of(spark, stage), store, acts, ckpt))
+    write_trigger(spark, clicks, 0, [("t", 0, 0, 0, _click(0))])
+    run_to_end(SC.start_uncapped_ingest(stream_of(spark, clicks), store, click_ckpt))
+    write_trigger(spark, stage, 1, [("l", 0, 0, 0, login("early")), ("l", 0, 1, 9, login("late"))])
+    run_to_end(SA.start_attribution(spark, stream_of(spark, stage), store, acts, ckpt))
+    assert [(r.doc_id, r.uid) for r in SA.read_activations(spark, acts).collect()] == [("activeUser_t_0_0_1_c0", "l_0_1_late")]
