@@ -31,14 +31,14 @@ TILTS = (0.5, 0.0, -0.5)
 
 
 def targets(sizes: DataFrame) -> DataFrame:
-    """Per source: size, target in words, and tilt.
+    """Per source and ``key``: size, target in words, and tilt.
 
     Sources share the words of the corpus by weight. A target stops at
     ``MOST_PASSES`` times its source's size and the excess is shared again:
     with sources sorted by cap over weight, the common level is the largest
     of (words left) / (weights left).
     """
-    per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    per_source = sizes.groupBy("source", "key").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(by_name) - 1) % len(WEIGHTS)
     cap = MOST_PASSES * F.col("source_size")
@@ -53,7 +53,7 @@ def targets(sizes: DataFrame) -> DataFrame:
         .withColumn("weight", F.get(F.array(*map(F.lit, WEIGHTS)), F.col("turn"))) \
         .withColumn("tilt", F.get(F.array(*map(F.lit, TILTS)), F.col("turn"))) \
         .withColumn("level", level) \
-        .select("source", "source_size", "tilt",
+        .select("key", "source_size", "tilt",
                 F.least(cap.cast("double"), F.max("level").over(everything) * F.col("weight")).alias("target"))
 
 
@@ -74,20 +74,20 @@ def with_positions(docs: DataFrame) -> DataFrame:
     A document is taken in a pass if its middle word lies below the target,
     so a source misses its target by at most half a document.
     """
-    order = F.xxhash64(F.col("row.doc_id"))
+    order, source = F.xxhash64(F.col("row.doc_id")), F.col("row.source")
+    key = F.concat(F.isnull(source).cast("string"), F.coalesce(source, F.lit("")))
     sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
-        "row", F.col("row.source").alias("source"), F.size(words_of(F.col("row.text"))).cast("long").alias("size"),
+        "row", source.alias("source"), key.alias("key"), F.size(words_of(F.col("row.text"))).cast("long").alias("size"),
         order.alias("order"), F.shiftrightunsigned(order, 52).alias("range"))
-    ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("size"))
-    earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    goals = targets(ranges)
+    ranges = sized.groupBy("source", "key", "range").agg(F.sum("size").alias("size"))
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     starts = ranges.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0))) \
-        .join(goals.withColumnRenamed("source", "goal"), F.col("source").eqNullSafe(F.col("goal"))) \
-        .select(F.col("source").alias("s"), F.col("range").alias("r"), "start", "source_size", "target", "tilt")
-    within = Window.partitionBy("source", "range").orderBy("order", "row.doc_id", "size") \
+        .join(targets(ranges), "key").select("key", "range", "start", "source_size", "target", "tilt")
+    # The same keys as in the join, so documents are shuffled once for both.
+    within = Window.partitionBy("key", "range").orderBy("order", "row.doc_id", "size") \
         .rowsBetween(Window.unboundedPreceding, -1)
     placed = sized.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0))) \
-        .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("range") == F.col("r"))) \
+        .join(starts, ["key", "range"]) \
         .withColumn("offset", F.col("start") + F.col("ahead"))
     offsets = F.transform(F.array(*map(F.lit, range(MOST_PASSES))), lambda k: F.col("offset") + k * F.col("source_size"))
     taken = F.filter(offsets, lambda o: (F.col("size") > 0) & (o + F.col("size") / 2 <= F.col("target")))
