@@ -18,6 +18,8 @@ table gives an empty mix.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,17 +69,18 @@ def position(share: Column, tilt: Column) -> Column:
     return F.when(tilt == 0, share).otherwise(2 * share / (1 + tilt + root))
 
 
-def with_positions(docs: DataFrame) -> DataFrame:
-    """Columns ``row`` (the document), ``size``, ``source_size``, ``target``
+def with_positions(docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """Columns ``row`` (the document, or its columns in ``keep``), ``size``, ``source_size``, ``target``
     and ``positions`` (one training position for each time it is taken).
 
     A document is taken in a pass if its middle word lies below the target,
     so a source misses its target by at most half a document.
     """
-    order, source = F.xxhash64(F.col("row.doc_id")), F.col("row.source")
+    order, source = F.xxhash64("doc_id"), F.col("source")
     key = F.concat(F.isnull(source).cast("string"), F.coalesce(source, F.lit("")))
-    sized = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row")).select(
-        "row", source.alias("source"), key.alias("key"), F.size(words_of(F.col("row.text"))).cast("long").alias("size"),
+    row = F.struct(*[docs[c] for c in keep or docs.columns])
+    sized = docs.select(
+        row.alias("row"), source.alias("source"), key.alias("key"), F.size(words_of(F.col("text"))).cast("long").alias("size"),
         order.alias("order"), F.shiftrightunsigned(order, 52).alias("range"))
     ranges = sized.groupBy("source", "key", "range").agg(F.sum("size").alias("size"))
     earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -50,8 +50,7 @@ def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 def training_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix takes, and at which training
     positions, in the order of the first position."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    placed = curriculum.with_positions(docs).select(
+    placed = curriculum.with_positions(read_table(spark, folder, "documents"), keep=["doc_id"]).select(
         "row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("positions")).alias("taken"), "positions")
     return placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
