@@ -4,7 +4,7 @@ A passage is a window of ``WINDOW`` consecutive words of a benchmark item; an
 item with fewer words is one window. Words are runs of digits, letters a-z and
 characters beyond ASCII, with A-Z lowered.
 
-Documents are cut into shards of about ``SHARD_WORDS`` words. Each shard gets
+Documents are cut into shards of about ``SHARD_BYTES`` bytes. Each shard gets
 an FM-index, written to the shared folder. Benchmark items come in blocks of
 about ``BLOCK_CHARS`` characters; each block is sent to all shards, searched
 backwards, and its occurrences are located and merged into spans.
@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from adpulse.llm.words import doc_key, id_of
 from adpulse.session import fresh_dir
 
 WINDOW = 10
-SHARD_WORDS = 1 << 20
+SHARD_BYTES = 8_000_000
 BLOCK_CHARS = 4_000_000
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _TO_WORDS = bytes(c if c >= 128 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256))
@@ -41,33 +42,40 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_TO_WORDS).split()
 
 
-class _Codes(dict):
-    """Numbers words from 1 as they appear."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = code = len(self) + 1
-        return code
+def _word_array(text: bytes) -> tuple[pa.Array, np.ndarray]:
+    """The words of a text that has only spaces between them, and their starts."""
+    chars = np.frombuffer(text, np.uint8)
+    inside = chars != 32
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(chars[inside])]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), buffers), starts
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, texts, ids, size = _Codes(), [], [], 0
+def _shard(ids: list[tuple[int, int]], texts: list[bytes]) -> pa.RecordBatch:
+    """The index of some documents, whose words are numbered from 1."""
+    found, starts = _word_array(b" ".join(texts))
+    coded = found.dictionary_encode()
+    ends = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    parts = np.split(coded.indices.to_numpy() + 1, ends[:-1])
+    payload = [pack(np.array(ids, np.int64)), pack(np.diff(ends, prepend=0)), b" ".join(coded.dictionary.to_pylist()),
+               *FmIndex.build(parts).to_bytes()]
+    return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([payload], pa.list_(pa.binary()))], ["shard", "payload"])
 
-    def shard() -> pa.RecordBatch:
-        about = [pack(np.array(ids, np.int64)), pack(np.array([len(t) for t in texts], np.int64)), b" ".join(codes)]
-        payload = about + (FmIndex.build(texts).to_bytes() if size else [])
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), pa.array([payload], pa.list_(pa.binary()))], ["shard", "payload"])
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, texts, size = [], [], 0
     for batch in batches:
         for doc, digest, text in zip(batch["doc"].to_pylist(), batch["digest"].to_pylist(), batch["text"]):
-            own = words(text.as_py())
-            texts.append(np.fromiter(map(codes.__getitem__, own), np.int32, len(own)))
             ids.append((doc, digest))
-            size += len(own) + 1
-            if size >= SHARD_WORDS:
-                yield shard()
-                codes, texts, ids, size = _Codes(), [], [], 0
+            texts.append((text.as_py() or b"").translate(_TO_WORDS))
+            size += len(texts[-1]) + 1
+            if size >= SHARD_BYTES:
+                yield _shard(ids, texts)
+                ids, texts, size = [], [], 0
     if ids:
-        yield shard()
+        yield _shard(ids, texts)
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -79,6 +87,14 @@ def build_index(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(path)
 
 
+class _Codes(dict):
+    """Numbers words from 1 as they appear."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = code = len(self) + 1
+        return code
+
+
 class Phrases:
     """The distinct windows of some items, as rows of word codes."""
 
@@ -88,7 +104,7 @@ class Phrases:
             own = [codes[w] for w in words(text)]
             for k in range(max(1, len(own) - WINDOW + 1) if own else 0):
                 windows.setdefault(tuple(own[k:k + WINDOW]), set()).add(item)
-        self.vocabulary = list(codes)
+        self.vocabulary = pa.array(codes, pa.large_binary())
         self.items = [sorted(x) for x in windows.values()]
         self.lengths = np.array([len(w) for w in windows], np.int64)
         self.rows = np.array([w + (0,) * (WINDOW - len(w)) for w in windows], np.int64).reshape(-1, WINDOW)
@@ -104,10 +120,10 @@ def _phrase_blocks(benchmark: DataFrame) -> Iterator[Phrases]:
         yield Phrases([(r["item"], r["text"]) for r in own.collect()])
 
 
-def _occurrences(index: FmIndex, phrases: Phrases, vocabulary: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(index: FmIndex, phrases: Phrases, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(phrase number, word position) of all occurrences in a shard."""
-    own = {w: k for k, w in enumerate(vocabulary, 1)}
-    code = np.array([0, *[own.get(w, -1) for w in phrases.vocabulary]], np.int64)
+    own = pc.fill_null(pc.index_in(phrases.vocabulary, value_set=vocabulary), -2)
+    code = np.append(0, own.to_numpy() + 1).astype(np.int64)
     rows = code[phrases.rows]
     known = np.flatnonzero((rows >= 0).all(axis=1))
     low, high = index.search(rows[known])
@@ -124,9 +140,9 @@ def _search(phrases: Phrases, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             ids, lengths = unpack(ids), unpack(lengths)
             spans: list[list] = [[] for _ in lengths]
             items: list[set] = [set() for _ in lengths]
-            if parts and len(phrases.rows):
+            if len(phrases.rows):
                 starts = np.concatenate([[0], np.cumsum(lengths + 1)])
-                phrase, place = _occurrences(FmIndex.from_bytes(parts), phrases, vocabulary.split(b" "))
+                phrase, place = _occurrences(FmIndex.from_bytes(parts), phrases, _word_array(vocabulary)[0])
                 doc = np.searchsorted(starts, place, side="right") - 1
                 order = np.lexsort((place, doc))
                 for d, start, p in zip(doc[order].tolist(), (place - starts[doc])[order].tolist(), phrase[order].tolist()):

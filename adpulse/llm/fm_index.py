@@ -81,7 +81,7 @@ class FmIndex:
         order = suffix_order(text)
         codes = np.maximum(text - (count - 1), 0)
         first = np.concatenate([[0], np.cumsum(np.bincount(codes))])
-        column = codes[order - 1]
+        column = codes[order - 1].astype(np.int32)
         marked = (order % SAMPLE == 0) | (column == 0)
         levels, zeros = [], []
         for shift in reversed(range(int(codes.max()).bit_length())):
