@@ -1,13 +1,13 @@
 """Audiences: sets of 64-bit user ids per rule, stored as compressed bitmaps.
 
-An id set is kept as rows ``(rule_name, bucket, bitmap, ids, min_user_id,
+An id set is kept as rows ``(rule_name, bucket, bitmap, min_user_id,
 max_user_id)``: Spark's bitmap functions split the id space into buckets of
-32,768 ids; a well-filled bucket packs its members into a 4 KiB bitmap, a
-sparse one keeps a short sorted id list. Building is an aggregation per
-(rule, bucket), so a huge audience is spread over as many tasks as it has
-buckets. Membership is an equi-join on (rule, bucket) and a bit or list
-test. Appending the same set twice changes nothing, because readers merge
-the rows of a (rule, bucket).
+32,768 ids and pack the members of each into a 4 KiB bitmap. Every column has
+a plain relational type; the empty stretches of sparse bitmaps are left to the
+table's compression. Building is one aggregation per (rule, bucket), so a huge
+audience is spread over as many tasks as it has buckets. Membership is an
+equi-join on (rule, bucket) and a bit test. Appending the same set twice
+changes nothing, because readers merge the rows of a (rule, bucket).
 
 The compact, probabilistic variant is a Bloom filter per rule, whose bit
 array is stored the same way.
@@ -21,10 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKET_BITS = 32_768  # ids per bitmap bucket (Spark's bitmap size in bits)
-# A bucket with at most this many members keeps a sorted id list (8 bytes an
-# id) instead of a 4 KiB bitmap.
-SPARSE_LIMIT = 512
-STORE_COLUMNS = ["rule_name", "bucket", "bitmap", "ids", "min_user_id", "max_user_id"]
+STORE_COLUMNS = ["rule_name", "bucket", "bitmap", "min_user_id", "max_user_id"]
 
 
 def bucket_of(user_id) -> Column:
@@ -49,76 +46,46 @@ def id_from(bucket: Column, position: Column) -> Column:
     return F.when(b > 0, (b - 1) * BUCKET_BITS + p + 1).otherwise(b * BUCKET_BITS - p)
 
 
-def build_store(members: DataFrame, sparse_limit: int = SPARSE_LIMIT) -> DataFrame:
+def build_store(members: DataFrame) -> DataFrame:
     """Stored id sets from (rule_name, user_id) rows; null ids ignored,
-    repeats collapse. Rule names are kept exactly (case and spaces).
-
-    A (rule, bucket) with more than ``sparse_limit`` rows is packed into a
-    bitmap; a sparser one keeps its sorted ids, which is smaller than a 4 KiB
-    bitmap when ids are spread thinly over a 64-bit space."""
-    ids = members.where(F.col("user_id").isNotNull()) \
-        .select("rule_name", "user_id", bucket_of(F.col("user_id")).alias("bucket"))
-    sizes = ids.groupBy("rule_name", "bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    tagged = ids.join(sizes, ["rule_name", "bucket"])
-    extremes = [F.min("user_id").alias("min_user_id"), F.max("user_id").alias("max_user_id")]
-    dense = tagged.where(F.col("_rows") > sparse_limit).groupBy("rule_name", "bucket").agg(
-        F.bitmap_construct_agg(position_of(F.col("user_id"))).alias("bitmap"), *extremes) \
-        .withColumn("ids", F.lit(None).cast("array<bigint>"))
-    sparse = tagged.where(F.col("_rows") <= sparse_limit).groupBy("rule_name", "bucket").agg(
-        F.array_sort(F.collect_set("user_id")).alias("ids"), *extremes) \
-        .withColumn("bitmap", F.lit(None).cast("binary"))
-    return dense.unionByName(sparse).select(*STORE_COLUMNS)
+    repeats collapse. Rule names are kept exactly (case and spaces)."""
+    ids = members.where(F.col("user_id").isNotNull())
+    return ids.groupBy("rule_name", bucket_of(F.col("user_id")).alias("bucket")).agg(
+        F.bitmap_construct_agg(position_of(F.col("user_id"))).alias("bitmap"),
+        F.min("user_id").alias("min_user_id"), F.max("user_id").alias("max_user_id"))
 
 
 def merge_store(store: DataFrame) -> DataFrame:
-    """One row per (rule, bucket): sets appended twice merge to the same set
-    (bitmaps are ORed, id lists united)."""
-    merged = store.groupBy("rule_name", "bucket").agg(
-        F.when(F.count("bitmap") > 0, F.bitmap_or_agg("bitmap")).alias("bitmap"),
-        F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"),
-        F.min("min_user_id").alias("min_user_id"),
-        F.max("max_user_id").alias("max_user_id"),
-    )
-    return merged.withColumn("ids", F.when(F.size("ids") > 0, F.col("ids")))
-
-
-def _ids_outside_bitmap(bitmap: Column, ids: Column) -> Column:
-    return F.filter(F.coalesce(ids, F.array().cast("array<bigint>")),
-                    lambda x: ~bit_is_set(bitmap, position_of(x)))
+    """One row per (rule, bucket): sets appended twice merge to the same set."""
+    return store.groupBy("rule_name", "bucket").agg(
+        F.bitmap_or_agg("bitmap").alias("bitmap"),
+        F.min("min_user_id").alias("min_user_id"), F.max("max_user_id").alias("max_user_id"))
 
 
 def audience_sizes(store: DataFrame) -> DataFrame:
     """Per rule: exact member count and id extremes, from the stored sets."""
-    merged = merge_store(store)
-    count = F.coalesce(F.bitmap_count("bitmap"), F.lit(0)) + F.size(_ids_outside_bitmap(F.col("bitmap"), F.col("ids")))
-    return merged.groupBy("rule_name").agg(
-        F.sum(count).cast("long").alias("members"),
-        F.min("min_user_id").alias("min_user_id"),
-        F.max("max_user_id").alias("max_user_id"),
-    )
-
-
-def _in_set(bitmap: Column, ids: Column, user_id: Column, position: Column) -> Column:
-    return bit_is_set(bitmap, position) | F.coalesce(F.array_contains(ids, user_id), F.lit(False))
+    return merge_store(store).groupBy("rule_name").agg(
+        F.sum(F.bitmap_count("bitmap")).cast("long").alias("members"),
+        F.min("min_user_id").alias("min_user_id"), F.max("max_user_id").alias("max_user_id"))
 
 
 def membership(probes: DataFrame, store: DataFrame, flag: str = "is_member") -> DataFrame:
     """Probe rows plus ``flag``: is the user in the named stored set? A null
     user id or an unknown rule gives false."""
-    sets = merge_store(store).select("rule_name", "bucket", "bitmap", "ids")
+    sets = merge_store(store).select("rule_name", "bucket", "bitmap")
     keyed = probes.withColumn("_bucket", bucket_of(F.col("user_id"))).withColumn("_pos", position_of(F.col("user_id")))
     joined = keyed.join(sets, (keyed["rule_name"] == sets["rule_name"]) & (keyed["_bucket"] == sets["bucket"]), "left")
-    hit = _in_set(sets["bitmap"], sets["ids"], keyed["user_id"], keyed["_pos"])
+    hit = bit_is_set(sets["bitmap"], keyed["_pos"])
     return joined.select(*[keyed[c] for c in probes.columns], (keyed["user_id"].isNotNull() & hit).alias(flag))
 
 
 def memberships_of_users(users: DataFrame, store: DataFrame, user_col: str = "user_id") -> DataFrame:
     """For each user row, one row per stored audience holding the user."""
-    sets = merge_store(store).select("rule_name", "bucket", "bitmap", "ids")
+    sets = merge_store(store).select("rule_name", "bucket", "bitmap")
     keyed = users.where(F.col(user_col).isNotNull()) \
         .withColumn("_bucket", bucket_of(F.col(user_col))).withColumn("_pos", position_of(F.col(user_col)))
     joined = keyed.join(sets, keyed["_bucket"] == sets["bucket"], "inner")
-    return joined.where(_in_set(sets["bitmap"], sets["ids"], keyed[user_col], keyed["_pos"])) \
+    return joined.where(bit_is_set(sets["bitmap"], keyed["_pos"])) \
         .select(*[keyed[c] for c in users.columns], sets["rule_name"])
 
 
@@ -126,16 +93,13 @@ def unpack_store(store: DataFrame) -> DataFrame:
     """Every member of every stored set: (rule_name, user_id).
 
     A bitmap's hex text is cut into bytes; only non-zero bytes are expanded
-    into their set bits. Listed ids already in the bitmap are not repeated."""
-    sets = merge_store(store)
-    bytes_ = sets.where(F.col("bitmap").isNotNull()).select(
+    into their set bits."""
+    bytes_ = merge_store(store).select(
         "rule_name", "bucket", F.posexplode(F.split(F.hex("bitmap"), "(?<=\\G..)")).alias("byte_index", "byte_hex"))
     nonzero = bytes_.where(F.col("byte_hex") != "00").withColumn("byte", F.conv("byte_hex", 16, 10).cast("int"))
     bits = nonzero.select("rule_name", "bucket", "byte_index", "byte", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
     setbits = bits.where(F.getbit(F.col("byte"), F.col("bit")) == 1)
-    from_bits = setbits.select("rule_name", id_from(F.col("bucket"), F.col("byte_index") * 8 + F.col("bit")).alias("user_id"))
-    listed = sets.select("rule_name", F.explode(_ids_outside_bitmap(F.col("bitmap"), F.col("ids"))).alias("user_id"))
-    return from_bits.unionByName(listed)
+    return setbits.select("rule_name", id_from(F.col("bucket"), F.col("byte_index") * 8 + F.col("bit")).alias("user_id"))
 
 
 # --- Bloom filters ----------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import json_int, json_long, text_or_null_word
 from adpulse.functions.time import DEFAULT_OFFSET_MINUTES, format_local_millis
-from adpulse.operators.json_messages import parse_objects
+from adpulse.operators.json_messages import parse_objects, unusable_messages
 from adpulse.operators.rows import check_on_error, fail_if
 
 # Wire names of the click JSON, in their documented order.
@@ -46,10 +46,14 @@ def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None =
     )
 
 
-def document_problem() -> F.Column:
+def document_problem(platform="platform", click_time="click_time") -> F.Column:
     """Why a click cannot be stored: ``null_platform``, ``null_click_time`` or null."""
-    return (F.when(F.col("platform").isNull(), "null_platform")
-            .when(F.col("click_time").isNull(), "null_click_time"))
+    return F.when(F.isnull(platform), "null_platform").when(F.isnull(click_time), "null_click_time")
+
+
+def unusable_clicks(msgs: DataFrame) -> DataFrame:
+    """Click deliveries that give no document, with payload and reason."""
+    return unusable_messages(msgs, CLICK_WIRE_FIELDS, lambda j: document_problem(json_int(j["platform"]), json_long(j["clickTime"])))
 
 
 def click_documents(clicks: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MINUTES,

@@ -9,6 +9,8 @@ afterwards. Unknown fields are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,6 +42,12 @@ def _as_sent(payload: Column, field: str, text: Column) -> Column:
     return F.when(rewritten, sent).otherwise(text)
 
 
+def _with_object(recs: DataFrame, fields: list[str]) -> DataFrame:
+    """Add ``j``, the wire fields of ``payload`` as text."""
+    return recs.withColumn("j", F.from_json("payload", text_schema(fields))) \
+        .withColumn("j", F.struct(*[_as_sent(F.col("payload"), f, F.col("j")[f]).alias(f) for f in fields]))
+
+
 def decoded_records(msgs: DataFrame, dedup: bool = True) -> DataFrame:
     """Distinct records with ``record_id``, ``topic``, ``payload`` and ``problem``.
 
@@ -68,9 +76,16 @@ def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry:
         recs = fail_if(recs, json_problem(F.col("payload")), F.col("record_id"))
     # The JSON is parsed inside a generator, so filters on the parsed fields
     # are not pushed below it and never parse a payload a second time.
-    parsed = recs.withColumn("j", F.from_json("payload", text_schema(fields))) \
-        .withColumn("j", F.struct(*[_as_sent(F.col("payload"), f, F.col("j")[f]).alias(f) for f in fields]))
-    return rows_where(parsed, json_problem(F.col("payload")).isNull(), ["record_id", *carry, "j"])
+    return rows_where(_with_object(recs, fields), json_problem(F.col("payload")).isNull(), ["record_id", *carry, "j"])
+
+
+def unusable_messages(msgs: DataFrame, fields: list[str], problem: Callable[[Column], Column]) -> DataFrame:
+    """Deliveries that a job cannot use: ``record_id, topic, payload, reason``.
+    ``problem`` says what is wrong with a parsed object, or gives null."""
+    recs = msgs.select(record_id().alias("record_id"), "topic", decode_utf8("value").alias("payload"))
+    reason = F.coalesce(json_problem(F.col("payload")), problem(F.col("j")))
+    return rows_where(_with_object(recs, fields).withColumn("reason", reason), F.col("reason").isNotNull(),
+                      ["record_id", "topic", "payload", "reason"])
 
 
 def bad_messages(*tables: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.text import json_int, json_long, text_or_null_word
+from adpulse.functions.text import is_blank, json_int, json_long, text_or_null_word
 from adpulse.operators.devices import has_device_id
-from adpulse.operators.json_messages import parse_objects
+from adpulse.operators.json_messages import parse_objects, unusable_messages
 
 # Wire names of the login JSON, in their documented order.
 LOGIN_WIRE_FIELDS = ["id", "platform", "loginTime", "isNew", "iosDeviceid", "imei", "oaid", "androidId",
@@ -39,6 +39,15 @@ def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject")
     )
 
 
+def unusable_logins(msgs: DataFrame) -> DataFrame:
+    """Login deliveries without a readable object or any device id, with payload and reason."""
+    def problem(j):
+        ids = [is_blank(j[f]) for f in ("iosDeviceid", "imei", "oaid", "androidId")]
+        return F.when(ids[0] & ids[1] & ids[2] & ids[3], "no_device_id")
+
+    return unusable_messages(msgs, LOGIN_WIRE_FIELDS, problem)
+
+
 def invalid_logins(logins: DataFrame) -> DataFrame:
     """Logins whose four device ids are all blank, whatever ``is_new`` is."""
     return logins.where(~has_device_id())

@@ -57,33 +57,43 @@ def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view
     return ranked.where(F.col("rank") <= n).select(partition_col, F.col("rank").cast("int").alias("rank"), key, count_col)
 
 
-def _join_lines(ranked: DataFrame, line: Column, partition_col: str = "window_end") -> DataFrame:
-    """Concatenate per-rank lines of each window, in rank order (at most n rows per window)."""
-    grouped = ranked.groupBy(partition_col).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("rank"), line.alias("line")))).alias("_lines"))
-    return grouped.select(partition_col, F.array_join(F.transform("_lines", lambda x: x["line"]), "").alias("body"))
+def ranked_lists(ranked: DataFrame, key: str = "item_id", count_col: str = "view_count") -> DataFrame:
+    """One row per window: ``top``, its (rank, key, views) entries in rank order
+    (at most n rows per window)."""
+    entry = F.struct("rank", F.col(key).alias("key"), F.col(count_col).alias("views"))
+    return ranked.groupBy("window_end").agg(F.array_sort(F.collect_list(entry)).alias("top"))
+
+
+def _lines(top: Column, before_key: str, before_views: str) -> Column:
+    return F.array_join(F.transform(top, lambda x: F.concat(
+        F.lit("NO "), x["rank"].cast("string"), F.lit(before_key), text_or_null_word(x["key"]),
+        F.lit(before_views), x["views"].cast("string"), F.lit("\n"))), "")
+
+
+def ranking_text(top: Column) -> Column:
+    """``NO {rank} ,item:{id},views:{count}`` per rank, each line ended by a
+    newline, and two more newlines at the end."""
+    return F.concat(_lines(top, " ,item:", ",views:"), F.lit("\n\n"))
+
+
+def banner_text(window_end: Column, top: Column, offset_minutes: int = 480) -> Column:
+    """A framed report, headed by the window's last millisecond in local time
+    (``yyyy-MM-dd HH:mm:ss.SSS`` at the given UTC offset)."""
+    last = format_local_millis(window_end - F.lit(1), offset_minutes, "yyyy-MM-dd HH:mm:ss.SSS", with_offset=False)
+    return F.concat(F.lit("=" * 35 + "\nwindow end: "), last, F.lit("\n"),
+                    _lines(top, ": item = ", " views = "), F.lit("=" * 31 + "\n\n"))
 
 
 def ranking_report(ranked: DataFrame, key: str = "item_id", count_col: str = "view_count") -> DataFrame:
-    """One text block per window: ``NO {rank} ,item:{id},views:{count}`` per
-    rank, each line ended by a newline, and two more newlines at the end."""
-    line = F.concat(F.lit("NO "), F.col("rank").cast("string"), F.lit(" ,item:"), text_or_null_word(key),
-                    F.lit(",views:"), F.col(count_col).cast("string"), F.lit("\n"))
-    return _join_lines(ranked, line).select("window_end", F.concat("body", F.lit("\n\n")).alias("report"))
+    """One text block per window."""
+    return ranked_lists(ranked, key, count_col).select("window_end", ranking_text(F.col("top")).alias("report"))
 
 
 def banner_report(ranked: DataFrame, key: str = "item_id", count_col: str = "view_count",
                   offset_minutes: int = 480) -> DataFrame:
-    """A framed report per window, headed by the window's last millisecond
-    in local time (``yyyy-MM-dd HH:mm:ss.SSS`` at the given UTC offset)."""
-    line = F.concat(F.lit("NO "), F.col("rank").cast("string"), F.lit(": item = "), text_or_null_word(key),
-                    F.lit(" views = "), F.col(count_col).cast("string"), F.lit("\n"))
-    body = _join_lines(ranked, line)
-    header = F.concat(F.lit("=" * 35 + "\n"), F.lit("window end: "),
-                      format_local_millis(F.col("window_end") - F.lit(1), offset_minutes,
-                                          "yyyy-MM-dd HH:mm:ss.SSS", with_offset=False),
-                      F.lit("\n"))
-    return body.select("window_end", F.concat(header, F.col("body"), F.lit("=" * 31 + "\n"), F.lit("\n")).alias("report"))
+    """One framed text block per window."""
+    return ranked_lists(ranked, key, count_col) \
+        .select("window_end", banner_text(F.col("window_end"), F.col("top"), offset_minutes).alias("report"))
 
 
 def approx_top_n_per_window(events: DataFrame, key: str, ts_ms: Column, size_ms: int, slide_ms: int,

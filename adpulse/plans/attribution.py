@@ -4,7 +4,7 @@ activation per credited click."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import local_day_of_millis
@@ -49,6 +49,28 @@ def attribute_last_click_as_of(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("click")["click_time"].alias("click_time"))
 
 
+def ad_activation_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad: logins credited to an earlier click, and exact percentiles of
+    the time from click to login.
+
+    Logins are counted per ad and minute of delay first; delays are ranked
+    within their minute, so an ad with very many logins spreads over tasks."""
+    won = A.attribute_last_click_as_of(L.valid_new_logins(parse_logins(spark, folder)), click_ingest_uncapped(spark, folder))
+    delays = won.select(F.col("click")["ad_id"].alias("ad_id"), (F.col("login_time") - F.col("click")["click_time"]).alias("delay")) \
+        .where(F.col("ad_id").isNotNull()).withColumn("minute", F.floor(F.col("delay") / 60_000)) \
+        .groupBy("ad_id", "minute", "delay").agg(F.count(F.lit(1)).alias("n"))
+    ad = Window.partitionBy("ad_id")
+    minutes = delays.groupBy("ad_id", "minute").agg(F.sum("n").alias("own")) \
+        .select("ad_id", "minute", (F.sum("own").over(ad.orderBy("minute")) - F.col("own")).alias("before"), F.sum("own").over(ad).alias("total"))
+    within = F.sum("n").over(Window.partitionBy("ad_id", "minute").orderBy("delay"))
+    ranked = delays.withColumn("within", within).join(minutes, ["ad_id", "minute"]).withColumn("upto", F.col("before") + F.col("within"))
+
+    def smallest(percent: int, name: str):
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("delay"))).alias(name)
+
+    return ranked.groupBy("ad_id").agg(F.sum("n").alias("logins"), smallest(10, "p10_ms"), smallest(50, "median_ms"), smallest(90, "p90_ms"))
+
+
 def unattributed_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Valid new logins that match no stored click (logged and skipped)."""
     valid = L.valid_new_logins(parse_logins(spark, folder))
@@ -151,6 +173,11 @@ SELECT uid, login_time, cid AS click_id_doc, ctime AS click_time FROM winners"""
 ATTRIBUTE_LAST_CLICK_AS_OF_SQL = f"""{_BASE}, {_matches_cte(as_of=True)}
 SELECT uid, login_time, cid AS click_id_doc, ctime AS click_time FROM winners"""
 
+AD_ACTIVATION_DELAYS_SQL = f"""{_BASE}, {_matches_cte(as_of=True)}
+SELECT c_ad_id AS ad_id, count(*) AS logins, quantile_disc(login_time - ctime, 0.1) AS p10_ms,
+       quantile_disc(login_time - ctime, 0.5) AS median_ms, quantile_disc(login_time - ctime, 0.9) AS p90_ms
+FROM winners WHERE c_ad_id IS NOT NULL GROUP BY c_ad_id"""
+
 UNATTRIBUTED_LOGINS_SQL = f"""{_BASE}, {_matches_cte()}
 SELECT uid, user_id, login_time FROM valid WHERE uid NOT IN (SELECT uid FROM winners)"""
 

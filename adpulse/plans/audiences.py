@@ -20,16 +20,15 @@ def _members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_audience_store(store: DataFrame, path: str) -> None:
-    """Append stored id sets (rule name, bucket, bitmap or id list, id extremes) to a table."""
+    """Append stored id sets (rule name, bucket, bitmap, id extremes) to a table."""
     append_table(store.select(*AU.STORE_COLUMNS), path)
 
 
-def read_audience_store(spark: SparkSession, path: str, rule_names: DataFrame | None = None) -> DataFrame:
-    """Read stored id sets, optionally only those of the given rule names."""
+def read_audience_store(spark: SparkSession, path: str, rule_names: list[str] | None = None) -> DataFrame:
+    """Read stored id sets, optionally only those of the named rules (a filter
+    that reaches the scan)."""
     store = spark.read.parquet(path)
-    if rule_names is not None:
-        store = store.join(rule_names.select("rule_name").distinct(), "rule_name", "left_semi")
-    return store
+    return store if rule_names is None else store.where(F.col("rule_name").isin(rule_names))
 
 
 def audience_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,10 +56,9 @@ def audience_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Append the built sets to an empty table, read them back by rule name
     and unpack every member."""
     path = fresh_dir(spark, "audience-table")
-    store = AU.build_store(_members(spark, folder))
-    write_audience_store(store, path)
-    names = _members(spark, folder).where(F.col("user_id").isNotNull()).select("rule_name")
-    return AU.unpack_store(read_audience_store(spark, path, rule_names=names))
+    write_audience_store(AU.build_store(_members(spark, folder)), path)
+    names = [r["rule_name"] for r in read_audience_store(spark, path).select("rule_name").distinct().collect()]
+    return AU.unpack_store(read_audience_store(spark, path, names))
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

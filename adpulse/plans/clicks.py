@@ -64,6 +64,18 @@ def click_ingest_uncapped(spark: SparkSession, folder: str) -> DataFrame:
     return C.upsert_by_key(click_store(spark, folder), click_documents(spark, folder))
 
 
+def click_store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each click id of the topic or the store, and whether the store lacks it
+    (``missing``), has other values (``outdated``), has it alone (``store_only``)
+    or agrees (``same``). The formatted time is not compared."""
+    values = F.struct(*[c for c in C.CLICK_COLUMNS if c != "id"])
+    stored = click_store(spark, folder).select("id", values.alias("stored"))
+    sent = click_documents(spark, folder).select("id", values.alias("sent"))
+    status = F.when(F.col("stored").isNull(), "missing").when(F.col("sent").isNull(), "store_only") \
+        .when(F.col("stored").eqNullSafe(F.col("sent")), "same").otherwise("outdated")
+    return stored.join(sent, "id", "full").select("id", status.alias("status"))
+
+
 def ad_daily_click_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per ad and local day: clicks, clicks passing the cap, distinct devices."""
     clicks = parse_ad_clicks(spark, folder)
@@ -173,6 +185,11 @@ CLICK_CAP_SQL = f"""WITH {PARSED_CLICKS_CTE}, {CAPPED_CTE}
 SELECT id, platform, click_id, click_time, ios_device_id, imei, oaid, android_id, ad_id, ad_name, local_day
 FROM ranked WHERE ordinal <= 5"""
 
+CLICK_STORE_AUDIT_SQL = f"""WITH {PARSED_CLICKS_CTE}, {DOCS_CTE}
+SELECT id, CASE WHEN s.id IS NULL THEN 'missing' WHEN d.id IS NULL THEN 'store_only'
+  WHEN {' AND '.join(f's.{c} IS NOT DISTINCT FROM d.{c}' for c in C.CLICK_COLUMNS)} THEN 'same' ELSE 'outdated' END AS status
+FROM adclick_docs s FULL JOIN docs d USING (id)"""
+
 CLICK_CAP_EXEMPT_BLANK_SQL = f"""WITH {PARSED_CLICKS_CTE}, {CAPPED_CTE}
 SELECT id, platform, click_id, click_time, ios_device_id, ad_name, local_day FROM ranked
 WHERE ordinal <= 5 AND NOT (ios_device_id IS NULL OR regexp_full_match(ios_device_id, '{BLANK_RE}'))

@@ -103,6 +103,21 @@ def hot_items_approx_top5_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return W.approx_top_n_per_window(_page_view_events(spark, folder), "item_id", F.col("ts_ms"), HOUR, 5 * MINUTE)
 
 
+def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per item: distinct users who view it, put it in the cart and buy it, and
+    how many buy at or after their first view."""
+    def when(kind: str, of) -> F.Column:
+        return of(F.when(F.col("behavior") == kind, F.col("ts_s")))
+
+    events = B.behavior_events(read_table(spark, folder, "behavior_msgs")).where(F.col("behavior").isin("pv", "cart", "buy"))
+    users = events.groupBy("item_id", "user_id").agg(
+        when("pv", F.min).alias("viewed"), when("cart", F.min).alias("carted"), when("buy", F.max).alias("bought"))
+    counted = users.groupBy("item_id").agg(
+        F.count("viewed").alias("viewers"), F.count("carted").alias("cart_users"), F.count("bought").alias("buyers"),
+        F.count_if(F.col("bought") >= F.col("viewed")).alias("buyers_after_view"))
+    return counted.withColumn("conversion", F.when(F.col("viewers") > 0, F.col("buyers_after_view") / F.col("viewers")))
+
+
 def behavior_counts_by_type_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per exact behaviour and local day (UTC+08:00)."""
     events = read_behavior_events(spark, folder)
@@ -203,6 +218,19 @@ SELECT window_end,
 FROM ranked GROUP BY window_end
 """
 
+ITEM_PURCHASE_FUNNEL_SQL = BEHAVIOR_EVENTS_SQL + """,
+good AS (SELECT * FROM classified WHERE reason IS NULL),
+views AS (SELECT item_id, user_id, min(ts_s) AS viewed FROM good WHERE behavior = 'pv' GROUP BY ALL),
+later AS (SELECT g.item_id, count(DISTINCT g.user_id) AS n FROM good g JOIN views v USING (item_id, user_id)
+          WHERE behavior = 'buy' AND ts_s >= viewed GROUP BY ALL),
+counts AS (
+  SELECT item_id, count(DISTINCT user_id) FILTER (behavior = 'pv') AS viewers,
+         count(DISTINCT user_id) FILTER (behavior = 'cart') AS cart_users, count(DISTINCT user_id) FILTER (behavior = 'buy') AS buyers
+  FROM good WHERE behavior IN ('pv', 'cart', 'buy') GROUP BY item_id)
+SELECT item_id, viewers, cart_users, buyers, coalesce(n, 0) AS buyers_after_view,
+       CASE WHEN viewers > 0 THEN coalesce(n, 0) / viewers END AS conversion
+FROM counts LEFT JOIN later USING (item_id)"""
+
 BEHAVIOR_COUNTS_BY_TYPE_DAILY_SQL = BEHAVIOR_EVENTS_SQL + """
 SELECT behavior, CAST(DATE '1970-01-01' + CAST(floor((ts_s + 28800) / 86400) AS INTEGER) AS DATE) AS local_day,
        count(*) AS events, count(DISTINCT user_id) AS users

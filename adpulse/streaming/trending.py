@@ -20,11 +20,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import behavior as B
 from adpulse.operators.rows import rows_where
-from adpulse.operators.windows import window_ends
+from adpulse.operators.windows import banner_text, ranking_text, window_ends
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 from adpulse.streaming.common import start
 
-# Event times Spark's timestamps can hold (epoch seconds); others are skipped.
+# Event times Spark's timestamps can hold (epoch seconds); others are quarantined.
 MAX_ABS_SECONDS = 9_000_000_000_000
 
 
@@ -38,16 +38,28 @@ def _interval(ms: int) -> str:
 DEFAULT_MAX_AHEAD = "1 day"
 
 
-def behavior_events_with_time(stream: DataFrame, max_ahead: str | None = DEFAULT_MAX_AHEAD) -> DataFrame:
-    """Good behaviour events of a stream with ``event_time`` as a timestamp."""
+def _timed_events(stream: DataFrame, max_ahead: str) -> DataFrame:
+    """Good behaviour events with ``event_time`` as a timestamp, and whether it is ``usable``."""
     parsed = rows_where(B.parsed_envelopes(stream, carry=["timestamp"]), F.col("reason").isNull(),
                         [*RECORD_KEY, "timestamp", "item_id", "category_id", "behavior", "ts_s"])
     ts = F.col("ts_s")
-    events = parsed.select("*", F.when(F.abs(ts) < MAX_ABS_SECONDS, F.timestamp_seconds(ts)).alias("event_time")) \
-        .where(F.col("event_time").isNotNull())
-    if max_ahead:
-        events = events.where(F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_ahead}"))
-    return events.drop("timestamp")
+    timed = parsed.withColumn("event_time", F.when(F.abs(ts) < MAX_ABS_SECONDS, F.timestamp_seconds(ts)))
+    near = F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_ahead}")
+    return timed.withColumn("usable", F.coalesce(near, F.lit(False)))
+
+
+def behavior_events_with_time(stream: DataFrame, max_ahead: str = DEFAULT_MAX_AHEAD) -> DataFrame:
+    """The events that rankings count."""
+    return _timed_events(stream, max_ahead).where("usable").drop("timestamp", "usable")
+
+
+def start_future_quarantine(stream: DataFrame, out_path: str, checkpoint: str, max_ahead: str = DEFAULT_MAX_AHEAD,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Append the events that rankings leave out for their time: ``record_id,
+    item_id, behavior, ts_s, timestamp``. Run it beside the ranking job."""
+    odd = _timed_events(stream, max_ahead).where("not usable") \
+        .select(record_id().alias("record_id"), "item_id", "behavior", "ts_s", "timestamp")
+    return start(odd.writeStream.format("parquet").option("path", out_path).outputMode("append"), checkpoint, trigger)
 
 
 def counted_views(stream: DataFrame, size_ms: int, slide_ms: int, delay_ms: int, key: str = "item_id",
@@ -74,8 +86,9 @@ def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_m
     return views.groupBy("window", key).agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: int = 64) -> DataFrame:
-    """Rank each closed window's counts (count desc, key asc) and keep 1..n.
+def rankings_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: int = 64) -> DataFrame:
+    """Rank each closed window's counts (count desc, key asc): ``window_end``
+    and ``top``, the (rank, key, views) entries 1..n.
 
     Two more aggregations, each emitted when the window closes: the top ``n``
     per (window, hash bucket of the key), then the top ``n`` of those per
@@ -86,10 +99,13 @@ def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: i
         .agg(F.slice(F.sort_array(F.collect_list(packed)), 1, n).alias("top"))
     candidates = per_bucket.select("window", F.explode("top").alias("t"))
     ranked = candidates.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("t")), 1, n).alias("top"))
-    return ranked.select(F.unix_millis(F.col("window.end")).alias("window_end"),
-                         F.posexplode("top").alias("pos", "t")) \
-        .select("window_end", (F.col("pos") + 1).cast("int").alias("rank"), F.col("t.k").alias(key),
-                (-F.col("t.neg")).alias("view_count"))
+    return ranked.select(F.unix_millis(F.col("window.end")).alias("window_end"), F.transform("top", lambda t, i: F.struct(
+        (i + 1).cast("int").alias("rank"), t["k"].alias("key"), (-t["neg"]).alias("views"))).alias("top"))
+
+
+def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id") -> DataFrame:
+    """The rankings with one row per window and rank."""
+    return rankings_stream(counts, n, key).select("window_end", F.inline("top").alias("rank", key, "view_count"))
 
 
 def start_window_counts(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000,
@@ -111,6 +127,18 @@ def start_hot_items(stream: DataFrame, out_path: str, checkpoint: str, size_ms:
                  checkpoint, trigger)
 
 
+def start_reports(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int, slide_ms: int,
+                  delay_ms: int, n: int = 5, watermark_all_behaviour: bool = False, banner: bool = False,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Append one text report per closed window: ``window_end, report``."""
+    counts = window_counts_stream(stream, size_ms, slide_ms, delay_ms, watermark_all_behaviour=watermark_all_behaviour)
+    top = F.col("top")
+    text = banner_text(F.col("window_end"), top) if banner else ranking_text(top)
+    reports = rankings_stream(counts, n).select("window_end", text.alias("report"))
+    return start(reports.writeStream.format("parquet").option("path", out_path).outputMode("append"),
+                 checkpoint, trigger)
+
+
 def start_counted_views(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000, slide_ms: int = 3_000,
                         delay_ms: int = 2_000, trigger: dict | None = None) -> StreamingQuery:
     """Append one row for each page view and closed window that counts it:

@@ -302,13 +302,12 @@ def test_command_line_lists_the_jobs():
     assert "window_counts" not in jobs and "top_n" not in jobs
 
 
-def test_audience_store_mixes_bitmaps_and_id_lists(spark):
+def test_audience_store_holds_dense_and_sparse_sets_in_plain_columns(spark):
     dense = [("r", u) for u in range(1, 2001)]
     sparse = [("r", u * 10_000_019) for u in range(1, 50)] + [("s", 5), ("s", 5)]
     members = spark.createDataFrame(dense + sparse, "rule_name string, user_id long")
     store = AU.build_store(members)
-    kinds = {(r.rule_name, r.bucket): (r.bitmap is not None, r.ids is not None) for r in store.collect()}
-    assert kinds[("r", 1)] == (True, False) and kinds[("s", 1)] == (False, True)
+    assert [t for _, t in store.dtypes] == ["string", "bigint", "binary", "bigint", "bigint"]
     doubled = store.unionByName(store)
     want = sorted(set(dense + sparse))
     assert sorted((r.rule_name, r.user_id) for r in AU.unpack_store(doubled).collect()) == want

@@ -14,12 +14,12 @@ JOBS = {
     trending: ["read_behavior_events", "behavior_bad_lines", "page_views", "replay_behavior_file",
                "item_window_counts", "hot_items_top5_10s", "hot_items_top5_30s", "hot_items_top5_hourly",
                "hot_categories_top5_hourly", "hot_items_report", "hot_items_banner_report",
-               "behavior_counts_by_type_daily"],
+               "item_purchase_funnel", "behavior_counts_by_type_daily"],
     clicks: ["parse_ad_clicks", "bad_json_messages", "click_documents", "click_rejects", "click_cap",
              "click_cap_exempt_blank", "click_blacklist", "click_ingest_capped", "click_ingest_uncapped",
-             "ad_daily_click_summary"],
+             "click_store_audit", "ad_daily_click_summary"],
     attribution: ["parse_logins", "invalid_logins", "valid_new_logins", "attribute_last_click",
-                  "attribute_last_click_as_of", "unattributed_logins", "activation_rejects",
+                  "attribute_last_click_as_of", "ad_activation_delays", "unattributed_logins", "activation_rejects",
                   "activation_documents", "new_user_attribution", "activations_by_ad_daily",
                   "ad_conversion_funnel"],
     sensors: ["parse_sensor_readings", "sensor_bad_lines", "route_by_threshold", "select_high_readings",

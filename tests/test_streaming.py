@@ -139,3 +139,33 @@ def test_live_attribution_keeps_the_first_result(spark, tmp_path):
     write_trigger(spark, stage, 1, [("l", 0, 0, 0, login("early")), ("l", 0, 1, 9, login("late"))])
     run_to_end(SA.start_attribution(spark, stream_of(spark, stage), store, acts, ckpt))
     assert [(r.doc_id, r.uid) for r in SA.read_activations(spark, acts).collect()] == [("activeUser_t_0_0_1_c0", "l_0_1_late")]
+
+
+def test_rejects_of_live_jobs_are_kept_once(spark, tmp_path):
+    """Made-up payloads: cut-off JSON, clicks without platform or time, blank device ids."""
+    from adpulse.operators.clicks import unusable_clicks
+    from adpulse.operators.logins import unusable_logins
+    stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
+    first = [("t", 0, 0, 0, None), ("t", 0, 1, 1, '{"platform":1'), ("t", 0, 2, 2, '{"clickTime":5}'), ("t", 0, 3, 3, _click(1))]
+    write_trigger(spark, stage, 0, first)
+    write_trigger(spark, stage, 1, [*first, ("t", 0, 4, 4, '{"platform":1,"clickTime":"x"}')])
+    run_to_end(SI.start_rejects(unusable_clicks(stream_of(spark, stage)), out, ckpt))
+    got = {r.record_id: r.reason for r in SI.read_appended(spark, out).collect()}
+    assert got == {"t_0_0": "null_payload", "t_0_1": "not_json", "t_0_2": "null_platform", "t_0_4": "null_click_time"}
+    assert SI.read_appended(spark, out).count() == 4
+    logins = spark.createDataFrame([("l", 0, i, T0, v) for i, v in enumerate([b'{"imei":" "}', b'{"imei":"x"}', b"[]"])], ENVELOPE_SCHEMA)
+    assert {r.record_id: r.reason for r in unusable_logins(logins).collect()} == {"l_0_0": "no_device_id", "l_0_2": "not_json"}
+
+
+def test_reports_are_written_as_windows_close(spark, tmp_path):
+    """An event stamped years ahead closes no window and goes to the quarantine."""
+    stage, out, ckpt, future, future_ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt", "future", "future-ckpt"))
+    base = 1748739600
+    write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base + 1}"), ("b", 0, 1, 0, f"1,9,1,pv,{base + 10 ** 9}")])
+    write_trigger(spark, stage, 1, [("b", 0, 2, 2, f"1,7,1,pv,{base + 2}"), ("b", 0, 3, 3, f"2,8,1,pv,{base + 3}")])
+    write_trigger(spark, stage, 2, [("b", 0, 4, 60, f"1,8,1,cart,{base + 60}")])
+    run_to_end(ST.start_reports(stream_of(spark, stage), out, ckpt, 30_000, 30_000, 0, watermark_all_behaviour=True))
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == \
+        [((base + 30) * 1000, "NO 1 ,item:7,views:2\nNO 2 ,item:8,views:1\n\n\n")]
+    run_to_end(ST.start_future_quarantine(stream_of(spark, stage), future, future_ckpt))
+    assert [r.record_id for r in SI.read_appended(spark, future).collect()] == ["b_0_1"]
