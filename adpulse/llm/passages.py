@@ -17,8 +17,9 @@ go. The first documents with each context of a shared key are compared window
 by window. Context and window digests have 128 bits.
 
 A null text has no words and a null id is smaller than all others. Rows with
-equal ids must have equal texts and lose the same words. Texts shorter than a
-window stay whole, and an empty table gives an empty result.
+equal ids do not count as earlier than one another; a text is found again by
+its id and hash. Texts shorter than a window stay whole, and an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -142,7 +143,7 @@ def _joined(rows: list, texts: list[np.ndarray]) -> tuple[list, np.ndarray, np.n
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, starts, names in _chunks(batches):
+    for rows, starts, names in _chunks(batches, "digest"):
         place, _ = anchors(names)
         first = np.arange(len(place))
         text = np.searchsorted(starts, first, side="right") - 1
@@ -151,24 +152,25 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low = np.flatnonzero(new)
         count = np.add.reduceat(inside, low) if len(low) else low
         at, digests = place[low], Digests(names)
-        doc = np.array([r[0] for r in rows], np.int64)[text[low]]
+        doc, digest = np.array(rows, np.int64)[text[low]].T
         yield pa.RecordBatch.from_arrays(
-            [pa.array(doc), pa.array(digests.of(at - MARGIN, at + MARGIN + ROUNDS[-1], 0)),
+            [pa.array(doc), pa.array(digest), pa.array(digests.of(at - MARGIN, at + MARGIN + ROUNDS[-1], 0)),
              pa.array(digests.of(low, low + count + WINDOW - 1, 1) ^ count), pa.array((low - starts[text[low]]).astype(np.int32)),
-             pa.array(count.astype(np.int32))], ["doc", "key", "context", "first", "count"])
+             pa.array(count.astype(np.int32))], ["doc", "digest", "key", "context", "first", "count"])
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, starts, names in _chunks(batches, "stretches"):
+    for rows, starts, names in _chunks(batches, "digest", "stretches"):
         digests = Digests(names)
-        text = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
-        first, count = (np.array([s[c] for r in rows for s in r[1]], np.int64) for c in ("first", "count"))
+        text = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
+        first, count = (np.array([s[c] for r in rows for s in r[2]], np.int64) for c in ("first", "count"))
         at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
         text = np.repeat(text, count)
         start = starts[text] + at
+        doc, digest = np.array([r[:2] for r in rows], np.int64)[text].T
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.array([r[0] for r in rows], np.int64)[text]), pa.array(at.astype(np.int32)),
-             pa.array(digests.of(start, start + WINDOW, 0)), pa.array(digests.of(start, start + WINDOW, 1))], ["doc", "first", "h1", "h2"])
+            [pa.array(doc), pa.array(digest), pa.array(at.astype(np.int32)),
+             pa.array(digests.of(start, start + WINDOW, 0)), pa.array(digests.of(start, start + WINDOW, 1))], ["doc", "digest", "first", "h1", "h2"])
 
 
 def _saved(frame: DataFrame, name: str) -> DataFrame:
@@ -178,24 +180,25 @@ def _saved(frame: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """Per document that loses words: ``doc`` and its ``stretches`` of
+    """Per text that loses words: ``doc``, ``digest`` and its ``stretches`` of
     (``first`` window, ``count``) that an earlier document has."""
-    texts = docs.select(doc_key(docs).alias("doc"), F.col("text").cast("binary").alias("text"))
-    found = _saved(texts.mapInArrow(_anchor_rows, "doc long, key long, context long, first int, count int"), "anchors")
+    text = F.col("text").cast("binary")
+    texts = docs.select(doc_key(docs).alias("doc"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    found = _saved(texts.mapInArrow(_anchor_rows, "doc long, digest long, key long, context long, first int, count int"), "anchors")
     shared = found.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key")
     found = _saved(found.join(shared, "key"), "shared-anchors")
     contexts = found.groupBy("key", "context").agg(F.min("doc").alias("earliest"))
     several = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts"))
     known = found.join(contexts, ["key", "context"])
-    repeated = known.where("doc > earliest").select("doc", "first", "count")
+    repeated = known.where("doc > earliest").select("doc", "digest", "first", "count")
 
     stretch = F.struct("first", "count")
     unclear = known.where("doc = earliest").join(several.where("contexts > 1"), "key") \
-        .groupBy("doc").agg(F.collect_set(stretch).alias("stretches"))
-    windows = _saved(texts.join(unclear, "doc").mapInArrow(_window_rows, "doc long, first int, h1 long, h2 long"), "windows")
+        .groupBy("doc", "digest").agg(F.collect_set(stretch).alias("stretches"))
+    windows = _saved(texts.join(unclear, ["doc", "digest"]).mapInArrow(_window_rows, "doc long, digest long, first int, h1 long, h2 long"), "windows")
     earliest = windows.groupBy("h1", "h2").agg(F.min("doc").alias("earliest"), F.max("doc").alias("latest")).where("earliest < latest")
-    later = windows.join(earliest, ["h1", "h2"]).where("doc > earliest").select("doc", "first", F.lit(1).alias("count"))
-    return repeated.unionByName(later).groupBy("doc").agg(F.collect_set(stretch).alias("stretches"))
+    later = windows.join(earliest, ["h1", "h2"]).where("doc > earliest").select("doc", "digest", "first", F.lit(1).alias("count"))
+    return repeated.unionByName(later).groupBy("doc", "digest").agg(F.collect_set(stretch).alias("stretches"))
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +223,9 @@ def dedup_passages(docs: DataFrame) -> DataFrame:
     """Each document as ``row`` (without its text), with ``kept_text`` (the
     kept words joined by one space), ``n_words`` and ``n_removed``."""
     others = [c for c in docs.columns if c != "text"]
-    rows = docs.select(F.struct(*[docs[c] for c in others]).alias("row"), doc_key(docs).alias("doc"), F.col("text").cast("binary").alias("text")) \
-        .join(repeated_windows(docs), "doc", "left").select("row", "text", "stretches")
+    text = F.col("text").cast("binary")
+    rows = docs.select(F.struct(*[docs[c] for c in others]).alias("row"), doc_key(docs).alias("doc"), F.xxhash64(text).alias("digest"), text.alias("text")) \
+        .join(repeated_windows(docs), ["doc", "digest"], "left").select("row", "text", "stretches")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_keep, f"row {kind}, kept binary, n_words long, n_removed long") \
         .select("row", F.col("kept").cast("string").alias("kept_text"), "n_words", "n_removed")

@@ -91,45 +91,39 @@ def linked_pairs(prints: np.ndarray, max_bits: int = MAX_BITS) -> Iterator[tuple
     levels = _levels(prints)
     zero = np.zeros(1, np.int64)
     todo = [(len(levels) - 1, zero, zero, zero, np.zeros(1, np.uint64))]
-    step = np.arange(FAN_OUT)
+    step, size = np.arange(FAN_OUT), max(1, BLOCK // FAN_OUT ** 2)
     while todo:
         level, left, right, differences, seen = todo.pop()
         if level == 0:
             yield left, right
             continue
+        if len(left) > size:
+            todo.append((level, left[size:], right[size:], differences[size:], seen[size:]))
+            left, right = left[:size], right[:size]
         mask, pattern = levels[level - 1]
-        size = max(1, BLOCK // FAN_OUT ** 2)
-        for at in range(0, len(left), size):
-            part = slice(at, at + size)
-            shape = (len(left[part]), FAN_OUT, FAN_OUT)
-            a = np.broadcast_to((left[part, None] * FAN_OUT + step)[:, :, None], shape)
-            b = np.broadcast_to((right[part, None] * FAN_OUT + step)[:, None, :], shape)
-            real = (b < len(mask)) & ((a <= b) if level > 1 else (a < b))
-            parent = np.nonzero(real)[0] + at
-            a, b = a[real], b[real]
-            shared = mask[a] & mask[b]
-            so_far = differences[parent] + np.bitwise_count((pattern[a] ^ pattern[b]) & shared & ~seen[parent])
-            near = so_far <= max_bits
-            if near.any():
-                todo.append((level - 1, a[near], b[near], so_far[near], shared[near]))
+        shape = (len(left), FAN_OUT, FAN_OUT)
+        a = np.broadcast_to((left[:, None] * FAN_OUT + step)[:, :, None], shape)
+        b = np.broadcast_to((right[:, None] * FAN_OUT + step)[:, None, :], shape)
+        real = (b < len(mask)) & ((a <= b) if level > 1 else (a < b))
+        parent = np.nonzero(real)[0]
+        a, b = a[real], b[real]
+        shared = mask[a] & mask[b]
+        so_far = differences[parent] + np.bitwise_count((pattern[a] ^ pattern[b]) & shared & ~seen[parent])
+        near = so_far <= max_bits
+        if near.any():
+            todo.append((level - 1, a[near], b[near], so_far[near], shared[near]))
 
 
 def forest(prints: np.ndarray) -> np.ndarray:
     """For each Gray-sorted fingerprint the first one it is linked to, over
     any number of links."""
     root = np.arange(len(prints))
-    pairs = list(linked_pairs(prints))
-    if pairs:
-        left, right = (np.concatenate(x) for x in zip(*pairs))
-        while True:
-            low = np.minimum(root[left], root[right])
-            new = root.copy()
-            np.minimum.at(new, root[left], low)
-            np.minimum.at(new, root[right], low)
-            new = new[new]
-            if (new == root).all():
-                break
-            root = new
+    for left, right in linked_pairs(prints):
+        while (root[left] != root[right]).any():
+            a, b = root[left], root[right]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root[root] != root).any():
+                root = root[root]
     return root
 
 

@@ -194,6 +194,15 @@ def test_null_ids_and_repeated_rows(spark):
     assert decontamination.contamination(rows, rows.select(F.col("doc_id").alias("item_id"), "text")).where("n_hit > 0").count() == 4
 
 
+def test_one_id_with_several_texts(spark):
+    """Each text of a repeated id loses its own repeated words and no others."""
+    passage, other = (" ".join(f"{c}{k}" for k in range(60)) for c in "pq")
+    texts = [(1, passage), (2, "before " + passage), (2, other), (2, "short"), (3, other + " after"), (3, "x " * 10 + passage)]
+    got = passages.dedup_passages(spark.createDataFrame(texts, "doc_id long, text string")).select("row.doc_id", "kept_text").collect()
+    want = [(1, passage), (2, "before"), (2, other), (2, "short"), (3, "after"), (3, " ".join("x" * 10))]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_digest_of_kept_text_is_plain_sha256(docs):
     row = passages.dedup_passages(docs).select("kept_text", F.sha2("kept_text", 256).alias("h")).first()
     assert row.h == hashlib.sha256(row.kept_text.encode()).hexdigest()
