@@ -203,6 +203,17 @@ def test_stored_rules_against_direct_evaluation(spark):
     assert len(out) == 15
 
 
+def test_stored_rules_overflow_gives_null_in_every_pass(spark, monkeypatch):
+    monkeypatch.setattr(R, "RULES_PER_PASS", 2)
+    readings = spark.createDataFrame([("r1", "s", 1_547_718_199_000, 1.0), ("r2", "s", 2, 1.0)],
+                                     "record_id string, id string, ts long, temperature double")
+    texts = ["ts * 1000000000", "ts * 1000000000 + 5 > 0", "ts + 1", "ts div 2", "coalesce(ts / 0, 7)"]
+    usable, _ = R.split_usable(spark, [R.Rule(k, "r", x) for k, x in enumerate(texts)], readings.drop("record_id").schema)
+    out = {(r.record_id, r.rule_id): r.result for r in R.apply_rules(spark, readings, usable, keep=["record_id"]).collect()}
+    assert [out["r1", k] for k in range(5)] == [None, None, "1547718199001", "773859099500", "7.0"]
+    assert [out["r2", k] for k in range(5)] == ["2000000000", "true", "3", "1", "7.0"]
+
+
 def test_identity_clusters_against_union_find(spark):
     rows = [("i1", "", "o1", None), ("", "m1", "o1", ""), ("", "m1", "", "a1"), ("i9", "", "", ""),
             ("", "", "o7", "a7"), ("\t", " ", "", "a7"), ("", "m2", "", "")]
