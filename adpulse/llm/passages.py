@@ -17,8 +17,8 @@ go. The first documents with each context of a shared key are compared window
 by window. Context and window digests have 128 bits.
 
 A null text has no words and a null id is smaller than all others. Rows with
-equal ids do not count as earlier than one another; a text is found again by
-its id and hash. Texts shorter than a window stay whole, and an empty table
+equal ids do not count as earlier than one another; their texts are told apart
+by hash. Texts shorter than a window stay whole, and an empty table
 gives an empty result.
 """
 
@@ -179,11 +179,22 @@ def _saved(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``row`` (the document without its text), ``doc``, ``digest`` and ``text``.
+    Only ids that repeat need their texts' hashes; a constant elsewhere keeps
+    the tables of anchors small."""
+    key, text = doc_key(docs), F.col("text").cast("binary")
+    repeated = _saved(docs.groupBy(key.alias("repeated")).count().where("count > 1").select("repeated"), "repeated-ids")
+    others = F.struct(*[docs[c] for c in docs.columns if c != "text"])
+    return docs.select(others.alias("row"), key.alias("doc"), text.alias("text")) \
+        .join(repeated, F.col("doc") == F.col("repeated"), "left") \
+        .select("row", "doc", F.when(F.col("repeated").isNotNull(), F.xxhash64("text")).otherwise(0).alias("digest"), "text")
+
+
+def repeated_windows(texts: DataFrame) -> DataFrame:
     """Per text that loses words: ``doc``, ``digest`` and its ``stretches`` of
     (``first`` window, ``count``) that an earlier document has."""
-    text = F.col("text").cast("binary")
-    texts = docs.select(doc_key(docs).alias("doc"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    texts = texts.select("doc", "digest", "text")
     found = _saved(texts.mapInArrow(_anchor_rows, "doc long, digest long, key long, context long, first int, count int"), "anchors")
     shared = found.groupBy("key").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high").select("key")
     found = _saved(found.join(shared, "key"), "shared-anchors")
@@ -222,10 +233,8 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def dedup_passages(docs: DataFrame) -> DataFrame:
     """Each document as ``row`` (without its text), with ``kept_text`` (the
     kept words joined by one space), ``n_words`` and ``n_removed``."""
-    others = [c for c in docs.columns if c != "text"]
-    text = F.col("text").cast("binary")
-    rows = docs.select(F.struct(*[docs[c] for c in others]).alias("row"), doc_key(docs).alias("doc"), F.xxhash64(text).alias("digest"), text.alias("text")) \
-        .join(repeated_windows(docs), ["doc", "digest"], "left").select("row", "text", "stretches")
+    texts = _with_key(docs)
+    rows = texts.join(repeated_windows(texts), ["doc", "digest"], "left").select("row", "text", "stretches")
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_keep, f"row {kind}, kept binary, n_words long, n_removed long") \
         .select("row", F.col("kept").cast("string").alias("kept_text"), "n_words", "n_removed")
