@@ -9,6 +9,7 @@ from adpulse.functions.text import json_int, json_long, text_or_null_word
 from adpulse.functions.time import DEFAULT_OFFSET_MINUTES, format_local_millis
 from adpulse.operators.json_messages import parse_objects, unusable_messages
 from adpulse.operators.rows import check_on_error, fail_if
+from adpulse.sources.messages import distinct_records
 
 # Wire names of the click JSON, in their documented order.
 CLICK_WIRE_FIELDS = ["id", "platform", "clickId", "clickTime", "iosDeviceid", "imei", "oaid",
@@ -28,10 +29,10 @@ def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None =
     gets a new id and replays of one record keep theirs.
     """
     carry = carry or []
-    objs = parse_objects(msgs, CLICK_WIRE_FIELDS, dedup=dedup, carry=carry, on_error=on_error)
+    objs = parse_objects(msgs, CLICK_WIRE_FIELDS, carry=carry, on_error=on_error)
     j = F.col("j")
     platform = json_int(j["platform"])
-    return objs.select(
+    clicks = objs.select(
         F.concat_ws("_", F.col("record_id"), text_or_null_word(platform), text_or_null_word(j["clickId"])).alias("id"),
         platform.alias("platform"),
         j["clickId"].alias("click_id"),
@@ -44,6 +45,7 @@ def parse_clicks(msgs: DataFrame, dedup: bool = True, carry: list[str] | None =
         j["adName"].alias("ad_name"),
         *carry,
     )
+    return distinct_records(clicks) if dedup else clicks
 
 
 def document_problem(platform="platform", click_time="click_time") -> F.Column:

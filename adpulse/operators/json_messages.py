@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from adpulse.functions.text import decode_utf8
 from adpulse.operators.rows import check_on_error, fail_if, rows_where
-from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
+from adpulse.sources.messages import distinct_records, record_id
 
 
 def text_schema(fields: list[str]) -> T.StructType:
@@ -48,30 +48,16 @@ def _with_object(recs: DataFrame, fields: list[str]) -> DataFrame:
         .withColumn("j", F.struct(*[_as_sent(F.col("payload"), f, F.col("j")[f]).alias(f) for f in fields]))
 
 
-def decoded_records(msgs: DataFrame, dedup: bool = True) -> DataFrame:
-    """Distinct records with ``record_id``, ``topic``, ``payload`` and ``problem``.
-
-    ``dedup=False`` is for streams whose repeats were already dropped."""
-    recs = msgs.select(*RECORD_KEY, "value")
-    if dedup:
-        recs = distinct_records(recs)
-    payload = decode_utf8("value")
-    return recs.select(record_id().alias("record_id"), "topic", payload.alias("payload")) \
-        .withColumn("problem", json_problem(F.col("payload")))
-
-
-def parse_objects(msgs: DataFrame, fields: list[str], dedup: bool = True, carry: list[str] | None = None,
+def parse_objects(msgs: DataFrame, fields: list[str], carry: list[str] | None = None,
                   on_error: str = "reject") -> DataFrame:
-    """Good records with each wire field as a text column ``j.<field>``;
+    """Good deliveries with each wire field as a text column ``j.<field>``;
     ``carry`` names envelope columns to keep (for ordering in streams).
+    Repeats are left in: callers drop them from the fields they keep.
     ``on_error="fail"`` stops the job at the first bad payload instead of
     leaving it to ``bad_messages``."""
     check_on_error(on_error)
     carry = carry or []
-    recs = msgs.select(*RECORD_KEY, "value", *[c for c in carry if c not in RECORD_KEY])
-    if dedup:
-        recs = distinct_records(recs)
-    recs = recs.select(record_id().alias("record_id"), decode_utf8("value").alias("payload"), *carry)
+    recs = msgs.select(record_id().alias("record_id"), decode_utf8("value").alias("payload"), *carry)
     if on_error == "fail":
         recs = fail_if(recs, json_problem(F.col("payload")), F.col("record_id"))
     # The JSON is parsed inside a generator, so filters on the parsed fields
@@ -92,7 +78,7 @@ def bad_messages(*tables: DataFrame) -> DataFrame:
     """Records whose payload is null or not a JSON object, with the reason."""
     out = None
     for t in tables:
-        bad = decoded_records(t).where(F.col("problem").isNotNull()) \
-            .select("record_id", "topic", "payload", F.col("problem").alias("reason"))
+        recs = t.select(record_id().alias("record_id"), "topic", decode_utf8("value").alias("payload"))
+        bad = distinct_records(recs.withColumn("reason", json_problem(F.col("payload"))).where(F.col("reason").isNotNull()))
         out = bad if out is None else out.unionByName(bad)
     return out

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.text import is_blank, json_int, json_long, text_or_null_word
 from adpulse.operators.devices import has_device_id
 from adpulse.operators.json_messages import parse_objects, unusable_messages
+from adpulse.sources.messages import distinct_records
 
 # Wire names of the login JSON, in their documented order.
 LOGIN_WIRE_FIELDS = ["id", "platform", "loginTime", "isNew", "iosDeviceid", "imei", "oaid", "androidId",
@@ -23,8 +24,8 @@ def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject")
     replays and unique per record. ``user_id`` is the message's id as text.
     """
     j = F.col("j")
-    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, dedup=dedup, on_error=on_error)
-    return objs.select(
+    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, on_error=on_error)
+    logins = objs.select(
         F.concat_ws("_", F.col("record_id"), text_or_null_word(j["id"])).alias("uid"),
         j["id"].alias("user_id"),
         json_int(j["platform"]).alias("platform"),
@@ -37,6 +38,7 @@ def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject")
         j["adId"].alias("ad_id"),
         j["adName"].alias("ad_name"),
     )
+    return distinct_records(logins) if dedup else logins
 
 
 def unusable_logins(msgs: DataFrame) -> DataFrame:

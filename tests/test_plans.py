@@ -49,6 +49,12 @@ def test_redelivered_copies_dropped_with_hash_aggregation(plans):
     assert "HashAggregate" in plans["hot_items_top5_10s"]
 
 
+def test_payloads_are_parsed_before_any_shuffle(plans):
+    for name in ("click_ingest_capped", "new_user_attribution", "ad_daily_click_summary"):
+        shuffles = [line for line in plans[name].splitlines() if "hashpartitioning" in line]
+        assert shuffles and not any("offset#" in line for line in shuffles), name
+
+
 def test_scans_read_only_needed_columns(spark):
     text = plan_text(trending.hot_items_top5_hourly(spark, data_folder("sf0.001")))
     columns = text.split("FileScan parquet [", 1)[1].split("]", 1)[0].split(",")
