@@ -69,6 +69,31 @@ def audience_sizes(store: DataFrame) -> DataFrame:
         F.min("min_user_id").alias("min_user_id"), F.max("max_user_id").alias("max_user_id"))
 
 
+def audience_overlap(store: DataFrame) -> DataFrame:
+    """Per pair of stored sets with common members, in name order: ``rule_a,
+    rule_b, shared`` and ``jaccard``, their share of all members of the two.
+
+    Bitmaps are cut into words of 64 ids. Sets meet only on words where both
+    have members, and a word joins at most one row per audience."""
+    words = merge_store(store).select(
+        "rule_name", "bucket", F.posexplode(F.split(F.hex("bitmap"), "(?<=\\G.{16})")).alias("place", "digits")) \
+        .where(~F.col("digits").isin("", "0" * 16))
+
+    def side(name: str) -> DataFrame:
+        word = F.conv("digits", 16, -10).cast("long")
+        return words.select("bucket", "place", F.col("rule_name").alias(f"rule_{name}"), word.alias(f"word_{name}"))
+
+    def size(name: str) -> DataFrame:
+        return audience_sizes(store).select(F.col("rule_name").alias(f"rule_{name}"), F.col("members").alias(f"members_{name}"))
+
+    common = F.bit_count(F.col("word_a").bitwiseAND(F.col("word_b")))
+    shared = side("a").join(side("b"), ["bucket", "place"]).where(F.col("rule_a") < F.col("rule_b")) \
+        .groupBy("rule_a", "rule_b").agg(F.sum(common).alias("shared")).where(F.col("shared") > 0)
+    either = F.col("members_a") + F.col("members_b") - F.col("shared")
+    return shared.join(size("a"), "rule_a").join(size("b"), "rule_b") \
+        .select("rule_a", "rule_b", "shared", (F.col("shared") / either).alias("jaccard"))
+
+
 def membership(probes: DataFrame, store: DataFrame, flag: str = "is_member") -> DataFrame:
     """Probe rows plus ``flag``: is the user in the named stored set? A null
     user id or an unknown rule gives false."""

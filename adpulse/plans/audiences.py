@@ -1,5 +1,5 @@
-"""Audiences: build stored id sets per rule, test probe users against them,
-and the approximate (Bloom filter, HyperLogLog) variants."""
+"""Audiences: build stored id sets per rule, compare them, test probe users
+against them, and the approximate (Bloom filter, HyperLogLog) variants."""
 
 from __future__ import annotations
 
@@ -39,6 +39,14 @@ def audience_build(spark: SparkSession, folder: str) -> DataFrame:
     return AU.audience_sizes(read_audience_store(spark, path))
 
 
+def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users each two audiences share, from the stored sets, so that
+    campaigns do not target the same people twice."""
+    path = fresh_dir(spark, "audience-store")
+    write_audience_store(AU.build_store(_members(spark, folder)), path)
+    return AU.audience_overlap(read_audience_store(spark, path))
+
+
 def audience_membership(spark: SparkSession, folder: str) -> DataFrame:
     """Is each probe user in the named audience?"""
     probes = read_table(spark, folder, "audience_probes").select("probe_id", "rule_name", "user_id")
@@ -83,6 +91,14 @@ AUDIENCE_BUILD_SQL = """
 SELECT rule_name, count(DISTINCT user_id) AS members, min(user_id) AS min_user_id, max(user_id) AS max_user_id
 FROM audience_members WHERE user_id IS NOT NULL GROUP BY rule_name"""
 
+AUDIENCE_OVERLAP_SQL = """
+WITH m AS (SELECT DISTINCT rule_name, user_id FROM audience_members WHERE user_id IS NOT NULL),
+s AS (SELECT rule_name, count(*) AS members FROM m GROUP BY rule_name),
+p AS (SELECT a.rule_name AS rule_a, b.rule_name AS rule_b, count(*) AS shared
+      FROM m a JOIN m b ON a.user_id = b.user_id AND a.rule_name < b.rule_name GROUP BY ALL)
+SELECT rule_a, rule_b, shared, shared / (x.members + y.members - shared) AS jaccard
+FROM p JOIN s x ON x.rule_name = rule_a JOIN s y ON y.rule_name = rule_b"""
+
 AUDIENCE_MEMBERSHIP_SQL = """
 SELECT p.probe_id, p.rule_name, p.user_id,
        p.user_id IS NOT NULL AND EXISTS (

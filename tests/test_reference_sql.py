@@ -25,7 +25,7 @@ JOBS = {
     sensors: ["parse_sensor_readings", "sensor_bad_lines", "route_by_threshold", "select_high_readings",
               "sensor_routing", "describe_readings", "reading_pairs"],
     rules: ["load_rules_by_name"],
-    audiences: ["audience_build", "audience_membership", "audience_store_roundtrip", "new_user_audiences"],
+    audiences: ["audience_build", "audience_overlap", "audience_membership", "audience_store_roundtrip", "new_user_audiences"],
 }
 
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
