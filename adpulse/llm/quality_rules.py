@@ -1,8 +1,15 @@
 """Quality rules: a table of thresholds compiled into one projection.
 
 Every metric is an expression over the text, every rule a row
-``(name, metric, least, most)``; ``apply_rules`` turns the table into one
-select without user functions. A null or empty text has no words and fails.
+``(name, metric, least, most)``; ``judged`` turns the table into one select
+without user functions. A null or empty text has no words and fails.
+
+A share of stop words says something only about texts of ``JUDGED_WORDS`` words
+and more, in a language that ``STOP_WORDS`` covers. The language is taken from
+the column ``lang`` if the table has one, and any text that is mostly in
+another script than Latin counts as not covered. Other texts have a null share,
+which breaks no rule.
+
 Repeated rows are judged one by one, and nothing is shuffled.
 """
 
@@ -20,17 +27,32 @@ from adpulse.llm.words import SPACES, bind, words_of
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the", "of", "and", "to", "in", "a", "is", "that", "for", "it", "on", "with", "as", "was", "are", "by", "this",
-    "der", "die", "das", "und", "zu", "den", "von", "mit", "ist", "des", "für", "im", "ein", "eine", "nicht", "auf",
-    "le", "la", "les", "de", "et", "un", "une", "du", "en", "que", "est", "pour", "dans",
-    "el", "los", "las", "y", "por", "para", "con", "del", "se", "al", "no",
-)
+#: Trimmed from both ends of a word before it is looked up.
+PUNCTUATION = ".,;:!?\"'()[]{}<>*_-/…“”„‘’‚«»‹›¡¿–—"
+
+#: Frequent function words by language code.
+STOP_WORDS = {
+    "en": "the of and to in a is that for it on with as was are by this at be from or an have not you he she they we his her but which",
+    "de": "der die das und zu den von mit ist des für im ein eine nicht auf in dem sich es er sie als auch an aus wie oder wird bei war",
+    "fr": "le la les de et un une du en que est pour dans des il elle qui ne pas au sur par plus avec ce se sont ou nous vous",
+    "es": "el los las y por para con del se al no la de que en un una es su lo como más o pero sus le ha",
+    "it": "il lo la gli di che e è un una per non in con del della dei sono da si al le i anche come nel alla",
+    "pt": "o a os as de que e do da em um uma para com não por mais se na no dos ao como foi é são",
+    "nl": "de het een en van in is dat op te zijn met voor niet die aan er om ook als bij door maar naar",
+    "sv": "och att det som en på är av för med till den har inte ett om jag de var i men",
+    "da": "og at det som en på er af for med til den har ikke et om jeg de var i men",
+    "no": "og at det som en på er av for med til den har ikke et om jeg de var i men",
+    "pl": "i w na z do się nie to że jest o jak po ale za od przez dla są był",
+}
+ALL_STOP_WORDS = tuple(sorted({w for words in STOP_WORDS.values() for w in words.split()}))
+#: Fewest words to judge by stop words: with fewer, the least share asks for less than one.
+JUDGED_WORDS = 50
+_OTHER_SCRIPT = r"[\p{L}\p{M}&&[^\p{IsLatin}\p{IsInherited}]]+"
 
 
 class Rule(NamedTuple):
-    """A text passes when ``least <= metric <= most``; None leaves a side open."""
+    """A text passes when ``least <= metric <= most``; None leaves a side open,
+    and a null metric breaks no rule."""
 
     name: str
     metric: str
@@ -77,13 +99,22 @@ def _repeat_words(words: Column) -> Column:
     return F.coalesce(bind(windows, count), F.lit(0))
 
 
-def text_metrics(text: Column) -> Column:
-    """A struct of counts and ratios of one text."""
+def _covered(docs: DataFrame) -> Column:
+    """Whether the stop words cover a document's stated language, if it has one."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    code = F.lower(F.regexp_extract(docs["lang"].cast("string"), "^[A-Za-z]*", 0))
+    return F.coalesce((code == "") | code.isin(*STOP_WORDS), F.lit(True))
+
+
+def text_metrics(text: Column, covered: Column) -> Column:
+    """A struct of counts and ratios of one text. ``covered``: whether stop
+    words can be expected in its language."""
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
 
-    def chars_in(kind: str) -> Column:
-        return F.length(text) - F.length(F.regexp_replace(text, f"[{kind}]+", ""))
+    def chars_in(pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
     def ratio(part: Column, whole: Column) -> Column:
         return F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
@@ -92,21 +123,23 @@ def text_metrics(text: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            chars_in(SYMBOLS).cast("long").alias("n_symbols"),
+            chars_in(f"[{SYMBOLS}]+").cast("long").alias("n_symbols"),
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"),
             _repeat_words(words).cast("long").alias("n_repeat_words"),
-            chars_in("A-Z").cast("long").alias("n_capitals"),
-            F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *map(str.capitalize, STOP_WORDS)))).cast("long").alias("n_stop_words"))
+            chars_in("[A-Z]+").cast("long").alias("n_capitals"),
+            chars_in(_OTHER_SCRIPT).cast("long").alias("n_other_script"),
+            F.size(F.filter(words, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*ALL_STOP_WORDS))).cast("long").alias("n_stop_words"))
 
     def with_ratios(c: Column) -> Column:
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        judged_by_stops = covered & (c["n_words"] >= JUDGED_WORDS) & (2 * c["n_other_script"] <= c["word_chars"])
         return F.struct(
             *[c[n].alias(n) for n in names],
             ratio(c["word_chars"], c["n_words"]).alias("word_length"),
             ratio(c["n_symbols"], c["word_chars"]).alias("symbol_share"),
             ratio(c["n_capitals"], c["word_chars"]).alias("capital_share"),
-            ratio(c["n_stop_words"], c["n_words"]).alias("stop_share"),
+            F.when(judged_by_stops, c["n_stop_words"] / c["n_words"]).alias("stop_share"),
             ratio(c["n_dup_lines"], c["n_lines"]).alias("dup_line_share"),
             ratio(c["n_repeat_words"], c["n_words"]).alias("repeat_share"))
 
@@ -117,7 +150,7 @@ def broken(metrics: Column, rules: Sequence[Rule]) -> Column:
     """Whether any rule of the table is broken."""
     tests = [metrics[r.metric] < r.least for r in rules if r.least is not None]
     tests += [metrics[r.metric] > r.most for r in rules if r.most is not None]
-    return reduce(lambda a, b: a | b, tests, F.lit(False))
+    return reduce(lambda a, b: a | F.coalesce(b, F.lit(False)), tests, F.lit(False))
 
 
 def judged(docs: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Rule] = BASE_RULES) -> DataFrame:
@@ -127,9 +160,9 @@ def judged(docs: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Rule]
         return F.struct(*[m[n].alias(n) for n in names], broken(m, base).alias("base_failed"),
                         (~broken(m, [*base, *rules])).alias("kept"))
 
-    return docs.select("doc_id", bind(text_metrics(docs["text"]), verdict).alias("v")).select("doc_id", "v.*")
+    return docs.select("doc_id", bind(text_metrics(docs["text"], _covered(docs)), verdict).alias("v")).select("doc_id", "v.*")
 
 
 def passing(docs: DataFrame, rules: Sequence[Rule] = RULES, base: Sequence[Rule] = BASE_RULES) -> DataFrame:
     """The documents that break no rule, with all their columns."""
-    return docs.where(bind(text_metrics(docs["text"]), lambda m: ~broken(m, [*base, *rules])))
+    return docs.where(bind(text_metrics(docs["text"], _covered(docs)), lambda m: ~broken(m, [*base, *rules])))

@@ -67,6 +67,24 @@ def test_quality_counts(docs, texts):
         assert got[i] == want, i
 
 
+def test_stop_words_judge_only_long_texts_in_covered_languages(spark):
+    """Made-up sentences, repeated between running numbers to reach their length."""
+    def long(sentence):
+        return " ".join(f"{word} {k}" if k % 3 == 0 else word for k, word in enumerate(sentence.split() * 12))
+
+    texts = {
+        "short": ("Harbour lights shine, boats return, fishermen sing, children wave, night falls.", "en", True),
+        "punctuated": (long('Boats, (the) harbour: fishermen sing "and," children wave'), "en", True),
+        "russian": (long("Рыбаки поют вечером, дети машут руками"), None, True),
+        "finnish": (long("Kalastajat laulavat illalla, lapset vilkuttavat"), "fi", True),
+        "list": (long("Harbour lights boats fishermen children"), "en-GB", False),
+        "unstated": (long("Harbour lights boats fishermen children"), None, False),
+    }
+    rows = spark.createDataFrame([(k, t, lang) for k, (t, lang, _) in texts.items()], "doc_id string, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality_rules.judged(rows).collect()} == {k: kept for k, (_, _, kept) in texts.items()}
+    assert {r.doc_id for r in quality_rules.passing(rows).collect()} == {k for k, (_, _, kept) in texts.items() if kept}
+
+
 def test_shared_lines(docs, texts):
     def key(line):
         return line.strip(SPACES).translate(LOWER)
