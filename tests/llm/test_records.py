@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from adpulse.llm import licences, revisits, surrogates, weak_labels
+from adpulse.llm import licence_texts, licences, revisits, surrogates, weak_labels
 from adpulse.llm.licence_texts import MIT
 from tests.conftest import data_folder
 
@@ -38,6 +39,24 @@ def test_licences_match_in_other_spellings(spark):
     assert sorted(map(tuple, found)) == [(1, 0, "MIT"), (2, 2, "MIT")]
 
 
+def test_whole_licences_and_notices_in_any_wording(spark):
+    files = {p.stem: p.read_text() for p in (Path(licence_texts.__file__).parent / "licence_files").glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(files)
+    whole = files | {"BSD-3-Clause": "Copyright (c) 2021, Somebody\nAll rights reserved.\n\n" + licence_texts.BSD_3}
+    lines = {
+        "This project is licensed under the MIT License": "MIT", "# Licensed under the Apache License, Version 2.0 (the \"License\");": "Apache-2.0",
+        "The source code is released under the terms of the GNU GPL v3 or later.": "GPL-3.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "All rights reserved.": "All-rights-reserved", "Copyright (c) 2020 Somebody. All rights reserved.": "All-rights-reserved",
+        "House rules: no smoking": "House-1", "This project is not licensed under the MIT License": None, "All rights matter.": None,
+    }
+    rows = [(name, text) for name, text in whole.items()] + [(line, "Some text.\n" + line) for line in lines]
+    more = spark.createDataFrame([("House-1", "House rules - no smoking!")], "licence string, text string")
+    found = licences.scan(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark, more)).collect()
+    assert {r.doc_id: r.licence for r in found if r.line == 0} == {name: name for name in whole}
+    assert {r.doc_id: r.licence for r in found if r.line == 2 and r.doc_id in lines} == {k: v for k, v in lines.items() if v}
+
+
 @pytest.fixture(scope="module")
 def personal(spark):
     """Invented people, addresses and numbers."""
