@@ -11,6 +11,13 @@ Distinct entities are collected first. Those whose surrogate is taken are
 hashed again until none is left. Only entities are shuffled for that; texts
 meet their own replacements by document id and text hash.
 
+A person is a given name of ``given_names`` with a capitalised family name.
+Not found are given or family names alone, rarer given names, names in capitals
+only or in other scripts than Latin and Cyrillic, postal addresses, and local
+phone numbers that have neither a trunk zero, the form 555-123-4567 nor a word
+like "tel." before them. A number written with and without its country code
+counts as two.
+
 Null and empty texts and texts without entities stay as they are. Equal rows
 get equal texts. An empty table gives an empty result.
 """
@@ -22,12 +29,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.llm.given_names import GIVEN_NAMES, any_of
 from adpulse.llm.words import doc_key
 from adpulse.session import fresh_dir
 
 MOST_ROUNDS = 32
 
-# Given names by script and gender, and syllables for family names.
+# Surrogates' given names by script and gender, and syllables for their family names.
 FEMALE_LATIN = ("Alice", "Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lucia", "Maria", "Marie", "Nina", "Paula", "Sarah", "Sofia")
 MALE_LATIN = ("Adam", "Carlos", "Daniel", "David", "Felix", "James", "John", "Jonas", "Louis", "Lukas", "Martin", "Paul", "Peter", "Thomas")
 FEMALE_CYRILLIC = ("Анна", "Вера", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Татьяна")
@@ -37,21 +45,33 @@ LATIN_SYLLABLES = ("ba", "da", "fe", "ga", "ho", "ka", "li", "ma", "ne", "or", "
 CYRILLIC_SYLLABLES = ("ба", "ва", "го", "да", "зо", "ка", "ле", "ма", "но", "па", "ра", "со", "та", "фи", "ха", "че")
 _ENDINGS = {"female_latin": "", "male_latin": "", "female_cyrillic": "ова", "male_cyrillic": "ов"}
 
-_ALL_NAMES = "|".join(n for names in NAMES.values() for n in names)
+_GIVEN = {kind: sorted({*GIVEN_NAMES[kind], *NAMES[kind]}) for kind in NAMES}
+_ANY_GIVEN = any_of([n for names in _GIVEN.values() for n in names]) + r"(?!\p{L})"
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
-TOKEN = r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
+TOKEN = r"(?=[0-9a-fA-F])(?<![\p{L}\p{N}])(?=[a-fA-F]*+[0-9])[0-9a-fA-F]{32,128}(?![\p{L}\p{N}])"
 PHONE = r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,5}\)[ .-]?)?[0-9]{2,5}(?:[ .-]?[0-9]{2,5}){1,4}(?![0-9])"
 IP = r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![\p{L}\p{N}])[0-9](?:[ -]?[0-9]){12,18}(?![\p{L}\p{N}])"
-PERSON = rf"(?<!\p{{L}})(?:{_ALL_NAMES}) \p{{Lu}}\p{{Ll}}+(?!\p{{L}})"
-ENTITY = "|".join((EMAIL, TOKEN, PHONE, IP, CARD, PERSON))
+_ALONE = r"(?<![\p{L}\p{N}+])(?<![0-9][.,:/-])"
+_DATE = r"[0-3][0-9][./-][01][0-9][./-](?:19|20)[0-9]{2}(?![0-9])"
+#: Phone numbers without a country code: 555-123-4567, with a trunk zero, or after a word for phone.
+LOCAL_PHONE = "(?=[(0-9])(?:" + "|".join((
+    _ALONE + r"(?:1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\p{L}\p{N}]|[.-][0-9])",
+    _ALONE + rf"(?!{_DATE})(?=\(?0(?:[ ()/.-]{{0,2}}[0-9]){{8,11}}(?![0-9]))"
+    r"(?:\(0[0-9]{1,5}\)|0[1-9][0-9]{0,4})[ /.-]?[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,4}(?![\p{L}\p{N}])",
+    r"(?<=(?:[Tt]el|[Pp]hone|[Ff]ax|[Mm]obile|[Tt]elefon|[Tt]eléfono|[Tt]éléphone)[.:]{0,2} {0,1})[0-9](?:[ ./-]?[0-9]){5,11}(?![\p{L}\p{N}])")) + ")"
+_FAMILY = (r"(?:(?:van|von|de|der|den|del|della|di|da|du|la|le|bin|ben|al|ter) ){0,3}"
+           r"(?:\p{Lu}['’])?\p{Lu}\p{L}*\p{Ll}(?:-\p{Lu}\p{L}*\p{Ll})*(?!\p{L})")
+PERSON = rf"(?=\p{{Lu}})(?<!\p{{L}}){_ANY_GIVEN}(?:-\p{{Lu}}\p{{Ll}}+)?(?: {_ANY_GIVEN}| \p{{Lu}}\.)? {_FAMILY}"
+ENTITY = "|".join((EMAIL, TOKEN, PHONE, IP, CARD, LOCAL_PHONE, PERSON))
 
 
 def kind_of(entity: Column) -> Column:
-    person = reduce(lambda found, kind: found.when(F.substring_index(entity, " ", 1).isin(*NAMES[kind]), kind), NAMES, F.when(F.lit(False), ""))
+    given = F.regexp_extract(entity, r"^\p{L}+", 0)
+    person = reduce(lambda found, kind: found.when(given.isin(*_GIVEN[kind]), kind), NAMES, F.when(F.lit(False), ""))
     return F.when(entity.contains("@"), "email").when(entity.startswith("+"), "phone") \
         .when(entity.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"), "ip").when(entity.rlike("^[0-9a-fA-F]{32,}$"), "token") \
-        .when(entity.rlike("^[0-9 -]+$"), "card").otherwise(person)
+        .when(entity.rlike("^([^0-9]*[0-9]){13,}$"), "card").when(entity.rlike("^[(0-9]"), "phone").otherwise(person)
 
 
 def canonical(kind: Column, entity: Column) -> Column:

@@ -83,6 +83,19 @@ def test_surrogates_are_consistent_and_keep_the_format(personal):
     assert re.fullmatch(r'token = "[0-9a-f]{40}" and \d{4} \d{4} \d{4} \d{4}', new[3])
 
 
+def test_people_and_phones_in_common_forms_are_replaced(spark):
+    """Invented people and numbers."""
+    found = ["Robert Miller", "Emily Clark", "Jean-Pierre O'Neil", "Robert J. McDonald", "Anna Maria Schmidt", "Ludwig van der Berg", "(555) 123-4567",
+             "555-123-4567", "030 1234 5678", "0170/1234567", "01 23 45 67 89", "612 345 678"]
+    kept = ["01.02.2024 13:00", "2024-01-02 03:04", "Annabelle Street", "3.0123456789", "612 345 678 people", "Version 10.2"]
+    rows = [(k, f"Yesterday {x} came, tel. {x}!") for k, x in enumerate(found)] + [(100 + k, f"On {x}.") for k, x in enumerate(kept)]
+    new = {r.doc_id: r.text for r in surrogates.pseudonymised(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    for k, x in enumerate(found):
+        assert not new[k].endswith(f"{x}!") and new[k].startswith("Yesterday ") and (x[0] == "6" or x not in new[k]), new[k]
+    assert new[0].split()[1] in surrogates.MALE_LATIN and new[1].split()[1] in surrogates.FEMALE_LATIN
+    assert [new[100 + k] for k in range(len(kept))] == [f"On {x}." for x in kept]
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     """Two thousand made-up numbers share ten thousand surrogates, none of
     which may be another entity."""
