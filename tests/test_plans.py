@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adpulse.plans import attribution, audiences, clicks, rules, sensors, trending
+from adpulse.plans import attribution, audiences, clicks, messages, rules, sensors, trending
 from tests.conftest import data_folder
 
 
@@ -64,3 +64,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_rule_name_predicate_reaches_the_scan(spark):
     text = plan_text(rules.load_rules_by_name(spark, data_folder("sf0.001")))
     assert "PushedFilters: [IsNotNull(rule_name), EqualTo(rule_name,overheat)]" in text
+
+
+def test_multi_topic_feed_reads_every_listed_topic(spark):
+    folder = data_folder("sf0.001")
+    stored = {r.topic for t in messages.MESSAGE_TABLES for r in messages.read_table(spark, folder, t).select("topic").distinct().collect()}
+    feed = messages.read_multi_topic(spark, folder, ",".join(sorted(stored)))
+    assert len(stored) >= 4 and {r.topic for r in feed.select("topic").distinct().collect()} == stored
