@@ -4,7 +4,7 @@ Heuristic labellers vote good, bad or nothing on every document.
 Expectation-maximisation over the counts of vote patterns estimates how
 accurate each labeller is and gives every pattern a posterior. Posteriors are
 the targets of a linear scorer over hashed word features, fitted on about
-``TRAIN_DOCS`` documents chosen by hash; all documents are scored.
+``TRAIN_DOCS`` texts chosen by hash, each counted once; all documents are scored.
 
 Only pattern counts (at most 3 to the number of labellers) and the training
 features reach the driver. A null or empty text gets votes and a score like
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.quality_rules import STOP_WORDS, SYMBOLS
+from adpulse.llm.quality_rules import ALL_STOP_WORDS, SYMBOLS
 
 TRAIN_DOCS = 10_000
 BUCKETS = 1 << 14
@@ -31,7 +31,7 @@ THRESHOLD = 0.5
 KNOWN_WORDS = 500_000
 GOOD, BAD, NOTHING = 1, 0, 2
 
-_STOP = {w.encode() for w in STOP_WORDS} | {w.capitalize().encode() for w in STOP_WORDS}
+_STOP = {w.encode() for w in ALL_STOP_WORDS} | {w.capitalize().encode() for w in ALL_STOP_WORDS}
 _SYMBOLS, _CAPITALS = SYMBOLS.encode(), bytes(range(65, 91))
 _SHAPE = bytes.maketrans(bytes(range(48, 58)) + _CAPITALS + bytes(range(97, 123)) + bytes(range(128, 256)),
                          b"0" * 10 + b"A" * 26 + b"a" * 154)
@@ -195,8 +195,9 @@ def scored(docs: DataFrame) -> DataFrame:
     counted = texts.select("text").mapInArrow(_vote, "votes string").groupBy("votes").count().collect()
     patterns = posteriors({r["votes"]: r["count"] for r in sorted(counted)})
     total = max(1, sum(r["count"] for r in counted))
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(total)) < TRAIN_DOCS
-    examples = texts.where(chosen).select("text").mapInArrow(_examples, "votes string, buckets binary, shares binary").collect()
+    chosen = F.pmod(F.xxhash64("text", F.lit("train")), F.lit(total)) < TRAIN_DOCS
+    examples = sorted(texts.where(chosen).select("text").mapInArrow(_examples, "votes string, buckets binary, shares binary")
+                      .distinct().collect())
     weights = fit([(r["buckets"], r["shares"]) for r in examples], np.array([patterns[r["votes"]] for r in examples]))
     return texts.mapInArrow(lambda batches: _score(weights, batches), "doc_id long, score double") \
         .withColumn("kept", F.col("score") >= THRESHOLD)
