@@ -53,6 +53,21 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
+_made: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared folder for one run of a job."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    path = os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    _made.add(path)
+    return path
+
+
+def drop_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``fresh_dir`` named in this process; any other
+    path is refused."""
+    if path not in _made:
+        raise ValueError(f"not a work folder of this process: {path}")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.discard(path)
