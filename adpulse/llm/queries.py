@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import (curriculum, decontamination, licences, line_dedup, passages, quality_rules, simhash, surrogates,
-                         weak_labels)
+from adpulse.llm import (centroids, curriculum, decontamination, licences, line_dedup, minhash, passages, quality_rules, simhash,
+                         surrogates, token_alignment, weak_labels)
 from adpulse.sources.tables import read_table
 
 SURROGATE_KEY = "change-this-key"
@@ -65,3 +67,25 @@ def passage_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts behind the quality rules and the verdict for each document."""
     return quality_rules.judged(read_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, its distance to the centroid, and how far
+    the cluster and all clusters scatter."""
+    placed, found = centroids.clustered(read_table(spark, folder, "embeddings"))
+    return centroids.with_inertia(placed, found).withColumnRenamed("id", "vec_id")
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document. The folder
+    of tokenizer files defaults to the environment's ``TOKENIZER_DIR``."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    return token_alignment.aligned(read_table(spark, folder, "documents"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+                                   os.path.join(tokenizers, "piece_bpe_32k.model"))
+
+
+def shingle_set_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's near-duplicate component by shared shingles; the first
+    document of a component is kept."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents")) \
+        .select("doc_id", "n_shingles", "component_id", (F.col("doc") == F.col("component")).alias("kept"))
