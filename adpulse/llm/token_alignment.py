@@ -6,8 +6,8 @@ one byte, a text is cut into groups, and every A token of a group is linked to
 every B token of it. A pair of ids counts the documents that hold it linked.
 
 Neither tokenizer has a token that goes on from a visible character to a
-space, so texts are cut there and each distinct piece is tokenized once per
-worker.
+space, so texts are cut there and each distinct piece of a batch is tokenized
+once.
 
 Counting is external. Each batch of documents spills its pair-document
 records into compressed runs, dealt by A id into ``PARTS`` and sorted by pair.
@@ -30,8 +30,9 @@ import heapq
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +46,7 @@ from adpulse.session import fresh_dir
 
 PARTS = 32
 FAN_IN = 256
-BATCH_BYTES = 8_000_000
-#: Pieces of text remembered by a worker.
-KNOWN_PIECES = 400_000
+BATCH_BYTES = 3_000_000
 #: Bits of a B id in a pair.
 B_BITS = 24
 _SPACE = "[^\\S\\x1c-\\x1f]"
@@ -63,36 +62,32 @@ def _plain_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class Piece:
-    """A piece of text: its tokens' numbers, linked pairs and groups."""
+class Tokens(NamedTuple):
+    """Token ids of several pieces of text, one after another, and the number
+    of tokens of each piece."""
 
-    __slots__ = ("n_a", "n_b", "n_groups", "pairs", "times", "groups")
+    ids: np.ndarray
+    sizes: np.ndarray
+
+
+class Pieces(NamedTuple):
+    """Aligned pieces: tokens, groups and links of each as ``numbers``, its
+    groups as text, and (pair, times linked) from ``starts`` on."""
+
+    numbers: np.ndarray
+    groups: list[str]
+    starts: np.ndarray
+    sizes: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
 
-    def __init__(self, a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[int]):
-        self.n_a, self.n_b, self.n_groups = len(a), len(b), 0
-        groups, links = [], Counter()
-        i = j = from_a = from_b = end_a = end_b = 0
-        while i < len(a) or j < len(b):
-            if end_a <= end_b and i < len(a):
-                end_a += a_sizes[i]
-                i += 1
-            else:
-                end_b += b_sizes[j]
-                j += 1
-            if end_a == end_b:
-                left, right = a[from_a:i], b[from_b:j]
-                groups.append(",".join(map(str, left)) + "|" + ",".join(map(str, right)))
-                for x, n in Counter(left).items():
-                    for y, m in Counter(right).items():
-                        links[x << B_BITS | y] += n * m
-                from_a, from_b = i, j
-        self.n_groups, self.groups = len(groups), ";".join(groups)
-        self.pairs, self.times = list(links), list(links.values())
+
+def _flat(tokens: list[list[int]]) -> Tokens:
+    return Tokens(np.fromiter(chain.from_iterable(tokens), np.int64), np.fromiter(map(len, tokens), np.int64, len(tokens)))
 
 
 class Aligner:
-    """Aligned tokens of pieces of text, remembered. A piece that is not given
-    back byte for byte is None."""
+    """Both tokenizers, and what their ids stand for."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -101,23 +96,56 @@ class Aligner:
         self.a = Tokenizer.from_str(a_file.decode())
         self.a.encode_special_tokens = True
         self.b = SentencePieceProcessor(model_proto=b_file)
-        plain = _plain_bytes()
+        self.space = self.b.piece_to_id("▁")
+        plain, vocabulary = _plain_bytes(), self.a.get_vocab()
         special = {t["content"] for t in json.loads(a_file).get("added_tokens", [])}
-        self.a_bytes = {i: t.encode() if t in special else bytes(plain[c] for c in t) for t, i in self.a.get_vocab().items()}
-        self.b_bytes = [bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode()
-                        for i, t in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
-        self.known: dict[str, Piece | None] = {}
-
-    def learn(self, pieces: list[str]) -> None:
+        a_bytes = [b""] * (1 + max(vocabulary.values()))
+        for token, i in vocabulary.items():
+            a_bytes[i] = token.encode() if token in special else bytes(plain[c] for c in token)
+        b_bytes = [bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode()
+                   for i, t in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
+        self.bytes = (a_bytes, b_bytes)
+        self.lengths = tuple(np.array(list(map(len, x))) for x in self.bytes)
+        #: An id as text with what can follow it, so that joining gives groups.
+        self.texts = [f"{i}{after}" for ends, size in ((",|", len(a_bytes)), (",;", len(b_bytes))) for after in ends for i in range(size)]
+
+    def tokens(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Pieces start with a space, which B adds by itself."""
-        if len(self.known) > KNOWN_PIECES:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for piece, a, b in zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([p[1:] for p in new], num_threads=1)):
-            a, b = a.ids, b or [self.b.piece_to_id("▁")]
-            left, right = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            exact = b"".join(left) == b"".join(right) == piece.encode()
-            self.known[piece] = Piece(a, list(map(len, left)), b, list(map(len, right))) if exact else None
+        few = range(0, len(pieces), 4096)
+        return ([e.ids for k in few for e in self.a.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)],
+                [ids or [self.space] for ids in self.b.encode([p[1:] for p in pieces], num_threads=1)])
+
+    def exact(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
+        """Whether both tokenizers give each piece back byte for byte."""
+        a_bytes, b_bytes = (known.__getitem__ for known in self.bytes)
+        return np.array([b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == p.encode() for p, x, y in zip(pieces, a, b)], bool)
+
+    def align(self, a: Tokens, b: Tokens) -> Pieces:
+        """Pieces must be exact, so that both sides have the same bytes."""
+        ends = [np.cumsum(length[side.ids]) for length, side in zip(self.lengths, (a, b))]
+        cuts = np.intersect1d(*ends, assume_unique=True)
+        group = [np.searchsorted(cuts, end) for end in ends]
+        last = np.cumsum(a.sizes) - 1
+        group_end = np.append(0, group[0][last] + 1) if len(last) else np.zeros(1, np.int64)
+
+        distinct = [np.unique(g << B_BITS | side.ids, return_counts=True) for g, side in zip(group, (a, b))]
+        (left, n), (right, m) = distinct
+        in_group = np.bincount(right >> B_BITS, minlength=len(cuts))
+        start, many = np.cumsum(in_group) - in_group, in_group[left >> B_BITS]
+        at = np.repeat(start[left >> B_BITS] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        ids = (1 << B_BITS) - 1
+        pairs, times = np.repeat(left & ids, many) << B_BITS | right[at] & ids, np.repeat(n, many) * m[at]
+        pair_end = np.searchsorted(np.repeat(left >> B_BITS, many), group_end)
+        links = np.append(0, np.cumsum(times))[pair_end]
+
+        closes = [np.append(g[1:] != g[:-1], True)[:len(g)] for g in group]
+        sizes = [len(x) for x in self.bytes]
+        codes = np.concatenate([a.ids + closes[0] * sizes[0], 2 * sizes[0] + b.ids + closes[1] * sizes[1]])
+        order = np.argsort(np.concatenate([2 * group[0], 2 * group[1] + 1]), kind="stable")
+        texts = list(map(self.texts.__getitem__, codes[order].tolist()))
+        text_end = np.append(0, np.cumsum(a.sizes + b.sizes)).tolist()
+        return Pieces(np.stack([a.sizes, b.sizes, np.diff(group_end), np.diff(links)], axis=1),
+                      ["".join(texts[x:y]) for x, y in zip(text_end, text_end[1:])], pair_end[:-1], np.diff(pair_end), pairs, times)
 
 
 @functools.lru_cache(maxsize=1)
@@ -168,33 +196,30 @@ def _encode(files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for number, batch in enumerate(_portions(batches)):
         index: dict[str, int] = {}
         texts = [[index.setdefault(p, len(index)) for p in pieces_of(t)] if t else [] for t in batch["text"].to_pylist()]
-        aligner.learn(list(index))
-        found = [aligner.known[p] for p in index]
-        texts = [[] if any(found[p] is None for p in own) else own for own in texts]
-        groups = [p and p.groups for p in found]
-        digests = [hashlib.sha256(";".join([groups[p] for p in own]).encode()).hexdigest() if own else "" for own in texts]
-
-        numbers = np.array([(p.n_a, p.n_b, p.n_groups, sum(p.times)) if p else (0, 0, 0, 0) for p in found], np.int64).reshape(-1, 4)
-        used = np.fromiter((p for own in texts for p in own), np.int64)
+        a, b = aligner.tokens(list(index))
+        exact = aligner.exact(list(index), a, b)
+        if not exact.all():
+            place = (np.cumsum(exact) - 1).tolist()
+            texts = [[place[p] for p in own] if exact[own].all() else [] for own in texts]
+            a, b = ([x for x, e in zip(side, exact) if e] for side in (a, b))
+        found = aligner.align(_flat(a), _flat(b))
+        digests = [hashlib.sha256("".join(map(found.groups.__getitem__, own))[:-1].encode()).hexdigest() if own else "" for own in texts]
+
+        used = np.fromiter(chain.from_iterable(texts), np.int64)
         doc = np.repeat(np.arange(len(texts)), [len(own) for own in texts])
         sums = np.zeros((len(texts), 4), np.int64)
-        np.add.at(sums, doc, numbers[used])
-
-        sizes = np.array([len(p.pairs) if p else 0 for p in found], np.int64)
-        starts = np.cumsum(sizes) - sizes
-        pairs = np.fromiter((x for p in found if p for x in p.pairs), np.int64)
-        times = np.fromiter((x for p in found if p for x in p.times), np.int64)
-        many = sizes[used]
-        at = np.repeat(starts[used] - np.cumsum(many) + many, many) + np.arange(many.sum())
-        pair, row, linked = pairs[at], np.repeat(doc, many), times[at]
+        np.add.at(sums, doc, found.numbers[used])
+
+        many = found.sizes[used]
+        at = np.repeat(found.starts[used] - np.cumsum(many) + many, many) + np.arange(many.sum())
+        pair, row, linked = found.pairs[at], np.repeat(doc, many), found.times[at]
         order = np.lexsort((row, pair))
         pair, row, linked = pair[order], row[order], linked[order]
         new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))[:len(pair)])
         linked = np.add.reduceat(linked, new) if len(new) else linked
         pair, row = pair[new], row[new]
 
-        runs = []
-        part = (pair >> B_BITS) % PARTS
+        runs, part = [], (pair >> B_BITS) % PARTS
         for k in np.unique(part):
             own = part == k
             distinct, holders = np.unique(pair[own], return_counts=True)
