@@ -9,6 +9,7 @@ afterwards. Unknown fields are ignored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,11 @@ from adpulse.functions.text import decode_utf8
 from adpulse.operators.rows import check_on_error, fail_if, rows_where
 from adpulse.sources.messages import distinct_records, record_id
 
+JSON_SPACES = " \t\n\r"
+#: How deep objects may lie inside a payload for its numbers to keep their text.
+NESTED = 4
+_END = uuid.uuid4().hex
+
 
 def text_schema(fields: list[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
@@ -28,18 +34,23 @@ def json_problem(payload: Column) -> Column:
     """``null_payload``, ``not_json`` or null for a JSON object.
 
     Spark's parsers stop at the end of the first value, so the payload is read
-    as the first of two fields: anything after the object breaks the second."""
-    wrapped = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":1}'))
-    strict = F.from_json(wrapped, "end int", {"allowSingleQuotes": "false"})["end"]
-    whole = F.ltrim(payload).startswith("{") & (F.json_object_keys(wrapped) == F.array(F.lit("payload"), F.lit("end"))) & (strict == 1)
+    as the first of two array elements: anything after the object breaks the
+    array or adds an element. The second is a text that no payload can know."""
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = F.btrim(payload, F.lit(JSON_SPACES)).startswith("{") & (F.size(pair) == 2) & (pair[1] == _END)
     return F.when(payload.isNull(), "null_payload").when(~F.coalesce(whole, F.lit(False)), "not_json")
 
 
 def _as_sent(payload: Column, field: str, text: Column) -> Column:
-    """A number's own JSON text: the parser would write ``1.50`` as ``1.5``."""
-    sent = F.regexp_extract(payload, f'"{field}"\\s*:\\s*(-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}}]', 1)
-    rewritten = text.rlike("^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$") & (sent != "") & (sent.try_cast("double") == text.try_cast("double"))
-    return F.when(rewritten, sent).otherwise(text)
+    """A number's own JSON text: the parser would write ``1.50`` as ``1.5``.
+    Objects inside the payload can have a field of the same name, so they are
+    taken out first."""
+    outer = payload
+    for _ in range(NESTED):
+        outer = F.regexp_replace(outer, r'([:,\[]\s*)\{[^{}]*\}', "$1null")
+    sent = F.regexp_extract(outer, f'"{field}"\\s*:\\s*(-?[0-9]+(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)\\s*[,}}]', 1)
+    number = text.contains(".") & text.rlike("^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$")
+    return F.when(number, F.when(sent.try_cast("double") == text.try_cast("double"), sent).otherwise(text)).otherwise(text)
 
 
 def _with_object(recs: DataFrame, fields: list[str]) -> DataFrame:

@@ -74,13 +74,13 @@ def select_topics(messages: DataFrame, topics: str) -> DataFrame:
 
 
 def read_broker_stream(spark: SparkSession, bootstrap_servers: str, topics: str,
-                       starting_offsets: str = "latest", committed_only: bool = False,
+                       starting_offsets: str = "earliest", committed_only: bool = True,
                        extra_options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to one or more broker topics (comma-separated) as a stream.
 
     ``starting_offsets`` applies only when the query has no checkpoint; a
-    restarted query resumes from its checkpointed offsets. With
-    ``committed_only`` the consumer reads committed transactions only.
+    restarted query resumes from its checkpointed offsets. By default all
+    records are read from the earliest one on, of committed transactions only.
     Offsets are tracked in the checkpoint, not committed to the broker.
     Needs the Spark Kafka connector on the classpath.
     """
