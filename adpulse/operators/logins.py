@@ -17,14 +17,15 @@ LOGIN_COLUMNS = ["uid", "user_id", "platform", "login_time", "is_new", "ios_devi
                  "android_id", "ad_id", "ad_name"]
 
 
-def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject") -> DataFrame:
+def parse_logins(msgs: DataFrame, dedup: bool = True, carry: list[str] | None = None, on_error: str = "reject") -> DataFrame:
     """Typed logins, one per distinct good record.
 
     ``uid`` is ``record_id _ id`` (a null id written ``null``): stable across
     replays and unique per record. ``user_id`` is the message's id as text.
+    ``carry`` names envelope columns to keep.
     """
     j = F.col("j")
-    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, on_error=on_error)
+    objs = parse_objects(msgs, LOGIN_WIRE_FIELDS, carry=carry, on_error=on_error)
     logins = objs.select(
         F.concat_ws("_", F.col("record_id"), text_or_null_word(j["id"])).alias("uid"),
         j["id"].alias("user_id"),
@@ -37,6 +38,7 @@ def parse_logins(msgs: DataFrame, dedup: bool = True, on_error: str = "reject")
         j["androidId"].alias("android_id"),
         j["adId"].alias("ad_id"),
         j["adName"].alias("ad_name"),
+        *(carry or []),
     )
     return distinct_records(logins) if dedup else logins
 

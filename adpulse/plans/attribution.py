@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.time import local_day_of_millis
 from adpulse.operators import attribution as A
+from adpulse.operators import clicks as C
 from adpulse.operators import logins as L
 from adpulse.plans.clicks import (BLANK_RE, CAPPED_CTE, CLICK_TIME_TEXT_SQL, PARSED_CLICKS_CTE, UNCAPPED_STORE_CTE,
-                                  _field, _int_sql, _is_object, _records_sql, click_cap, click_ingest_uncapped)
+                                  _field, _int_sql, _is_object, _records_sql, click_cap, click_ingest_uncapped, click_store)
+from adpulse.session import saved
 from adpulse.sources.tables import read_table
 
 
@@ -44,7 +46,7 @@ def attribute_last_click(spark: SparkSession, folder: str) -> DataFrame:
 def attribute_last_click_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Attribution replay counting only clicks at or before the login time."""
     logins = L.valid_new_logins(parse_logins(spark, folder))
-    won = A.attribute_last_click_as_of(logins, click_ingest_uncapped(spark, folder))
+    won = A.attribute_last_click_as_of(logins, click_ingest_uncapped(spark, folder), ["click_time", "id"])
     return won.select("uid", "login_time", F.col("click")["id"].alias("click_id_doc"),
                       F.col("click")["click_time"].alias("click_time"))
 
@@ -55,7 +57,8 @@ def ad_activation_delays(spark: SparkSession, folder: str) -> DataFrame:
 
     Logins are counted per ad and minute of delay first; delays are ranked
     within their minute, so an ad with very many logins spreads over tasks."""
-    won = A.attribute_last_click_as_of(L.valid_new_logins(parse_logins(spark, folder)), click_ingest_uncapped(spark, folder))
+    won = A.attribute_last_click_as_of(L.valid_new_logins(parse_logins(spark, folder)), click_ingest_uncapped(spark, folder),
+                                       ["click_time", "id", "ad_id"])
     delays = won.select(F.col("click")["ad_id"].alias("ad_id"), (F.col("login_time") - F.col("click")["click_time"]).alias("delay")) \
         .where(F.col("ad_id").isNotNull()).withColumn("minute", F.floor(F.col("delay") / 60_000)) \
         .groupBy("ad_id", "minute", "delay").agg(F.count(F.lit(1)).alias("n"))
@@ -71,6 +74,23 @@ def ad_activation_delays(spark: SparkSession, folder: str) -> DataFrame:
     return ranked.groupBy("ad_id").agg(F.sum("n").alias("logins"), smallest(10, "p10_ms"), smallest(50, "median_ms"), smallest(90, "p90_ms"))
 
 
+def attribution_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """New logins whose credited click changes because clicks arrived after
+    them: the click found in the store as it stood when the login arrived,
+    and the one found in the finished store."""
+    columns = ["id", "click_time", *A.DEVICE_COLUMNS]
+    arrived = F.unix_micros("timestamp").alias("arrived_at")
+    sent = C.parse_clicks(read_table(spark, folder, "adclick_msgs"), carry=["timestamp"]).where(C.document_problem().isNull()).select(*columns, arrived)
+    logins = L.valid_new_logins(L.parse_logins(read_table(spark, folder, "login_msgs"), carry=["timestamp"])) \
+        .select(*A.LOGIN_FIELDS, *A.DEVICE_COLUMNS, arrived)
+    # Each is searched several times, so both are parsed once and kept narrow.
+    sent, logins = saved(sent, "sent-clicks"), saved(logins, "new-logins")
+    stored = click_store(spark, folder).select(*columns, F.lit(None).cast("long").alias("arrived_at")) \
+        .join(sent.select("id", F.col("arrived_at").alias("replaced_at")), "id", "left")
+    versions = stored.unionByName(sent.withColumn("replaced_at", F.lit(None).cast("long")))
+    return A.attribution_corrections(logins, saved(versions, "click-versions"))
+
+
 def unattributed_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Valid new logins that match no stored click (logged and skipped)."""
     valid = L.valid_new_logins(parse_logins(spark, folder))
@@ -173,6 +193,30 @@ SELECT uid, login_time, cid AS click_id_doc, ctime AS click_time FROM winners"""
 ATTRIBUTE_LAST_CLICK_AS_OF_SQL = f"""{_BASE}, {_matches_cte(as_of=True)}
 SELECT uid, login_time, cid AS click_id_doc, ctime AS click_time FROM winners"""
 
+ATTRIBUTION_CORRECTIONS_SQL = f"""{_BASE},
+click_arrivals AS (SELECT DISTINCT topic || '_' || "partition" || '_' || "offset" AS record, epoch_us("timestamp") AS sent_at FROM adclick_msgs),
+login_arrivals AS (SELECT DISTINCT topic || '_' || "partition" || '_' || "offset" AS record, epoch_us("timestamp") AS login_at FROM login_msgs),
+sent AS (SELECT c.*, a.sent_at FROM clicks c JOIN click_arrivals a ON a.record = array_to_string(string_split(c.id, '_')[1:5], '_')
+         WHERE c.platform IS NOT NULL AND c.click_time IS NOT NULL),
+versions AS (
+  SELECT id, click_time, ios_device_id, imei, oaid, android_id, sent_at, CAST(NULL AS BIGINT) AS until FROM sent
+  UNION ALL SELECT d.id, d.click_time, d.ios_device_id, d.imei, d.oaid, d.android_id, NULL, s.sent_at FROM adclick_docs d LEFT JOIN sent s USING (id)
+),
+found AS (
+  SELECT l.uid, l.login_time, v.id, v.click_time, v.until IS NULL AS lasts,
+         coalesce(v.sent_at <= a.login_at, true) AND coalesce(v.until > a.login_at, true) AS there
+  FROM valid l JOIN login_arrivals a ON a.record = array_to_string(string_split(l.uid, '_')[1:5], '_')
+  JOIN versions v ON v.click_time <= l.login_time AND (
+       (NOT {_blank('l.ios_device_id')} AND l.ios_device_id = v.ios_device_id)
+    OR (NOT {_blank('l.imei')} AND l.imei = v.imei)
+    OR (NOT {_blank('l.oaid')} AND l.oaid = v.oaid)
+    OR (NOT {_blank('l.android_id')} AND l.android_id = v.android_id))
+)
+SELECT * FROM (
+  SELECT uid, login_time, (max((click_time, id)) FILTER (WHERE there))[2] AS live_click, (max((click_time, id)) FILTER (WHERE lasts))[2] AS final_click
+  FROM found GROUP BY uid, login_time)
+WHERE live_click IS DISTINCT FROM final_click"""
+
 AD_ACTIVATION_DELAYS_SQL = f"""{_BASE}, {_matches_cte(as_of=True)}
 SELECT c_ad_id AS ad_id, count(*) AS logins, quantile_disc(login_time - ctime, 0.1) AS p10_ms,
        quantile_disc(login_time - ctime, 0.5) AS median_ms, quantile_disc(login_time - ctime, 0.9) AS p90_ms

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and
 # skew-join splitting), a fixed UTC session zone, and no web UI.
@@ -63,6 +63,14 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back: computed once,
+    with a short lineage that survives lost executors."""
+    path = fresh_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def drop_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder that ``fresh_dir`` named in this process; any other
     path is refused."""

@@ -8,6 +8,7 @@ import datetime as dt
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import format_local_millis
@@ -15,6 +16,7 @@ from adpulse.operators import attribution as A
 from adpulse.operators import audiences as AU
 from adpulse.operators import behavior as B
 from adpulse.operators import capping, clicks as C, identity, logins as L, rules as R, sensors as S
+from adpulse.operators.click_search import latest_up_to
 from adpulse.operators.windows import sliding_window_counts, top_n_per_window
 from adpulse.sources.messages import ENVELOPE_SCHEMA
 
@@ -305,6 +307,74 @@ def test_attribution_matches_brute_force_on_random_rows(spark):
         assert got == brute(True)
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_corrections_against_replaying_the_store(spark, seed):
+    """Random arrivals on few devices, so that most times and ids collide."""
+    rng = random.Random(seed)
+    versions, sent = [], {}
+    for k in range(120):
+        device, time = rng.choice("abc"), rng.randint(0, 30)
+        if rng.random() < 0.3:
+            replaced = rng.choice([None, rng.randint(0, 60)])
+            versions.append((f"c{k}", time, device, None, replaced))
+            if replaced is not None:
+                versions.append((f"c{k}", rng.randint(0, 30), rng.choice("abc"), replaced, None))
+        else:
+            versions.append((f"c{k}", time, device, rng.randint(0, 60), None))
+    logins = [(f"u{k}", rng.choice([None, *range(35)]), rng.choice("abcd"), rng.randint(-5, 65)) for k in range(150)]
+    want = set()
+    for uid, time, device, by in logins:
+        match = [v for v in versions if time is not None and v[2] == device and v[1] <= time]
+        live = max([(v[1], v[0]) for v in match if (v[3] is None or v[3] <= by) and (v[4] is None or v[4] > by)], default=(0, None))[1]
+        final = max([(v[1], v[0]) for v in match if v[4] is None], default=(0, None))[1]
+        if live != final:
+            want.add((uid, time, live, final))
+    blank = ", imei string, oaid string, android_id string"
+    vdf = spark.createDataFrame([(*v, None, " ", "") for v in versions],
+                                "id string, click_time long, ios_device_id string, arrived_at long, replaced_at long" + blank)
+    ldf = spark.createDataFrame([(u, "x", t, d, by, None, "", "") for u, t, d, by in logins],
+                                "uid string, user_id string, login_time long, ios_device_id string, arrived_at long" + blank)
+    got = A.attribution_corrections(ldf, vdf)
+    assert got.columns == ["uid", "login_time", "live_click", "final_click"]
+    assert want and {tuple(r) for r in got.collect()} == want
+    early = vdf.where("replaced_at is null").withColumn("arrived_at", F.lit(-100).cast("long"))
+    assert A.attribution_corrections(ldf, early).count() == 0
+
+
+def test_busy_hour_of_one_device_is_spread_over_tasks(spark):
+    """All rows share one device id and hour; repeats in one millisecond count once."""
+    hour = spark.range(40_000).select(F.lit("ios").alias("kind"), F.lit("x").alias("value"), (F.col("id") % 20_000 * 180).alias("t"))
+    clicks = hour.withColumn("click", F.struct(F.col("t").alias("click_time"), F.lit("c").alias("id")))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = latest_up_to(hour.withColumn("t", F.col("t") + 1), clicks, ["kind", "value"])
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(sizes) == 20_000 and len(sizes) >= 6 and max(sizes) < 8_000
+
+
+@pytest.mark.parametrize("expression,result", [
+    ("cast(ts as string) like '17%'", "true"), ("pmod(hash(ts), 2) = 0", "false"), ("length(cast(ts as string)) > 13", "false"),
+    ("length(id) * 2000000000", None), ("ts * ts", None), ("-ts - 9223372036854775807", None), ("cast(ts as int)", None), ("ts + 1", "1748739600124"),
+    ("cast('27.4' as int) + 1", "28"), ("case when ts between 1 and ts + 1 then 'it''s' else id end", "it's"), ("- temperature * 2", "-3.0"),
+    ("aggregate(array(1, 2), 0, (a, x) -> a + x)", "3"), ("concat('(1 + 2)', id, 1 + 2)", "(1 + 2)abc3"), ("ts % 0", None)])
+def test_stored_rule_results(spark, expression, result):
+    reading = spark.createDataFrame([("abc", 1748739600123, 1.5)], "id string, ts long, temperature double")
+    usable, problems = R.split_usable(spark, [R.Rule(1, "r", expression)], reading.schema)
+    assert not problems and [r.result for r in R.apply_rules(spark, reading, usable, keep=["id"]).collect()] == [result]
+
+
+def test_json_objects_with_any_white_space_and_number_texts(spark):
+    payloads = {'\n\t {"adId":1.50}\r\n': "1.50", '{"x":{"adId":1.5},"adId":1.50}': "1.50", '{"x":[{"adId":1.5},2],"adId":1e2 }': "1e2",
+                '{"adId":"1.50"}': "1.50", '{"adName":"{x}","adId":2.0}': "2.0", '{"a":1},"end":1} junk': None, '{"a":1},{"b":2}': None,
+                '{"a":1} x': None, '{"a":1}]': None, "[1]": None, '"{"': None, "{'adId':1}": None}
+    msgs = spark.createDataFrame([("t", 0, n, bytearray(p.encode())) for n, p in enumerate(payloads)], "topic string, partition int, offset long, value binary")
+    got = {int(r.id.split("_")[2]): r.ad_id for r in C.parse_clicks(msgs).collect()}
+    assert got == {n: v for n, v in enumerate(payloads.values()) if v is not None}
+
+
 def test_command_line_lists_the_jobs():
     from adpulse.__main__ import batch_jobs
     jobs = batch_jobs()

@@ -19,7 +19,7 @@ JOBS = {
              "click_cap_exempt_blank", "click_blacklist", "click_ingest_capped", "click_ingest_uncapped",
              "click_store_audit", "ad_daily_click_summary"],
     attribution: ["parse_logins", "invalid_logins", "valid_new_logins", "attribute_last_click",
-                  "attribute_last_click_as_of", "ad_activation_delays", "unattributed_logins", "activation_rejects",
+                  "attribute_last_click_as_of", "attribution_corrections", "ad_activation_delays", "unattributed_logins", "activation_rejects",
                   "activation_documents", "new_user_attribution", "activations_by_ad_daily",
                   "ad_conversion_funnel"],
     sensors: ["parse_sensor_readings", "sensor_bad_lines", "route_by_threshold", "select_high_readings",
@@ -38,7 +38,7 @@ def test_matches_reference_sql_on_odd_tables(spark, module, name):
 
 
 @pytest.mark.parametrize("name", ["hot_items_top5_hourly", "click_ingest_capped", "new_user_attribution",
-                                  "sensor_routing", "audience_membership"])
+                                  "attribution_corrections", "sensor_routing", "audience_membership"])
 def test_matches_reference_sql_on_smallest_scale(spark, name):
     module = next(m for m, names in JOBS.items() if name in names)
     folder = data_folder("sf0.001")
