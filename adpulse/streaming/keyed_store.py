@@ -3,7 +3,9 @@
 Each micro-batch writes its rows to ``<root>/batch_id=<n>``, replacing that
 folder if the batch is replayed after a failure; a reader resolves each key
 to one row. Writes are therefore idempotent, and a store can be seeded with
-an initial table as batch ``-1``.
+an initial table as batch ``-1``. Spark marks a batch's folder once all its
+files are in place, and readers follow only marked folders: who reads during a
+write sees the store without the batch or with all of it.
 """
 
 from __future__ import annotations
@@ -30,9 +32,16 @@ def seed(df: DataFrame, root: str) -> None:
     write_batch(df, root, SEED_BATCH)
 
 
+def finished_batches(spark: SparkSession, root: str) -> list[str]:
+    """The folders of completely written batches."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(root, "batch_id=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(mark.getPath().getParent()) for mark in found or [])
+
+
 def read_rows(spark: SparkSession, root: str) -> DataFrame:
-    """All written rows with their ``batch_id``."""
-    return spark.read.parquet(root)
+    """All rows of finished batches with their ``batch_id``."""
+    return spark.read.option("basePath", root).parquet(*finished_batches(spark, root) or [root])
 
 
 def resolve(rows: DataFrame, key: str, prefer: list[Column]) -> DataFrame:

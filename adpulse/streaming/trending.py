@@ -14,15 +14,18 @@ still-open ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import behavior as B
 from adpulse.operators.rows import rows_where
-from adpulse.operators.windows import banner_text, ranking_text, window_ends
+from adpulse.operators.windows import banner_report, ranking_report, top_n_per_window, window_ends
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 from adpulse.streaming.common import start
+from adpulse.streaming.keyed_store import read_rows, write_batch
 
 # Event times Spark's timestamps can hold (epoch seconds); others are quarantined.
 MAX_ABS_SECONDS = 9_000_000_000_000
@@ -86,26 +89,17 @@ def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_m
     return views.groupBy("window", key).agg(F.count(F.lit(1)).alias("view_count"))
 
 
-def rankings_stream(counts: DataFrame, n: int = 5, key: str = "item_id", buckets: int = 64) -> DataFrame:
-    """Rank each closed window's counts (count desc, key asc): ``window_end``
-    and ``top``, the (rank, key, views) entries 1..n.
-
-    Two more aggregations, each emitted when the window closes: the top ``n``
-    per (window, hash bucket of the key), then the top ``n`` of those per
-    window. No state row ever holds more than ``1/buckets`` of a window's
-    keys, or ``buckets * n`` candidates, however large the catalogue."""
-    packed = F.struct((-F.col("view_count")).alias("neg"), F.col(key).alias("k"))
-    per_bucket = counts.groupBy("window", F.pmod(F.xxhash64(key), F.lit(buckets)).alias("bucket")) \
-        .agg(F.slice(F.sort_array(F.collect_list(packed)), 1, n).alias("top"))
-    candidates = per_bucket.select("window", F.explode("top").alias("t"))
-    ranked = candidates.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("t")), 1, n).alias("top"))
-    return ranked.select(F.unix_millis(F.col("window.end")).alias("window_end"), F.transform("top", lambda t, i: F.struct(
-        (i + 1).cast("int").alias("rank"), t["k"].alias("key"), (-t["neg"]).alias("views"))).alias("top"))
+def _start_ranked(counts: DataFrame, n: int, shape: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
+                  trigger: dict | None) -> StreamingQuery:
+    """Rank windows as they close. All counts of a window arrive in the batch
+    in which it closes, so they are ranked there like a table: each task sends
+    on at most ``n`` rows per window, and no state holds a window's items."""
+    closed = counts.select("item_id", F.unix_millis(F.col("window.end")).alias("window_end"), "view_count")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(shape(top_n_per_window(batch, "item_id", n)), out_path, batch_id)
 
-def top_n_stream(counts: DataFrame, n: int = 5, key: str = "item_id") -> DataFrame:
-    """The rankings with one row per window and rank."""
-    return rankings_stream(counts, n, key).select("window_end", F.inline("top").alias("rank", key, "view_count"))
+    return start(closed.writeStream.foreachBatch(write).outputMode("append"), checkpoint, trigger)
 
 
 def start_window_counts(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000,
@@ -120,23 +114,23 @@ def start_window_counts(stream: DataFrame, out_path: str, checkpoint: str, size_
 def start_hot_items(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int, slide_ms: int,
                     delay_ms: int, n: int = 5, watermark_all_behaviour: bool = False,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Append one complete top-``n`` ranking per closed window."""
+    """One complete top-``n`` ranking per closed window, a row for each rank;
+    read them with ``read_closed``."""
     counts = window_counts_stream(stream, size_ms, slide_ms, delay_ms, watermark_all_behaviour=watermark_all_behaviour)
-    ranked = top_n_stream(counts, n)
-    return start(ranked.writeStream.format("parquet").option("path", out_path).outputMode("append"),
-                 checkpoint, trigger)
+    return _start_ranked(counts, n, lambda ranked: ranked, out_path, checkpoint, trigger)
 
 
 def start_reports(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int, slide_ms: int,
                   delay_ms: int, n: int = 5, watermark_all_behaviour: bool = False, banner: bool = False,
                   trigger: dict | None = None) -> StreamingQuery:
-    """Append one text report per closed window: ``window_end, report``."""
+    """One text report per closed window: ``window_end, report``."""
     counts = window_counts_stream(stream, size_ms, slide_ms, delay_ms, watermark_all_behaviour=watermark_all_behaviour)
-    top = F.col("top")
-    text = banner_text(F.col("window_end"), top) if banner else ranking_text(top)
-    reports = rankings_stream(counts, n).select("window_end", text.alias("report"))
-    return start(reports.writeStream.format("parquet").option("path", out_path).outputMode("append"),
-                 checkpoint, trigger)
+    return _start_ranked(counts, n, banner_report if banner else ranking_report, out_path, checkpoint, trigger)
+
+
+def read_closed(spark: SparkSession, out_path: str) -> DataFrame:
+    """What ``start_hot_items`` or ``start_reports`` wrote so far."""
+    return read_rows(spark, out_path).drop("batch_id")
 
 
 def start_counted_views(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int = 10_000, slide_ms: int = 3_000,

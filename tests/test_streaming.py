@@ -82,6 +82,8 @@ def test_keyed_store_replay_and_compaction(spark, tmp_path):
     keyed_store.write_batch(rows([("a", 3), ("c", 3)]), root, 1)  # a replayed batch overwrites itself
     want = [("a", 3), ("b", 1), ("c", 3)]
     assert sorted(tuple(r) for r in keyed_store.read_latest(spark, root, "id").collect()) == want
+    rows([("d", 4)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(keyed_store.batch_path(root, 2))
+    assert keyed_store.read_rows(spark, root).where("id = 'd'").count() == 0  # not marked as finished yet
     keyed_store.compact(spark, root, compacted, "id")
     assert sorted(tuple(r) for r in keyed_store.read_latest(spark, compacted, "id").collect()) == want
 
@@ -165,7 +167,7 @@ def test_reports_are_written_as_windows_close(spark, tmp_path):
     write_trigger(spark, stage, 1, [("b", 0, 2, 2, f"1,7,1,pv,{base + 2}"), ("b", 0, 3, 3, f"2,8,1,pv,{base + 3}")])
     write_trigger(spark, stage, 2, [("b", 0, 4, 60, f"1,8,1,cart,{base + 60}")])
     run_to_end(ST.start_reports(stream_of(spark, stage), out, ckpt, 30_000, 30_000, 0, watermark_all_behaviour=True))
-    assert [tuple(r) for r in spark.read.parquet(out).collect()] == \
+    assert [tuple(r) for r in ST.read_closed(spark, out).collect()] == \
         [((base + 30) * 1000, "NO 1 ,item:7,views:2\nNO 2 ,item:8,views:1\n\n\n")]
     run_to_end(ST.start_future_quarantine(stream_of(spark, stage), future, future_ckpt))
     assert [r.record_id for r in SI.read_appended(spark, future).collect()] == ["b_0_1"]
