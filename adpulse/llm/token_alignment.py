@@ -1,6 +1,7 @@
 """Aligning the tokens of two tokenizers over a corpus.
 
-Tokenizer A is byte-level BPE (a ``tokenizers`` JSON file), B is piece BPE
+Tokenizer A is byte-level BPE (a ``tokenizers`` JSON file whose ids follow the
+order of its merges), B is piece BPE
 with byte fallback (a ``sentencepiece`` model). Where tokens of both end at
 one byte, a text is cut into groups, and every A token of a group is linked to
 every B token of it. A pair of ids counts the documents that hold it linked.
@@ -28,7 +29,6 @@ import functools
 import hashlib
 import heapq
 import json
-import os
 import re
 from collections.abc import Iterator
 from itertools import chain
@@ -49,6 +49,8 @@ FAN_IN = 256
 BATCH_BYTES = 3_000_000
 #: Bits of a B id in a pair.
 B_BITS = 24
+#: How byte-level BPE cuts a text before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE = "[^\\S\\x1c-\\x1f]"
 _UNEVEN = re.compile(f"{_SPACE} ")
 _CUT = re.compile("(?<=[\\S\\x1c-\\x1f])(?= )")
@@ -90,18 +92,17 @@ class Aligner:
     """Both tokenizers, and what their ids stand for."""
 
     def __init__(self, a_file: bytes, b_file: bytes):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        self.a = Tokenizer.from_str(a_file.decode())
-        self.a.encode_special_tokens = True
+        from tiktoken import Encoding
+        plain, model = _plain_bytes(), json.loads(a_file)
+        special = {t["content"] for t in model.get("added_tokens", [])}
+        ranks = {bytes(plain[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+        self.a = Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=b_file)
         self.space = self.b.piece_to_id("▁")
-        plain, vocabulary = _plain_bytes(), self.a.get_vocab()
-        special = {t["content"] for t in json.loads(a_file).get("added_tokens", [])}
-        a_bytes = [b""] * (1 + max(vocabulary.values()))
-        for token, i in vocabulary.items():
-            a_bytes[i] = token.encode() if token in special else bytes(plain[c] for c in token)
+        a_bytes = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            a_bytes[i] = token
         b_bytes = [bytes([int(t[3:5], 16)]) if self.b.is_byte(i) else t.replace("▁", " ").encode()
                    for i, t in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))]
         self.bytes = (a_bytes, b_bytes)
@@ -111,14 +112,21 @@ class Aligner:
 
     def tokens(self, pieces: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Pieces start with a space, which B adds by itself."""
-        few = range(0, len(pieces), 4096)
-        return ([e.ids for k in few for e in self.a.encode_batch_fast(pieces[k:k + 4096], add_special_tokens=False)],
+        return (list(map(self.a.encode_ordinary, pieces)),
                 [ids or [self.space] for ids in self.b.encode([p[1:] for p in pieces], num_threads=1)])
 
     def exact(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
         """Whether both tokenizers give each piece back byte for byte."""
-        a_bytes, b_bytes = (known.__getitem__ for known in self.bytes)
-        return np.array([b"".join(map(a_bytes, x)) == b"".join(map(b_bytes, y)) == p.encode() for p, x, y in zip(pieces, a, b)], bool)
+        sides = [(known.__getitem__, ids) for known, ids in zip(self.bytes, (a, b))]
+        sent = [p.encode() for p in pieces]
+        sizes = np.fromiter(map(len, sent), np.int64, len(sent))
+        same = np.ones(len(pieces), bool)
+        for (known, ids), length in zip(sides, self.lengths):
+            flat = _flat(ids)
+            own = np.diff(np.append(0, np.cumsum(length[flat.ids]))[np.append(0, np.cumsum(flat.sizes))])
+            if (own != sizes).any() or b"".join(map(known, flat.ids.tolist())) != b"".join(sent):
+                same &= np.array([b"".join(map(known, x)) == p for x, p in zip(ids, sent)], bool)
+        return same
 
     def align(self, a: Tokens, b: Tokens) -> Pieces:
         """Pieces must be exact, so that both sides have the same bytes."""
@@ -213,7 +221,7 @@ def _encode(files, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         many = found.sizes[used]
         at = np.repeat(found.starts[used] - np.cumsum(many) + many, many) + np.arange(many.sum())
         pair, row, linked = found.pairs[at], np.repeat(doc, many), found.times[at]
-        order = np.lexsort((row, pair))
+        order = np.argsort(pair, kind="stable")
         pair, row, linked = pair[order], row[order], linked[order]
         new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (row[1:] != row[:-1]))[:len(pair)])
         linked = np.add.reduceat(linked, new) if len(new) else linked
