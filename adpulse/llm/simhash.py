@@ -186,4 +186,4 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The document with the smallest id of each component, with all its
     columns. Rows that repeat that id all stay."""
     first = near_duplicates(docs).where(F.col("doc") == F.col("component")).select(F.col("doc").alias("first_of_group")).distinct()
-    return docs.join(first, doc_key(docs) == F.col("first_of_group"), "left_semi")
+    return docs.join(first, doc_key(docs) == first["first_of_group"], "left_semi")

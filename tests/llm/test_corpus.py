@@ -117,7 +117,8 @@ def test_near_duplicates(docs, texts):
                     group[a] = group[b] = min(group[a], group[b])
     got = {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicates(docs).collect()}
     assert got == {i: (f"{prints[i]:016x}", group[i]) for i in texts}
-    assert sorted(r.doc_id for r in simhash.one_of_each_group(docs).collect()) == sorted(set(group.values()))
+    kept = simhash.one_of_each_group(docs.withColumn("first_of_group", F.lit(1)).withColumn("doc", F.lit("x")))
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
 def test_dense_near_duplicates_meet_in_one_component():
