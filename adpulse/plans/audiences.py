@@ -61,12 +61,11 @@ def audience_membership_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audience_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Append the built sets to an empty table, read them back by rule name
-    and unpack every member."""
+    """Append the built sets to an empty table, read back those with a rule
+    name (a filter that reaches the scan) and unpack every member."""
     path = fresh_dir(spark, "audience-table")
     write_audience_store(AU.build_store(_members(spark, folder)), path)
-    names = [r["rule_name"] for r in read_audience_store(spark, path).select("rule_name").distinct().collect()]
-    return AU.unpack_store(read_audience_store(spark, path, names))
+    return AU.unpack_store(read_audience_store(spark, path).where(F.col("rule_name").isNotNull()))
 
 
 def approx_audience_sizes(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

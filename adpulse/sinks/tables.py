@@ -33,3 +33,9 @@ def print_rows(df: DataFrame, label: str | None = None, stream: bool = False, **
         return out.writeStream.format("console").options(**options).start()
     out.show(truncate=False)
     return None
+
+
+def print_texts(texts: DataFrame, order_by: str, column: str = "report") -> None:
+    """Print one text per row, in order, fetching one partition at a time."""
+    for row in texts.orderBy(order_by).select(column).toLocalIterator():
+        print(row[0])

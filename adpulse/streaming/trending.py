@@ -23,9 +23,10 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.operators import behavior as B
 from adpulse.operators.rows import rows_where
 from adpulse.operators.windows import banner_report, ranking_report, top_n_per_window, window_ends
+from adpulse.sinks.tables import print_texts
 from adpulse.sources.messages import RECORD_KEY, distinct_records, record_id
 from adpulse.streaming.common import start
-from adpulse.streaming.keyed_store import read_rows, write_batch
+from adpulse.streaming.keyed_store import batch_path, read_rows, write_batch
 
 # Event times Spark's timestamps can hold (epoch seconds); others are quarantined.
 MAX_ABS_SECONDS = 9_000_000_000_000
@@ -90,7 +91,7 @@ def window_counts_stream(stream: DataFrame, size_ms: int, slide_ms: int, delay_m
 
 
 def _start_ranked(counts: DataFrame, n: int, shape: Callable[[DataFrame], DataFrame], out_path: str, checkpoint: str,
-                  trigger: dict | None) -> StreamingQuery:
+                  trigger: dict | None, printed: bool = False) -> StreamingQuery:
     """Rank windows as they close. All counts of a window arrive in the batch
     in which it closes, so they are ranked there like a table: each task sends
     on at most ``n`` rows per window, and no state holds a window's items."""
@@ -98,6 +99,8 @@ def _start_ranked(counts: DataFrame, n: int, shape: Callable[[DataFrame], DataFr
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(shape(top_n_per_window(batch, "item_id", n)), out_path, batch_id)
+        if printed:
+            print_texts(batch.sparkSession.read.parquet(batch_path(out_path, batch_id)), "window_end")
 
     return start(closed.writeStream.foreachBatch(write).outputMode("append"), checkpoint, trigger)
 
@@ -122,10 +125,11 @@ def start_hot_items(stream: DataFrame, out_path: str, checkpoint: str, size_ms:
 
 def start_reports(stream: DataFrame, out_path: str, checkpoint: str, size_ms: int, slide_ms: int,
                   delay_ms: int, n: int = 5, watermark_all_behaviour: bool = False, banner: bool = False,
-                  trigger: dict | None = None) -> StreamingQuery:
-    """One text report per closed window: ``window_end, report``."""
+                  trigger: dict | None = None, printed: bool = False) -> StreamingQuery:
+    """One text report per closed window: ``window_end, report``. With
+    ``printed`` the job also prints each report as its window closes."""
     counts = window_counts_stream(stream, size_ms, slide_ms, delay_ms, watermark_all_behaviour=watermark_all_behaviour)
-    return _start_ranked(counts, n, banner_report if banner else ranking_report, out_path, checkpoint, trigger)
+    return _start_ranked(counts, n, banner_report if banner else ranking_report, out_path, checkpoint, trigger, printed)
 
 
 def read_closed(spark: SparkSession, out_path: str) -> DataFrame:

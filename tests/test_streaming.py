@@ -159,15 +159,16 @@ def test_rejects_of_live_jobs_are_kept_once(spark, tmp_path):
     assert {r.record_id: r.reason for r in unusable_logins(logins).collect()} == {"l_0_0": "no_device_id", "l_0_2": "not_json"}
 
 
-def test_reports_are_written_as_windows_close(spark, tmp_path):
+def test_reports_are_written_and_printed_as_windows_close(spark, tmp_path, capsys):
     """An event stamped years ahead closes no window and goes to the quarantine."""
     stage, out, ckpt, future, future_ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt", "future", "future-ckpt"))
     base = 1748739600
     write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base + 1}"), ("b", 0, 1, 0, f"1,9,1,pv,{base + 10 ** 9}")])
     write_trigger(spark, stage, 1, [("b", 0, 2, 2, f"1,7,1,pv,{base + 2}"), ("b", 0, 3, 3, f"2,8,1,pv,{base + 3}")])
     write_trigger(spark, stage, 2, [("b", 0, 4, 60, f"1,8,1,cart,{base + 60}")])
-    run_to_end(ST.start_reports(stream_of(spark, stage), out, ckpt, 30_000, 30_000, 0, watermark_all_behaviour=True))
-    assert [tuple(r) for r in ST.read_closed(spark, out).collect()] == \
-        [((base + 30) * 1000, "NO 1 ,item:7,views:2\nNO 2 ,item:8,views:1\n\n\n")]
+    run_to_end(ST.start_reports(stream_of(spark, stage), out, ckpt, 30_000, 30_000, 0, watermark_all_behaviour=True, printed=True))
+    report = "NO 1 ,item:7,views:2\nNO 2 ,item:8,views:1\n\n\n"
+    assert [tuple(r) for r in ST.read_closed(spark, out).collect()] == [((base + 30) * 1000, report)]
+    assert capsys.readouterr().out == report + "\n"
     run_to_end(ST.start_future_quarantine(stream_of(spark, stage), future, future_ckpt))
     assert [r.record_id for r in SI.read_appended(spark, future).collect()] == ["b_0_1"]
