@@ -15,7 +15,7 @@ import sys
 from adpulse.plans import attribution, audiences, clicks, messages, rules, sensors, shoppers, trending
 from adpulse.session import build_session
 
-MODULES = [messages, trending, clicks, attribution, sensors, rules, audiences]
+MODULES = [messages, trending, shoppers, clicks, attribution, sensors, rules, audiences]
 
 
 def batch_jobs() -> dict:
