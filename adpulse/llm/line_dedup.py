@@ -8,8 +8,8 @@ Distinct line digests are counted with map-side sums. Those over the
 threshold are dealt into shards, each a minimal perfect hash over arrays of
 fingerprints, counts and keeping documents. Documents send packed digests to
 the shards and stream through them, so no task holds more than one shard and
-one batch, however often a line occurs; a shard is copied to ``COPIES`` tasks
-to spread very common lines.
+one batch, however often a line occurs. Each shard is copied to as many tasks
+as its share of all lines needs, so very common lines are spread.
 
 Every row is a document; a null id is smaller than all others and rows with
 equal ids keep or lose a line alike. Null and empty texts are one empty line.
@@ -33,7 +33,9 @@ from adpulse.session import fresh_dir
 MIN_CHARS = 20
 MIN_DOCS = 3
 SHARD_KEYS = 1 << 18
+#: Fewest copies of a shard, and the lines that one copy looks up.
 COPIES = 8
+LINES_PER_COPY = 1 << 24
 _STRIP = SPACES.encode()
 
 
@@ -116,16 +118,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared = spark.read.parquet(path)
     shards = 1 + shared.count() // SHARD_KEYS
 
-    copies = F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))).alias("copy")
-    index = build_shards(shared, shards).select("shard", copies, F.lit(False).alias("is_probe"), "payload")
-    probes = _packed(lines.withColumn("shard", _shard_of(shards)))
+    copies = max(COPIES, lines.count() // (shards * LINES_PER_COPY))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
+    index = build_shards(shared, shards).select("shard", copy, F.lit(False).alias("is_probe"), "payload")
+    probes = _packed(lines.withColumn("shard", _shard_of(shards)), copies)
     drops = index.unionByName(probes).repartition(F.col("shard"), F.col("copy")) \
         .sortWithinPartitions("shard", "copy", "is_probe").select("shard", "is_probe", "payload") \
         .mapInArrow(_probe, "doc long, line long")
     return drops.groupBy("doc").agg(F.collect_set("line").alias("dropped"))
 
 
-def _packed(lines: DataFrame) -> DataFrame:
+def _packed(lines: DataFrame, copies: int) -> DataFrame:
     """One row per shard and input batch instead of one per line."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
@@ -135,7 +138,7 @@ def _packed(lines: DataFrame) -> DataFrame:
             own, start = np.unique(shard[order], return_index=True)
             payload = [[k.tobytes(), i.astype("<i8").tobytes()]
                        for k, i in zip(np.split(keys, start[1:]), np.split(ids, start[1:]))] if len(own) else []
-            copy = [(number + int(i)) % COPIES for i in (ids[start] if len(own) else [])]
+            copy = [(number + int(i)) % copies for i in (ids[start] if len(own) else [])]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(own, pa.int32()), pa.array(copy, pa.int32()), pa.array([True] * len(own), pa.bool_()),
                  pa.array(payload, pa.list_(pa.binary()))], ["shard", "copy", "is_probe", "payload"])

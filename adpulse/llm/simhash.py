@@ -14,8 +14,8 @@ from level to level, and pairs of groups beyond the limit are pruned whole.
 Each node returns a spanning forest of its links, never all pairs.
 
 Null and empty texts have fingerprint zero and link like any other. A null id
-is smaller than all others, so its component has a null id. An empty table
-gives an empty result.
+is smaller than all others, so its component has a null id. Texts that share an
+id are linked by their fingerprints alone. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.components import smallest_reachable
 from adpulse.llm.words import doc_key, id_of
-from adpulse.session import fresh_dir
+from adpulse.session import fresh_dir, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -62,7 +62,7 @@ def fingerprint(text: bytes | None) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([fingerprint(t.as_py()) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(prints)], ["doc", "print"])
+        yield pa.RecordBatch.from_arrays([batch["doc"], batch["text_hash"], pa.array(prints)], ["doc", "text_hash", "print"])
 
 
 def gray_rank(prints: np.ndarray) -> np.ndarray:
@@ -129,25 +129,24 @@ def forest(prints: np.ndarray) -> np.ndarray:
 
 def _node_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links below each upper node; rows come sorted by node."""
-    def links(prints: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(gray_rank(prints))
-        prints, docs = prints[order], docs[order]
-        first = docs[forest(prints)]
-        apart = docs != first
-        a, b = np.maximum(docs, first)[apart], np.minimum(docs, first)[apart]
+    def links(prints: np.ndarray) -> pa.RecordBatch:
+        prints = prints[np.argsort(gray_rank(prints))]
+        own, first = prints.view(np.int64), prints[forest(prints)].view(np.int64)
+        apart = own != first
+        a, b = np.maximum(own, first)[apart], np.minimum(own, first)[apart]
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     kept: list[np.ndarray] = []
     for batch in batches:
-        rows = np.stack([batch[c].to_numpy() for c in ("mask", "pattern", "print", "doc")])
+        rows = np.stack([batch[c].to_numpy() for c in ("mask", "pattern", "print")])
         rows = np.concatenate([*kept, rows], axis=1)
         cut = np.flatnonzero((np.diff(rows[:2], axis=1) != 0).any(axis=0)) + 1
         for start, end in zip(np.concatenate([[0], cut[:-1]]).astype(int), cut):
             if end - start > 1:
-                yield links(rows[2, start:end].view(np.uint64), rows[3, start:end])
+                yield links(rows[2, start:end].view(np.uint64))
         kept = [rows[:, cut[-1] if len(cut) else 0:]]
     if kept and kept[0].shape[1] > 1:
-        yield links(kept[0][2].view(np.uint64), kept[0][3])
+        yield links(kept[0][2].view(np.uint64))
 
 
 def _band_masks() -> list[int]:
@@ -158,32 +157,43 @@ def _band_masks() -> list[int]:
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc`` (its key), ``doc_id``, ``fingerprint`` as
-    16 hex digits, ``component`` (a key) and ``component_id``, the smallest id
-    reachable over links."""
+    """One row per document: ``doc`` (its key), ``doc_id``, ``text_hash``,
+    ``fingerprint`` as 16 hex digits, ``component`` (a key), ``component_id``,
+    the smallest id reachable over links, and ``group``, which names the
+    component even where ids repeat."""
     spark = docs.sparkSession
     path = fresh_dir(spark, "fingerprints")
-    docs.select(doc_key(docs).alias("doc"), F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(_fingerprints, "doc long, print long").write.parquet(path)
+    docs.select(doc_key(docs).alias("doc"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text")) \
+        .mapInArrow(_fingerprints, "doc long, text_hash long, print long").write.parquet(path)
     prints = spark.read.parquet(path)
     entries = prints.groupBy("print").agg(F.min("doc").alias("doc"))
 
     signed = [m - (1 << 64) if m >> 63 else m for m in _band_masks()]
     nodes = F.explode(F.array(*[F.struct(F.lit(k).cast("long").alias("mask"), F.col("print").bitwiseAND(F.lit(m)).alias("pattern"))
                                 for k, m in enumerate(signed)])).alias("node")
-    links = entries.select(nodes, "print", "doc").select("node.mask", "node.pattern", "print", "doc") \
+    links = prints.select("print").distinct().select(nodes, "print").select("node.mask", "node.pattern", "print") \
         .repartition(F.col("mask"), F.col("pattern")).sortWithinPartitions("mask", "pattern") \
         .mapInArrow(_node_links, "a long, b long").distinct()
     found = smallest_reachable(links)
-    component = entries.join(found, F.col("doc") == F.col("node"), "left") \
-        .select("print", F.coalesce("component", "doc").alias("component"))
-    return prints.join(component, "print").select(
-        "doc", id_of(F.col("doc")).alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        "component", id_of(F.col("component")).alias("component_id"))
+    grouped = entries.join(found, F.col("print") == F.col("node"), "left") \
+        .select("print", "doc", F.coalesce("component", "print").alias("group"))
+    smallest = grouped.groupBy("group").agg(F.min("doc").alias("component"))
+    return prints.join(grouped.drop("doc").join(smallest, "group"), "print").select(
+        "doc", id_of(F.col("doc")).alias("doc_id"), "text_hash", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        "component", id_of(F.col("component")).alias("component_id"), "group")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The document with the smallest id of each component, with all its
-    columns. Rows that repeat that id all stay."""
-    first = near_duplicates(docs).where(F.col("doc") == F.col("component")).select(F.col("doc").alias("first_of_group")).distinct()
-    return docs.join(first, doc_key(docs) == first["first_of_group"], "left_semi")
+    """One row of each component, with all its columns: that of the smallest
+    id. If the id has several texts there, one of them stays; of equal rows,
+    one."""
+    texts = near_duplicates(docs).groupBy("group", "doc", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = saved(texts.groupBy("group").agg(F.min(F.struct("doc", "text_hash", "copies")).alias("first")).select("first.*"), "kept-texts")
+
+    def rows_of(kept: DataFrame) -> DataFrame:
+        return docs.join(kept, (doc_key(docs) == kept["doc"]) & (F.xxhash64(docs["text"]) == kept["text_hash"]), "left_semi")
+
+    repeated = first.where("copies > 1")
+    if repeated.isEmpty():
+        return rows_of(first)
+    return rows_of(first.where("copies = 1")).unionByName(rows_of(repeated).dropDuplicates(["doc_id", "text"]))

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from adpulse.llm import curriculum, decontamination, line_dedup, passages, quality_rules, simhash
 
 SCHEMA = "doc_id long, text string, source string, row string, doc string, position double"
@@ -222,6 +223,33 @@ def test_one_id_with_several_texts(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_near_duplicate_groups_keep_one_row_though_ids_repeat(spark):
+    one, two, three = (" ".join(f"{c}{k}" for k in range(80)) for c in "abc")
+    rows = [(1, one, "x"), (1, one, "x"), (5, one, "y"), (5, two, "y"), (5, two, "y"), (5, three, "y"), (None, two, "z"), (7, three, "z")]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, group string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one, "x"), (5, three, "y"), (None, two, "z")], key=str)
+
+
+def test_pipeline_from_documents_to_mix(spark, tmp_path):
+    """Made-up documents, each of which one stage must treat."""
+    draw = random.Random(3)
+    vocabulary = ["the", "of", "and", "to", "in", "is"] * 20 + ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(800)]
+
+    def prose(n):
+        return " ".join(draw.choices(vocabulary, k=n))
+
+    footer, passage, long = "Read more of our stories on the front page", prose(30), prose(400)
+    texts = {i: prose(150) + "\n" + footer for i in range(10)}
+    texts |= {20: long, 21: long, 22: "buy now " * 60, 23: prose(80) + " " + passage + " " + prose(80), 24: None}
+    spark.createDataFrame([(i, t, "web") for i, t in texts.items()], "doc_id long, text string, source string") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("item", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(found) == {*range(10), 20, 23}
+    assert all((footer in text) == (i == 9) for i, text in found.items())
+    assert all(passage not in text for text in found.values())
+
+
 def test_digest_of_kept_text_is_plain_sha256(docs):
     row = passages.dedup_passages(docs).select("kept_text", F.sha2("kept_text", 256).alias("h")).first()
     assert row.h == hashlib.sha256(row.kept_text.encode()).hexdigest()
