@@ -24,7 +24,7 @@ JOBS = {
                   "ad_conversion_funnel"],
     sensors: ["parse_sensor_readings", "sensor_bad_lines", "route_by_threshold", "select_high_readings",
               "sensor_routing", "sensor_overheat_episodes", "describe_readings", "reading_pairs"],
-    shoppers: ["shopping_visits", "ad_new_user_retention"],
+    shoppers: ["shopping_visits", "items_viewed_together", "ad_new_user_retention"],
     rules: ["load_rules_by_name"],
     audiences: ["audience_build", "audience_overlap", "audience_membership", "audience_store_roundtrip", "new_user_audiences"],
 }
@@ -40,7 +40,7 @@ def test_matches_reference_sql_on_odd_tables(spark, module, name):
 
 @pytest.mark.parametrize("name", ["hot_items_top5_hourly", "click_ingest_capped", "new_user_attribution",
                                   "attribution_corrections", "sensor_routing", "audience_membership",
-                                  "sensor_overheat_episodes", "shopping_visits", "ad_new_user_retention"])
+                                  "sensor_overheat_episodes", "shopping_visits", "items_viewed_together", "ad_new_user_retention"])
 def test_matches_reference_sql_on_smallest_scale(spark, name):
     module = next(m for m, names in JOBS.items() if name in names)
     folder = data_folder("sf0.001")

@@ -1,4 +1,4 @@
-"""Visits, overheating episodes and cart reminders on small made-up rows,
+"""Visits, items viewed together, overheating episodes and cart reminders on small made-up rows,
 compared with plain Python versions where rows are drawn at random."""
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from adpulse.operators import sensors as S
+from adpulse.operators.viewed_together import viewed_together
 from adpulse.operators.visits import visits
 from adpulse.streaming.carts import start_cart_reminders
 from adpulse.streaming.common import run_to_end
@@ -27,6 +28,28 @@ def test_visits_end_after_more_than_half_an_hour(spark):
     assert visits(spark.createDataFrame([], "user_id long, item_id long, behavior string, ts_s long")).count() == 0
 
 
+def _viewed_together(rows, n):
+    viewers = {}
+    for user, item in rows:
+        viewers.setdefault(item, set()).add(user)
+    for item, own in viewers.items():
+        near = [(-len(own & theirs) / len(own | theirs), -len(own & theirs), other)
+                for other, theirs in viewers.items() if other != item and len(own & theirs) > 1]
+        for rank, (similarity, shared, other) in enumerate(sorted(near)[:n], 1):
+            yield item, rank, other, -shared, -similarity
+
+
+def test_items_viewed_together_by_busy_users_and_alike_viewers(spark):
+    """Two users view the whole catalogue, so many items have the same viewers."""
+    draw = random.Random(11)
+    rows = [(user, item) for user in (1, 2) for item in range(-20, 100)]
+    rows += [(draw.randrange(3, 30), int(100 * draw.random() ** 3)) for _ in range(250)] + [(3, 500), (40, 501), (41, 501)] + rows[:9]
+    views = spark.createDataFrame(rows, "user_id long, item_id long")
+    for n, block in ((10, 7), (3, 256)):
+        assert sorted(map(tuple, viewed_together(views, n, block).collect())) == sorted(_viewed_together(rows, n))
+    assert viewed_together(views.limit(0)).count() == 0
+
+
 def _episodes(rows):
     for sensor, own in groupby(sorted(rows), key=lambda r: r[0]):
         for high, run in groupby(own, key=lambda r: r[5] == "high"):
