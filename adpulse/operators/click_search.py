@@ -8,22 +8,24 @@ at most 120,000 narrow rows of one key and minute, however many rows share a
 device id.
 
 ``latest_arrived`` adds a second limit: the click must also have arrived by
-then. Each click is filed under the nested ranges of arrival times that hold
-it, one for each power of two; all arrivals up to a moment are made of a few
-such ranges, and each is searched by time as above. Rows grow with the
-logarithm of the span of arrivals, and no question is ever joined with every
-click of its device.
+then. Only clicks of devices that are asked for take part. Each is filed under
+the nested ranges of arrival times that hold it, one for each power of 16; all
+arrivals up to a moment are made of at most 15 ranges of each size, and each
+is searched by time as above. Rows grow with the logarithm of the span of
+arrivals, and no question is ever joined with every click of its device.
+Questions are few beside the clicks, so they get the many ranges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import floor_div
 
 MINUTE_MS = 60_000
 _LEVEL_BITS = 6
+_DIGIT_BITS = 4
 
 
 def latest_up_to(questions: DataFrame, clicks: DataFrame, keys: list[str], bucket_ms: int = MINUTE_MS) -> DataFrame:
@@ -34,29 +36,48 @@ def latest_up_to(questions: DataFrame, clicks: DataFrame, keys: list[str], bucke
     asked = questions.select(*keys, "t").distinct()
     nothing = F.lit(None).cast(best.schema["click"].dataType)
     events = best.withColumn("asks", F.lit(False)).unionByName(asked.select("*", nothing.alias("click"), F.lit(True).alias("asks"))) \
-        .withColumn("bucket", floor_div("t", bucket_ms))
+        .withColumn("bucket", floor_div("t", bucket_ms)).where("bucket is not null")
 
-    per_bucket = events.groupBy(*keys, "bucket").agg(F.max("click").alias("own"))
+    per_bucket = events.groupBy(*keys, "bucket").agg(F.max("click").alias("own"), F.max("asks").alias("asked"))
     earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select(*keys, "bucket", F.max("own").over(earlier).alias("carried"))
+    carried = per_bucket.select(*keys, "bucket", "asked", F.max("own").over(earlier).alias("carried")).where("asked").drop("asked")
 
     inside = Window.partitionBy(*keys, "bucket").orderBy("t", "asks").rowsBetween(Window.unboundedPreceding, 0)
     found = events.withColumn("so_far", F.max("click").over(inside)).where("asks")
     return found.join(carried, [*keys, "bucket"]).select(*keys, "t", F.greatest("so_far", "carried").alias("click")).where("click is not null")
 
 
+def _digits_from(level: Column, number: Column) -> Column:
+    return F.call_function("shiftright", number, level * _DIGIT_BITS)
+
+
+def _node(level: Column, index: Column) -> Column:
+    return F.shiftleft(index, _LEVEL_BITS).bitwiseOR(level.cast("long"))
+
+
+def _levels(span: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(span.bit_length() // _DIGIT_BITS + 1))
+
+
+def filed_by_arrival(clicks: DataFrame, questions: DataFrame, keys: list[str], span: int) -> DataFrame:
+    """The clicks of the devices that ``questions`` ask for, once for each
+    range (``node``) that holds their arrival ``at``."""
+    wanted = clicks.join(questions.select(*keys).distinct(), keys, "left_semi")
+    return wanted.withColumn("node", F.explode(F.transform(_levels(span), lambda k: _node(k, _digits_from(k, F.col("at"))))))
+
+
 def latest_arrived(questions: DataFrame, clicks: DataFrame, keys: list[str], span: int) -> DataFrame:
     """As ``latest_up_to``, but ``questions`` also have a long ``by`` and only
     clicks count whose ``at``, from 0 to ``span``, is not above it."""
-    levels = F.sequence(F.lit(0), F.lit(max(1, span.bit_length())))
+    past = F.least(F.col("by"), F.lit(span)) + 1
 
-    def node(level, index):
-        return F.shiftleft(index, _LEVEL_BITS).bitwiseOR(level.cast("long"))
+    def ranges(level: Column) -> Column:
+        """The ranges of one size that the larger ones leave open."""
+        end = _digits_from(level, past)
+        count = F.pmod(end, F.lit(1 << _DIGIT_BITS))
+        some = F.transform(F.sequence(end - count, end - 1), lambda index: _node(level, index))
+        return F.when(count > 0, some).otherwise(F.array().cast("array<bigint>"))
 
-    filed = clicks.withColumn("node", F.explode(F.transform(levels, lambda k: node(k, F.call_function("shiftright", "at", k)))))
-    past = F.least(F.col("by"), F.lit(span)) + 1
-    ranges = F.transform(F.filter(levels, lambda k: F.call_function("shiftright", past, k) % 2 == 1),
-                         lambda k: node(k, F.call_function("shiftright", past, k) - 1))
-    asked = questions.where("by >= 0").withColumn("node", F.explode(ranges))
-    found = latest_up_to(asked, filed, [*keys, "node"])
+    asked = questions.where("by >= 0").withColumn("node", F.explode(F.flatten(F.transform(_levels(span), ranges))))
+    found = latest_up_to(asked, filed_by_arrival(clicks, questions, keys, span), [*keys, "node"])
     return asked.join(found, [*keys, "node", "t"]).groupBy(*keys, "t", "by").agg(F.max("click").alias("click"))

@@ -9,6 +9,7 @@ import json
 import random
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from adpulse.functions.time import format_local_millis
@@ -16,7 +17,7 @@ from adpulse.operators import attribution as A
 from adpulse.operators import audiences as AU
 from adpulse.operators import behavior as B
 from adpulse.operators import capping, clicks as C, identity, logins as L, rules as R, sensors as S
-from adpulse.operators.click_search import latest_up_to
+from adpulse.operators.click_search import filed_by_arrival, latest_arrived, latest_up_to
 from adpulse.operators.windows import sliding_window_counts, top_n_per_window
 from adpulse.sources.messages import ENVELOPE_SCHEMA
 
@@ -341,6 +342,19 @@ def test_corrections_against_replaying_the_store(spark, seed):
     assert A.attribution_corrections(ldf, early).count() == 0
 
 
+def test_search_by_arrival_files_only_clicks_of_asked_devices(spark):
+    """Few rows per click, whatever the span of arrivals is."""
+    clicks = spark.range(1_000).select((F.col("id") % 10).cast("string").alias("value"), F.col("id").alias("t"), (F.col("id") * 1_000_000_000).alias("at"),
+                                       F.struct(F.col("id").alias("click_time")).alias("click"))
+    asked = spark.createDataFrame([("3", 900, 500_000_000_000), ("3", 400, 10 ** 12), ("3", 900, 0)], "value string, t long, by long")
+    found = latest_arrived(asked, clicks, ["value"], 10 ** 12)
+    assert {(r.t, r.by, r.click.click_time) for r in found.collect()} == {(900, 500_000_000_000, 493), (400, 10 ** 12, 393)}
+    seen = Observation()
+    filed = filed_by_arrival(clicks, asked, ["value"], 10 ** 12).observe(seen, F.count(F.lit(1)).alias("rows"))
+    filed.write.format("noop").mode("overwrite").save()
+    assert seen.get["rows"] <= 100 * 12
+
+
 def test_busy_hour_of_one_device_is_spread_over_tasks(spark):
     """All rows share one device id and hour; repeats in one millisecond count once."""
     hour = spark.range(40_000).select(F.lit("ios").alias("kind"), F.lit("x").alias("value"), (F.col("id") % 20_000 * 180).alias("t"))
