@@ -101,6 +101,18 @@ def test_late_page_views_report_missed_windows(spark, tmp_path):
     assert rows == {"b_0_2": [51_000, 54_000, 57_000, 60_000]}
 
 
+def test_views_are_kept_once_to_find_late_ones(spark, tmp_path):
+    """One row per view, not per window. A late copy of a view that was in time is not late."""
+    stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
+    base = 1748739600
+    write_trigger(spark, stage, 0, [("b", 0, 0, 0, f"1,7,1,pv,{base}"), ("b", 0, 1, 1, f"1,7,1,pv,{base + 90}")])
+    write_trigger(spark, stage, 1, [("b", 0, 0, 0, f"1,7,1,pv,{base}"), ("b", 0, 2, 2, f"1,8,1,pv,{base + 1}")])
+    run_to_end(ST.start_counted_views(stream_of(spark, stage), out, ckpt))
+    counted = spark.read.parquet(out)
+    assert counted.count() == 4
+    assert [r.record_id for r in ST.late_page_views(spark.read.parquet(os.path.join(stage, "*")), counted).collect()] == ["b_0_2"]
+
+
 def test_late_view_counts_in_open_windows_and_its_repeat_does_not(spark, tmp_path):
     stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
     base = 1748739600
