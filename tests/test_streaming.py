@@ -43,6 +43,14 @@ def _click(i, device="ios-1", seconds=0):
                        "iosDeviceid": device, "adId": "ad", "adName": "n", "imei": "", "oaid": "", "androidId": ""})
 
 
+def test_repeats_are_dropped_in_tasks_of_limited_rows(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "appended")
+    spark.range(0, 4_000, 1, 2).selectExpr("cast(id % 2000 as string) as record_id", "id % 2000 as n").write.parquet(path)
+    monkeypatch.setattr(SI, "ROWS_PER_TASK", 500)
+    sizes = [r["count"] for r in SI.read_appended(spark, path).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) <= 500
+
+
 def test_cap_holds_across_triggers_and_restart(spark, tmp_path):
     stage, store, ckpt = (str(tmp_path / n) for n in ("stage", "store", "ckpt"))
     empty = spark.createDataFrame([], "id string, platform int, click_id string, click_time long, "
