@@ -30,18 +30,29 @@ def window_ends(ts_ms, size_ms: int, slide_ms: int) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))
 
 
+# Windows are counted in memory, so tasks are cut by rows: shuffles pack very
+# many of these short rows into few bytes.
+ROWS_PER_TASK = 2_000_000
+
+
 def sliding_window_counts(events: DataFrame, key: str, ts_ms: Column, size_ms: int, slide_ms: int,
-                          count_col: str = "view_count") -> DataFrame:
+                          count_col: str = "view_count", at_most: int | None = None) -> DataFrame:
     """Count events per key and window: ``(key, window_end, count)``.
 
     Events are counted per pane first, the longest stretch that no window
-    cuts, and the panes' counts are added up for each window. Both steps
-    combine within each task before the shuffle.
+    cuts, combined within each task before the shuffle. The panes' counts are
+    then added up for each window. A key has few panes in a window, so they
+    are dealt out as they are; given that there are ``at_most`` so many
+    events, to tasks of a limited number of rows.
     """
     pane = math.gcd(size_ms, slide_ms)
     panes = events.groupBy(key, floor_div(ts_ms, pane).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
     ends = window_ends(F.try_multiply(F.col("pane"), F.lit(pane)), size_ms, slide_ms)
-    return panes.select(key, F.explode(ends).alias("window_end"), "n").groupBy(key, "window_end").agg(F.sum("n").alias(count_col))
+    parts = panes.select(key, F.explode(ends).alias("window_end"), "n")
+    if at_most is not None:
+        tasks = at_most * math.ceil(size_ms / slide_ms) // ROWS_PER_TASK + 1
+        parts = parts.repartition(max(tasks, events.sparkSession.sparkContext.defaultParallelism), key, "window_end")
+    return parts.groupBy(key, "window_end").agg(F.sum("n").alias(count_col))
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view_count",

@@ -54,7 +54,8 @@ def _page_view_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def window_counts(spark: SparkSession, folder: str, size_ms: int, slide_ms: int, key: str = "item_id") -> DataFrame:
     """Page views per ``key`` and sliding window."""
-    return W.sliding_window_counts(_page_view_events(spark, folder), key, F.col("ts_ms"), size_ms, slide_ms)
+    return W.sliding_window_counts(_page_view_events(spark, folder), key, F.col("ts_ms"), size_ms, slide_ms,
+                                   at_most=read_table(spark, folder, "behavior_msgs").count())
 
 
 def top_n(spark: SparkSession, folder: str, size_ms: int, slide_ms: int, n: int = 5, key: str = "item_id") -> DataFrame:

@@ -36,6 +36,17 @@ def test_window_ends_fall_on_multiples_of_the_slide(spark):
     assert sorted((r.window_end, r.view_count) for r in counts.collect()) == [(33_000, 2), (36_000, 2), (39_000, 2)]
 
 
+def test_windows_are_counted_in_tasks_of_limited_rows(spark, tmp_path, monkeypatch):
+    from adpulse.operators import windows
+    from adpulse.plans import trending
+    monkeypatch.setattr(windows, "ROWS_PER_TASK", 1_000, raising=False)
+    views = [f"1,{i},1,pv,{1748739600 + i}" for i in range(2_000)]
+    envelopes(spark, "user_behavior", views).write.parquet(str(tmp_path / "behavior_msgs.parquet"))
+    counts = trending.item_window_counts(spark, str(tmp_path))
+    sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+    assert 6_000 < sum(sizes) < 8_000 and max(sizes) < 1_500
+
+
 def test_ties_rank_by_item_id_and_get_distinct_ranks(spark):
     counts = spark.createDataFrame([(10, 7, 3), (10, 5, 3), (10, 9, 4), (10, 1, 1)],
                                    "window_end long, item_id long, view_count long")
