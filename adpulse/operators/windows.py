@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.text import text_or_null_word
 from adpulse.functions.time import floor_div, format_local_millis
+from adpulse.operators.rows import ROWS_PER_TASK, dealt
 
 
 def window_ends(ts_ms, size_ms: int, slide_ms: int) -> Column:
@@ -30,9 +31,9 @@ def window_ends(ts_ms, size_ms: int, slide_ms: int) -> Column:
     return F.when(first <= last, F.sequence(first, last, F.lit(slide_ms).cast("long")))
 
 
-# Windows are counted in memory, so tasks are cut by rows: shuffles pack very
-# many of these short rows into few bytes.
-ROWS_PER_TASK = 2_000_000
+# A window's keys are counted in at most so many tasks. Each sends only its own
+# top keys to the ranking, whose input so depends on the number of windows.
+SHARES = 16
 
 
 def sliding_window_counts(events: DataFrame, key: str, ts_ms: Column, size_ms: int, slide_ms: int,
@@ -40,19 +41,22 @@ def sliding_window_counts(events: DataFrame, key: str, ts_ms: Column, size_ms: i
     """Count events per key and window: ``(key, window_end, count)``.
 
     Events are counted per pane first, the longest stretch that no window
-    cuts, combined within each task before the shuffle. The panes' counts are
-    then added up for each window. A key has few panes in a window, so they
-    are dealt out as they are; given that there are ``at_most`` so many
-    events, to tasks of a limited number of rows.
+    cuts, and the panes' counts are then added up for each window. Given that
+    there are ``at_most`` so many events, both are dealt out to tasks of a
+    limited number of rows: a key's events in one pane to one task, which only
+    counts them, and a window's keys to a few tasks.
     """
     pane = math.gcd(size_ms, slide_ms)
-    panes = events.groupBy(key, floor_div(ts_ms, pane).alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    timed = events.select(key, floor_div(ts_ms, pane).alias("pane"))
+    if at_most is not None:
+        timed = dealt(timed, at_most, ROWS_PER_TASK, key, "pane")
+    panes = timed.groupBy(key, "pane").agg(F.count(F.lit(1)).alias("n"))
     ends = window_ends(F.try_multiply(F.col("pane"), F.lit(pane)), size_ms, slide_ms)
-    parts = panes.select(key, F.explode(ends).alias("window_end"), "n")
+    share = F.pmod(F.hash(key), F.lit(SHARES)).alias("share")
+    parts = panes.select(key, share, F.explode(ends).alias("window_end"), "n")
     if at_most is not None:
-        tasks = at_most * math.ceil(size_ms / slide_ms) // ROWS_PER_TASK + 1
-        parts = parts.repartition(max(tasks, events.sparkSession.sparkContext.defaultParallelism), key, "window_end")
-    return parts.groupBy(key, "window_end").agg(F.sum("n").alias(count_col))
+        parts = dealt(parts, at_most * math.ceil(size_ms / slide_ms), ROWS_PER_TASK, "window_end", "share")
+    return parts.groupBy(key, "share", "window_end").agg(F.sum("n").alias(count_col)).drop("share")
 
 
 def top_n_per_window(counts: DataFrame, key: str, n: int, count_col: str = "view_count",

@@ -21,7 +21,8 @@ HOUR = 60 * MINUTE
 
 def read_behavior_events(spark: SparkSession, folder: str) -> DataFrame:
     """Typed behaviour events with replay-stable record ids."""
-    return B.behavior_events(read_table(spark, folder, "behavior_msgs"))
+    msgs = read_table(spark, folder, "behavior_msgs")
+    return B.behavior_events(msgs, at_most=msgs.count())
 
 
 def behavior_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,7 @@ def item_purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
     def when(kind: str, of) -> F.Column:
         return of(F.when(F.col("behavior") == kind, F.col("ts_s")))
 
-    events = B.behavior_events(read_table(spark, folder, "behavior_msgs")).where(F.col("behavior").isin("pv", "cart", "buy"))
+    events = read_behavior_events(spark, folder).where(F.col("behavior").isin("pv", "cart", "buy"))
     users = events.groupBy("item_id", "user_id").agg(
         when("pv", F.min).alias("viewed"), when("cart", F.min).alias("carted"), when("buy", F.max).alias("bought"))
     counted = users.groupBy("item_id").agg(

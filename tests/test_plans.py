@@ -49,6 +49,12 @@ def test_redelivered_copies_dropped_with_hash_aggregation(plans):
     assert "HashAggregate" in plans["hot_items_top5_10s"]
 
 
+def test_page_views_are_grouped_in_tasks_of_limited_rows(spark):
+    text = plan_text(trending.item_window_counts(spark, data_folder("sf0.001")))
+    shuffles = [line for line in text.splitlines() if "hashpartitioning" in line]
+    assert len(shuffles) == 3 and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_payloads_are_parsed_before_any_shuffle(plans):
     for name in ("click_ingest_capped", "new_user_attribution", "ad_daily_click_summary"):
         shuffles = [line for line in plans[name].splitlines() if "hashpartitioning" in line]
