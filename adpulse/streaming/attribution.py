@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.operators import attribution as A
-from adpulse.operators import clicks as C
 from adpulse.operators import logins as L
 from adpulse.operators.devices import device_ids
 from adpulse.streaming import keyed_store
@@ -20,12 +19,12 @@ from adpulse.streaming.common import start
 
 def clicks_sharing_ids(spark: SparkSession, logins: DataFrame, click_store_root: str) -> DataFrame:
     """The stored clicks that ever carried a device id of the logins, each as
-    last written. Only these are resolved to their latest document, so a
-    trigger does not aggregate the whole store."""
-    rows = keyed_store.read_rows(spark, click_store_root)
+    last written, with the fields attribution reads. Only these are resolved to
+    their latest document, so a trigger does not aggregate the whole store."""
+    rows = keyed_store.read_rows(spark, click_store_root).select("batch_id", *A.CLICK_FIELDS)
     wanted = device_ids(logins, keep=["uid"]).select("kind", "value").distinct()
     ids = device_ids(rows, keep=["id"]).join(wanted, ["kind", "value"], "left_semi").select("id").distinct()
-    return keyed_store.resolve(rows.join(ids, "id", "left_semi"), "id", [F.col("batch_id")]).select(*C.DOCUMENT_COLUMNS)
+    return keyed_store.resolve(rows.join(ids, "id", "left_semi"), "id", [F.col("batch_id")])
 
 
 def start_attribution(spark: SparkSession, login_stream: DataFrame, click_store_root: str, activation_root: str,

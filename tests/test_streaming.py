@@ -205,3 +205,21 @@ def test_reports_are_written_and_printed_as_windows_close(spark, tmp_path, capsy
     assert capsys.readouterr().out == report + "\n"
     run_to_end(ST.start_future_quarantine(stream_of(spark, stage), future, future_ckpt))
     assert [r.record_id for r in SI.read_appended(spark, future).collect()] == ["b_0_1"]
+
+
+def test_live_attribution_takes_only_the_fields_it_needs_of_the_latest_click(spark, tmp_path):
+    from adpulse.operators.attribution import CLICK_FIELDS
+    from adpulse.streaming import keyed_store
+    from adpulse.streaming.attribution import clicks_sharing_ids
+    schema = "id string, platform int, click_id string, click_time long, click_time_date string, ios_device_id string, " \
+             "imei string, oaid string, android_id string, ad_id string, ad_name string"
+    store = str(tmp_path / "store")
+    # Clicks and devices are made up for the test.
+    for batch, ad in enumerate(["old", "new"]):
+        keyed_store.write_batch(spark.createDataFrame([("a", 1, "c", 5, "d", "ios-1", None, None, None, ad, ad),
+                                                       ("b", 1, "c", 5, "d", "ios-2", None, None, None, ad, ad)], schema), store, batch)
+    logins = spark.createDataFrame([("u", "ios-1", None, None, None)],
+                                   "uid string, ios_device_id string, imei string, oaid string, android_id string")
+    found = clicks_sharing_ids(spark, logins, store)
+    assert sorted(found.columns) == sorted(CLICK_FIELDS)
+    assert [(r.id, r.ad_name) for r in found.collect()] == [("a", "new")]
