attribution_corrections: drop clicks that no login can find before searching

Symptom: attribution_corrections wrote 680 MB of shuffle data for 0.05 GB of input.
Evidence: Stage counters showed every click shuffled four times per search, also clicks of devices without a new login and clicks after the device's last login; each minute's clicks were shuffled once to find their best and once more to search within the minute.
Fix: One semi-join on device and time keeps the clicks that a login can find, and all searches read that table. The best click of a minute comes from the running maximum of the search within it, so both share one shuffle. Repeated click records are dropped from the searched fields only.
Effect: at 1 GB of input CPU 1524 -> 1204 s, shuffle 8.15 -> 5.46 GB, spill 0.04 -> 0.00 GB, read 2.44 -> 2.52 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 1041 -> 672 MB; at 6 GB of input CPU 6515 -> 5420 s, shuffle 61.08 -> 41.37 GB, spill 3.87 -> 1.30 GB, read 14.83 -> 15.15 GB, longest task 76 -> 81 s, peak JVM execution memory of a task 2584 -> 1175 MB; with hot keys, at 1 GB of input CPU 1366 -> 1231 s, shuffle 8.15 -> 5.46 GB, spill 0.04 -> 0.00 GB, read 2.44 -> 2.53 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 1041 -> 672 MB.

@@ -36,14 +36,17 @@ def latest_up_to(questions: DataFrame, clicks: DataFrame, keys: list[str], bucke
     asked = questions.select(*keys, "t").distinct()
     nothing = F.lit(None).cast(best.schema["click"].dataType)
     events = best.withColumn("asks", F.lit(False)).unionByName(asked.select("*", nothing.alias("click"), F.lit(True).alias("asks"))) \
-        .withColumn("bucket", floor_div("t", bucket_ms)).where("bucket is not null")
+        .withColumn("bucket", floor_div("t", bucket_ms)).where(" and ".join(f"{c} is not null" for c in [*keys, "bucket"]))
 
-    per_bucket = events.groupBy(*keys, "bucket").agg(F.max("click").alias("own"), F.max("asks").alias("asked"))
+    # A minute's best click is read off the same running maximum, so the clicks
+    # are dealt out by minute once.
+    inside = Window.partitionBy(*keys, "bucket").orderBy("t", "asks").rowsBetween(Window.unboundedPreceding, 0)
+    running = events.withColumn("so_far", F.max("click").over(inside))
+    per_bucket = running.groupBy(*keys, "bucket").agg(F.max("so_far").alias("own"), F.max("asks").alias("asked"))
     earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, "bucket", "asked", F.max("own").over(earlier).alias("carried")).where("asked").drop("asked")
 
-    inside = Window.partitionBy(*keys, "bucket").orderBy("t", "asks").rowsBetween(Window.unboundedPreceding, 0)
-    found = events.withColumn("so_far", F.max("click").over(inside)).where("asks")
+    found = running.where("asks")
     return found.join(carried, [*keys, "bucket"]).select(*keys, "t", F.greatest("so_far", "carried").alias("click")).where("click is not null")
 
 
@@ -56,13 +59,22 @@ def _node(level: Column, index: Column) -> Column:
 
 
 def _levels(span: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(span.bit_length() // _DIGIT_BITS + 1))
+    """One for each digit of the largest moment that ranges end at."""
+    return F.sequence(F.lit(0), F.lit(((span + 1).bit_length() - 1) // _DIGIT_BITS))
+
+
+def answers(clicks: DataFrame, questions: DataFrame, keys: list[str], up_to: dict[str, str]) -> DataFrame:
+    """The clicks that some question may find: of a device that is asked for,
+    and in no column of ``up_to`` above the device's greatest question there."""
+    most = questions.groupBy(*keys).agg(*[F.max(asked).alias(f"last_{asked}") for asked in up_to.values()])
+    fits = [clicks[key] == most[key] for key in keys] + [clicks[own] <= most[f"last_{asked}"] for own, asked in up_to.items()]
+    return clicks.join(most, fits, "left_semi")
 
 
 def filed_by_arrival(clicks: DataFrame, questions: DataFrame, keys: list[str], span: int) -> DataFrame:
-    """The clicks of the devices that ``questions`` ask for, once for each
-    range (``node``) that holds their arrival ``at``."""
-    wanted = clicks.join(questions.select(*keys).distinct(), keys, "left_semi")
+    """The clicks that ``questions`` may find, once for each range (``node``)
+    that holds their arrival ``at``."""
+    wanted = answers(clicks, questions, keys, {"t": "t", "at": "by"})
     return wanted.withColumn("node", F.explode(F.transform(_levels(span), lambda k: _node(k, _digits_from(k, F.col("at"))))))
 
 

@@ -14,6 +14,7 @@ from adpulse.operators import logins as L
 from adpulse.plans.clicks import (BLANK_RE, CAPPED_CTE, CLICK_TIME_TEXT_SQL, PARSED_CLICKS_CTE, UNCAPPED_STORE_CTE,
                                   _field, _int_sql, _is_object, _records_sql, click_cap, click_ingest_uncapped, click_store)
 from adpulse.session import saved
+from adpulse.sources.messages import distinct_records
 from adpulse.sources.tables import read_table
 
 
@@ -80,7 +81,9 @@ def attribution_corrections(spark: SparkSession, folder: str) -> DataFrame:
     and the one found in the finished store."""
     columns = ["id", "click_time", *A.DEVICE_COLUMNS]
     arrived = F.unix_micros("timestamp").alias("arrived_at")
-    sent = C.parse_clicks(read_table(spark, folder, "adclick_msgs"), carry=["timestamp"]).where(C.document_problem().isNull()).select(*columns, arrived)
+    # Repeats are dropped from the fields that are searched, which are half of a click.
+    sent = distinct_records(C.parse_clicks(read_table(spark, folder, "adclick_msgs"), dedup=False, carry=["timestamp"])
+                            .where(C.document_problem().isNull()).select(*columns, arrived))
     logins = L.valid_new_logins(L.parse_logins(read_table(spark, folder, "login_msgs"), carry=["timestamp"])) \
         .select(*A.LOGIN_FIELDS, *A.DEVICE_COLUMNS, arrived)
     # Each is searched several times, so both are parsed once and kept narrow.

@@ -17,7 +17,7 @@ from adpulse.operators import attribution as A
 from adpulse.operators import audiences as AU
 from adpulse.operators import behavior as B
 from adpulse.operators import capping, clicks as C, identity, logins as L, rules as R, sensors as S
-from adpulse.operators.click_search import filed_by_arrival, latest_arrived, latest_up_to
+from adpulse.operators.click_search import answers, filed_by_arrival, latest_arrived, latest_up_to
 from adpulse.operators.windows import sliding_window_counts, top_n_per_window
 from adpulse.sources.messages import ENVELOPE_SCHEMA
 
@@ -366,6 +366,39 @@ def test_search_by_arrival_files_only_clicks_of_asked_devices(spark):
     assert seen.get["rows"] <= 100 * 12
 
 
+def test_only_clicks_that_a_question_may_find_are_searched(spark):
+    clicks = spark.createDataFrame([("a", 5, 1), ("a", 6, 1), ("a", 7, 1), ("a", 5, 9), ("a", None, 1), ("b", 5, 1), (None, 5, 1), ("a", 5, 1)],
+                                   "value string, t long, at long")
+    asked = spark.createDataFrame([("a", 6, 2), ("a", 3, 8), (None, 9, 9), ("b", None, 9), ("c", 9, 9)], "value string, t long, by long")
+    found = answers(clicks, asked, ["value"], {"t": "t", "at": "by"})
+    assert sorted(tuple(r) for r in found.collect()) == [("a", 5, 1), ("a", 5, 1), ("a", 6, 1)]
+    filed = filed_by_arrival(clicks, asked, ["value"], 9).select("value", "t", "at").distinct()
+    assert sorted(tuple(r) for r in filed.collect()) == [("a", 5, 1), ("a", 6, 1)]
+
+
+@pytest.mark.parametrize("by_device", [False, True])
+def test_clicks_are_dealt_out_by_minute_once(spark, tmp_path, by_device):
+    """The search within a minute and the best click of each share a shuffle."""
+    rows = _clicks(spark, [(f"c{k}", 1, None, k * 40_000, "a", "", "", "", None, None) for k in range(9)])
+    if by_device:
+        rows = rows.selectExpr("id", "click_time", "'ios' as kind", "ios_device_id as value")
+    rows.write.parquet(str(tmp_path / "clicks"))
+    logins = _logins(spark, [(f"u{k}", "x", 1, k * 50_000, 1, "a", "", "", "", None, None) for k in range(9)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        credited = A.attribute_last_click_as_of(logins, spark.read.parquet(str(tmp_path / "clicks")), ["click_time", "id"])
+        lines = credited._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert {r.uid: r.click.id for r in credited.collect()} == {f"u{k}": f"c{min(k * 5 // 4, 8)}" for k in range(9)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    by_minute = [line for line in lines if "Exchange hashpartitioning" in line and "bucket#" in line and "ReusedExchange" not in line]
+    assert len(by_minute) == 2  # the clicks, and what is carried into minutes
+
+
 def test_busy_hour_of_one_device_is_spread_over_tasks(spark):
     """All rows share one device id and hour; repeats in one millisecond count once."""
     hour = spark.range(40_000).select(F.lit("ios").alias("kind"), F.lit("x").alias("value"), (F.col("id") % 20_000 * 180).alias("t"))
