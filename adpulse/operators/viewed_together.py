items_viewed_together: make and count pairs in tasks of limited size

Symptom: items_viewed_together spilled to disk when memory was short, 362 MB for 0.04 GB of input with a 2 GB heap.
Evidence: Each task kept a hash table of all its item pairs before the shuffle, 329 MB in the largest task, though this removed only 5 % of them (19.2 to 18.3 million), and each pair carried two viewer counts.
Fix: Pairs hold two item ids only; viewer counts are joined to the pairs that at least two users share. The number of pairs is known from the users' item counts, so pairs are made and counted in tasks of about a million, and a busy user's pairs spread over tasks.
Effect: at 1 GB of input CPU 1230 -> 705 s, shuffle 4.32 -> 3.06 GB, spill 2.69 -> 0.00 GB, read 0.83 -> 1.02 GB, longest task 62 -> 11 s, peak JVM execution memory of a task 1224 -> 269 MB; at 6 GB of input CPU 6158 -> 3285 s, shuffle 25.24 -> 19.74 GB, spill 17.18 -> 0.00 GB, read 4.95 -> 6.08 GB, longest task 94 -> 15 s, peak JVM execution memory of a task 2275 -> 537 MB; with hot keys, at 1 GB of input CPU 1218 -> 751 s, shuffle 4.32 -> 3.06 GB, spill 2.69 -> 0.00 GB, read 0.83 -> 1.01 GB, longest task 61 -> 12 s, peak JVM execution memory of a task 1223 -> 269 MB.

@@ -9,7 +9,9 @@ Exact, with three savings that lose no pair:
 * A user's classes are dealt into blocks and every two blocks are paired on
   their own, so one user's pairs are made by many tasks.
 
-Pairs are counted with map-side sums. Their number still grows with the square
+Nearly all pairs are of one user, so adding them up before the shuffle would
+fill memory and save little. They are counted beforehand, and made and summed
+in tasks of a limited number of them. Their number still grows with the square
 of the classes that one user has viewed.
 """
 
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.operators.rows import ROWS_PER_TASK, dealt
 from adpulse.session import saved
 
 BLOCK_ITEMS = 256
@@ -35,20 +38,24 @@ def _classes(seen: DataFrame) -> DataFrame:
 
 
 def _pairs(viewed: DataFrame, block_items: int) -> DataFrame:
-    """Every two classes of each user, as structs ``a`` < ``b``, from
-    ``user_id`` and the struct ``own``."""
-    sides = viewed.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block_items).cast("int").alias("side"))
-    blocks = viewed.join(sides, "user_id").groupBy("user_id", "side", F.pmod(F.xxhash64("own"), F.col("side")).cast("int").alias("block")) \
-        .agg(F.collect_list("own").alias("items"))
+    """Every two classes of each user, ``a`` < ``b``, and how many users have
+    ``shared`` them, from ``user_id, class_id``."""
+    sizes = viewed.groupBy("user_id").agg(F.count(F.lit(1)).alias("classes"))
+    at_most = sizes.agg(F.sum(F.col("classes") * (F.col("classes") - 1) / 2)).first()[0] or 0
+    side = F.ceil(F.col("classes") / block_items).cast("int").alias("side")
+    blocks = viewed.join(sizes.select("user_id", side), "user_id") \
+        .groupBy("user_id", "side", F.pmod(F.xxhash64("class_id"), F.col("side")).cast("int").alias("block")).agg(F.collect_list("class_id").alias("items"))
     other = F.explode(F.sequence(F.lit(0), F.col("side") - 1)).alias("other")
-    met = blocks.select("user_id", "block", "items", other) \
-        .groupBy("user_id", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")) \
+    meeting = blocks.select("user_id", "block", "items", other) \
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    met = dealt(meeting, int(at_most), ROWS_PER_TASK, "user_id", "low", "high").groupBy("user_id", "low", "high") \
         .agg(F.max(F.when(F.col("block") <= F.col("other"), F.col("items"))).alias("left"),
              F.max(F.when(F.col("block") >= F.col("other"), F.col("items"))).alias("right"))
     # Within one block, an item meets those after it.
     rest = F.when(F.col("low") == F.col("high"), F.expr("slice(right, place + 2, size(right))")).otherwise(F.col("right"))
-    return met.select("low", "high", "right", F.posexplode("left").alias("place", "x")).select("x", F.explode(rest).alias("y")) \
+    pairs = met.select("low", "high", "right", F.posexplode("left").alias("place", "x")).select("x", F.explode(rest).alias("y")) \
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    return dealt(pairs, int(at_most), ROWS_PER_TASK, "a", "b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
 
 
 def viewed_together(views: DataFrame, n: int = 10, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -62,12 +69,14 @@ def viewed_together(views: DataFrame, n: int = 10, block_items: int = BLOCK_ITEM
     """
     seen = saved(views.select("user_id", "item_id").distinct(), "viewed-items")
     classes = saved(_classes(seen), "item-classes")
-    own = F.struct("class_id", "viewers").alias("own")
-    viewed = seen.join(classes.where(F.col("item_id") == F.col("class_id")), "item_id").select("user_id", own)
-    shared = _pairs(viewed, block_items).groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")).where(F.col("shared") >= MIN_SHARED)
-    both = F.explode(F.array(F.struct(F.col("a.class_id").alias("class_id"), F.col("b.class_id").alias("other")),
-                             F.struct(F.col("b.class_id").alias("class_id"), F.col("a.class_id").alias("other")))).alias("pair")
-    similar = shared.select(both, "shared", (F.col("shared") / (F.col("a.viewers") + F.col("b.viewers") - F.col("shared"))).alias("similarity")) \
+    named = classes.where(F.col("item_id") == F.col("class_id"))
+    viewed = saved(seen.join(named, "item_id").select("user_id", "class_id"), "viewed-classes")
+    shared = _pairs(viewed, block_items).where(F.col("shared") >= MIN_SHARED)
+    known = shared.join(named.select(F.col("class_id").alias("a"), F.col("viewers").alias("viewers_a")), "a") \
+        .join(named.select(F.col("class_id").alias("b"), F.col("viewers").alias("viewers_b")), "b")
+    both = F.explode(F.array(F.struct(F.col("a").alias("class_id"), F.col("b").alias("other")),
+                             F.struct(F.col("b").alias("class_id"), F.col("a").alias("other")))).alias("pair")
+    similar = known.select(both, "shared", (F.col("shared") / (F.col("viewers_a") + F.col("viewers_b") - F.col("shared"))).alias("similarity")) \
         .select("pair.*", "shared", "similarity")
 
     def best(rows: DataFrame, most: int, last: str) -> DataFrame:
@@ -76,8 +85,7 @@ def viewed_together(views: DataFrame, n: int = 10, block_items: int = BLOCK_ITEM
 
     # An item among the first n + 1 of a class's neighbours is among the first
     # n + 1 of its own class, and its class is among the first n or the class itself.
-    itself = classes.where(F.col("item_id") == F.col("class_id")) \
-        .select("class_id", F.col("class_id").alias("other"), F.col("viewers").alias("shared"), F.lit(1.0).alias("similarity"))
+    itself = named.select("class_id", F.col("class_id").alias("other"), F.col("viewers").alias("shared"), F.lit(1.0).alias("similarity"))
     by_item = Window.partitionBy("class_id").orderBy("item_id")
     first = classes.withColumn("place", F.row_number().over(by_item)).where(F.col("place") <= n + 1) \
         .select(F.col("class_id").alias("other"), F.col("item_id").alias("other_item_id"))

@@ -50,6 +50,24 @@ def test_items_viewed_together_by_busy_users_and_alike_viewers(spark):
     assert viewed_together(views.limit(0)).count() == 0
 
 
+def test_views_without_a_user_or_item_make_no_pairs(spark):
+    """A view without a user still counts as one viewer of its item."""
+    rows = [(1, 1), (2, 1), (None, 1), (1, 2), (2, 2), (3, 3), (1, 3), (2, 3), (1, None), (2, None), (None, None)]
+    found = viewed_together(spark.createDataFrame(rows, "user_id long, item_id long")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 2, 2, 2 / 3), (1, 2, 3, 2, 0.5), (2, 1, 1, 2, 2 / 3), (2, 2, 3, 2, 2 / 3), (3, 1, 2, 2, 2 / 3), (3, 2, 1, 2, 0.5)]
+
+
+def test_pairs_of_one_busy_user_are_spread_over_tasks(spark, monkeypatch):
+    """However many items a user views, a task makes and counts a limited number of pairs."""
+    from adpulse.operators import viewed_together as together
+    monkeypatch.setattr(together, "ROWS_PER_TASK", 500, raising=False)
+    viewed = spark.range(120).selectExpr("1L as user_id", "id as class_id").unionByName(spark.range(3).selectExpr("2L as user_id", "id as class_id"))
+    counted = together._pairs(viewed, 8)
+    assert sorted(map(tuple, counted.where("a < 3 and b < 4").collect())) == [(0, 1, 2), (0, 2, 2), (0, 3, 1), (1, 2, 2), (1, 3, 1), (2, 3, 1)]
+    sizes = [r["count"] for r in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 120 * 119 // 2 and max(sizes) < 1_000
+
+
 def _episodes(rows):
     for sensor, own in groupby(sorted(rows), key=lambda r: r[0]):
         for high, run in groupby(own, key=lambda r: r[5] == "high"):
