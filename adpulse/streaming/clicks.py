@@ -12,6 +12,7 @@ start afresh.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +61,8 @@ def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, lim
         batch.persist()
         first_day, last_day = batch.agg(F.min("local_day"), F.max("local_day")).first()
         log = _read_log(spark, store_root).where((F.col("batch_id") < batch_id) & F.col("local_day").between(first_day, last_day))
-        new = batch.dropDuplicates(["id"]).join(log.select("id"), "id", "left_anti")
+        # Ranked, then logged: kept, so that the days' log is searched once. On disk, as the batch is in memory.
+        new = batch.dropDuplicates(["id"]).join(log.select("id"), "id", "left_anti").persist(StorageLevel.DISK_ONLY)
         used = log.where("passed").groupBy(*capping.CAP_KEY).agg(F.count(F.lit(1)).alias("used"))
         first = capping.first_k(new, limit, ORDER)
         same_key = [first[c].eqNullSafe(used[c]) for c in capping.CAP_KEY]
@@ -71,8 +73,8 @@ def start_capped_ingest(stream: DataFrame, store_root: str, checkpoint: str, lim
         _write_log(new.join(passed, "id", "left").select(
             "id", "click_time", "ios_device_id", "ad_name", *ORDER, F.coalesce("passed", F.lit(False)).alias("passed"), "local_day",
             F.lit(batch_id).cast("long").alias("batch_id")), store_root)
-        passing.unpersist()
-        batch.unpersist()
+        for kept in (passing, new, batch):
+            kept.unpersist()
 
     return start(clicks.writeStream.foreachBatch(write), checkpoint, trigger)
 

@@ -66,6 +66,26 @@ def test_cap_holds_across_triggers_and_restart(spark, tmp_path):
     assert ids == ["c0", "c1", "c2", "c3", "c4", "c9"]
 
 
+def test_new_clicks_of_a_trigger_are_found_once(spark, tmp_path, monkeypatch):
+    """They are kept for the cap and for the log, and let go afterwards."""
+    stage, store, ckpt = (str(tmp_path / n) for n in ("stage", "store", "ckpt"))
+    kept, first_k = [], SC.capping.first_k
+
+    def ranked(clicks, *rest):
+        kept.append(clicks.storageLevel.useDisk)
+        return first_k(clicks, *rest)
+
+    monkeypatch.setattr(SC.capping, "first_k", ranked)
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    write_trigger(spark, stage, 0, [("t", 0, i, i, _click(i, None)) for i in (0, 1, 1, 2)] + [("t", 0, 3, 3, "{}")])
+    run_to_end(SC.start_capped_ingest(stream_of(spark, stage), store, ckpt, limit=4))
+    write_trigger(spark, stage, 1, [("t", 0, i, i, _click(i, None)) for i in (2, 4, 4, 5)] + [("t", 0, 6, 6, _click(6, ""))])
+    run_to_end(SC.start_capped_ingest(stream_of(spark, stage), store, ckpt, limit=4))
+    assert kept == [True, True] and spark.sparkContext._jsc.getPersistentRDDs().size() == before
+    assert sorted(r.click_id for r in SC.read_click_store(spark, store).collect()) == ["c0", "c1", "c2", "c4", "c6"]
+    assert [(r.ios_device_id, r.rejected) for r in SC.read_blacklist(spark, store, limit=4).collect()] == [(None, 1)]
+
+
 def test_windows_close_when_watermark_passes(spark, tmp_path):
     stage, out, ckpt = (str(tmp_path / n) for n in ("stage", "out", "ckpt"))
     base = 1748739600
